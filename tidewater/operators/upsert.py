@@ -121,3 +121,27 @@ def list_data_files(spark: SparkSession, folder: str) -> list[str]:
     if not fs.exists(root):
         return []
     return [st.getPath().toString() for st in fs.listStatus(root) if st.isFile() and not st.getPath().getName().startswith(("_", "."))]
+
+
+def stage_to_target(
+    staged: DataFrame,
+    target: VersionedTable,
+    keys: Sequence[str],
+    batch_name: str,
+    task_name: str,
+    target_schema: T.StructType | None = None,
+) -> int:
+    """Load a staging table into a versioned target under a batch and task name.
+
+    Staged rows are cast to the target schema, stamped with the batch and task,
+    reduced to one row per key, and upserted: a staged key replaces the target
+    row, other target rows stay.  Returns the new target version.
+    """
+    cols = staged.columns if target_schema is None else [f.name for f in target_schema.fields if f.name not in ("batch_name", "task_name")]
+    typed = staged.select(
+        *[F.col(c).cast(target_schema[c].dataType) if target_schema is not None else F.col(c) for c in cols],
+        F.lit(batch_name).alias("batch_name"),
+        F.lit(task_name).alias("task_name"),
+    )
+    current = target.current() if target.versions() else target.spark.createDataFrame([], typed.schema)
+    return target.write(keyed_upsert(current, typed, keys))
