@@ -85,8 +85,8 @@ def read_zip_csv(spark: SparkSession, path: str, schema: T.StructType, glob: str
     Spark's binary-file source lists the archives and hands one archive per row
     to the executors; each task unpacks only the first member and splits it into
     records with Python's ``csv`` module (quotes and embedded newlines handled).
-    Fields travel as text and are cast to ``schema`` by Spark; an empty field is
-    null.  Columns are matched by the header's names, so member column order does
+    Fields travel as text and are cast to ``schema`` by Spark; an empty unquoted
+    field is null and a quoted empty field is empty text.  Columns are matched by the header's names, so member column order does
     not matter; other members are ignored.
     """
     names = [f.name for f in schema.fields]
@@ -100,13 +100,14 @@ def read_zip_csv(spark: SparkSession, path: str, schema: T.StructType, glob: str
         for pdf in batches:
             rows = []
             for content in pdf["content"]:
-                reader = csv.reader(io.StringIO(_first_member_text(bytes(content)), newline=""))
+                # QUOTE_NOTNULL: an unquoted empty field reads as None, a quoted one as ""
+                reader = csv.reader(io.StringIO(_first_member_text(bytes(content)), newline=""), quoting=csv.QUOTE_NOTNULL)
                 header = next(reader, None)
                 if header is None:
                     continue
                 pos = {h: i for i, h in enumerate(header)}
                 for rec in reader:
-                    rows.append([rec[pos[n]] if n in pos and pos[n] < len(rec) and rec[pos[n]] != "" else None for n in names])
+                    rows.append([rec[pos[n]] if n in pos and pos[n] < len(rec) else None for n in names])
             yield pd.DataFrame(rows, columns=names, dtype=object)
 
     text = files.mapInPandas(unpack, ", ".join(f"`{n}` string" for n in names))
