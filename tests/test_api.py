@@ -54,3 +54,25 @@ def test_unexpected_first_key_fails(spark):
     bridge = nested.record_bridge(nested.entity_records(df, "issues"), "issueId", "workflowActions", df, nested.ACTION_SCHEMA, "issueid")
     with pytest.raises((PySparkException, CapturedException)):
         bridge.collect()
+
+
+def test_ingest_load_targets_hold_one_row_per_key(spark, sf001):
+    out = {r.table_name: r for r in api.api_ingest_load(spark, sf001).collect()}
+    assert set(out) == {"audits", "findings", "issues", "audit_areas", "finding_areas", "issue_areas", "issue_actions", "issue_metadata", "audit_actions"}
+    assert out["audits"].target_rows == api.audit_flatten(spark, sf001).count()
+    distinct_pairs = api.audit_area_bridge_frame(api.responses(spark, sf001)).distinct().count()
+    assert out["audit_areas"].target_rows == distinct_pairs
+
+
+def test_crawl_replays_every_reachable_endpoint(spark, sf001):
+    from tidewater.sources.rest import crawl, fetch
+
+    class Echo:
+        def __call__(self, path, headers):
+            return 200, '{"result": {"items": [{"link": "%s/child"}]}}' % path
+
+    lists = spark.createDataFrame([("/a",), ("/b",), ("/a",)], "request_path string")
+    got = {(r.request_path, r.level, r.http_status) for r in crawl(lists, Echo(), ["link"]).collect()}
+    assert got == {("/a", 0, 200), ("/b", 0, 200), ("/a/child", 1, 200), ("/b/child", 1, 200)}
+    one = fetch(lists, Echo(), {"X": "1"}, landing_root="/land").collect()
+    assert sorted(r.landing_path for r in one) == ["/land/a.json", "/land/b.json"]

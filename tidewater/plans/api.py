@@ -233,3 +233,56 @@ SELECT {', '.join(f'"{n}"' for n, _ in _ACTION_COLS)}, issueid, NULL::BIGINT AS
 UNION ALL
 SELECT {', '.join(f'"{n}"' for n, _ in _ACTION_COLS)}, NULL::BIGINT AS issueid, findingID, auditId FROM audit_actions
 """
+
+
+# ---------------------------------------------------------------- nightly ingest
+
+INGEST_BATCH = "audits_ingest"
+INGEST_NOW = "2024-04-15T00:00:00Z"
+
+
+def ingest_tables(r: DataFrame) -> dict[str, tuple[DataFrame, list[str]]]:
+    """Every table the ingest loads, with the key its target is upserted by."""
+    audits = nested.entity_records(r, "audits")
+    findings = nested.entity_records(r, "findings")
+    issues = nested.entity_records(r, "issues")
+    return {
+        "audits": (audits, ["auditId"]),
+        "findings": (findings, ["findingId"]),
+        "issues": (issues, ["issueId"]),
+        "audit_areas": (nested.id_bridge(audits, "auditId", "organisationalAreas", r, "orgid", "auditid"), ["orgid", "auditid"]),
+        "finding_areas": (nested.id_bridge(findings, "findingId", "organisationalAreas", r, "orgid", "findingid"), ["orgid", "findingid"]),
+        "issue_areas": (nested.id_bridge(issues, "issueId", "organisationalAreas", r, "orgid", "issueid"), ["orgid", "issueid"]),
+        "issue_actions": (nested.record_bridge(issues, "issueId", "workflowActions", r, nested.ACTION_SCHEMA, "issueid"), ["issueid", "actionTypeId", "sequence"]),
+        "issue_metadata": (nested.record_bridge(issues, "issueId", "metadataValues", r, nested.METADATA_SCHEMA, "issueid"), ["issueid", "metadataTypeId"]),
+        "audit_actions": (nested.two_level_bridge(audits, "auditId", "workflowActions", r, "auditId"), ["auditId", "findingID", "actionTypeId", "sequence"]),
+    }
+
+
+def api_ingest_load(spark: SparkSession, root: str, now: str = INGEST_NOW) -> DataFrame:
+    """Nightly ingest: ledger PRE, entity and bridge tables via CSV staging into versioned targets, ledger POST.
+
+    The ledger is first brought up to date with the scheduler's requests.
+    Returns one row per loaded table: staged rows and target rows.
+    """
+    from tidewater.operators import ledger as ledger_ops
+    from tidewater.operators.upsert import VersionedTable, stage_to_target
+    from tidewater.plans.forum import _ledger_step, load_staging
+
+    work = scratch_path(spark, "api-ingest")
+    store = VersionedTable(spark, f"{work}/ledger")
+    current = ledger_ops.apply_requests(read_table(spark, root, "batch_ledger"), read_table(spark, root, "batch_requests"))
+    store.write(current.drop("rejected_requests"))
+    _ledger_step(spark, store, INGEST_BATCH, "PRE", now)
+
+    r = responses(spark, root).cache()
+    summary = []
+    for name, (frame, keys) in ingest_tables(r).items():
+        landed = write_bridge(frame, f"{work}/landing/{name}")
+        staged = load_staging(landed, f"{work}/staging/{name}")
+        target = VersionedTable(spark, f"{work}/target/{name}")
+        n = stage_to_target(staged, target, keys, INGEST_BATCH, name, frame.schema)
+        summary.append((name, staged.count(), spark.read.parquet(target.version_path(n)).count()))
+    r.unpersist()
+    _ledger_step(spark, store, INGEST_BATCH, "POST", now)
+    return spark.createDataFrame(summary, "table_name string, staged_rows long, target_rows long")
