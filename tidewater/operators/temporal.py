@@ -50,15 +50,21 @@ def latest_at_or_before(
     for name, expr in candidates.items():
         valid = valid.withColumn(name, expr)
 
-    in_bucket = Window.partitionBy(key, _B).orderBy(time).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    ordered = Window.partitionBy(key, _B).orderBy(time)
+    in_bucket = ordered.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    whole_bucket = ordered.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # one Window operator computes both frames: the running latest and the bucket's overall latest
     windowed = valid.select(
         *[c for c in valid.columns if c not in names],
         *[F.max(name).over(in_bucket).alias(name) for name in names],
+        *[F.max(name).over(whole_bucket).alias(f"_bmax_{name}") for name in names],
     )
 
-    per_bucket = valid.groupBy(key, _B).agg(*[F.max(n).alias(n) for n in names])
+    # one row per non-empty (key, bucket), taken from the windowed rows: no second scan of the input,
+    # and a grouping (not a struct aggregate) that needs no extra shuffle
+    per_bucket = windowed.select(key, _B, *[f"_bmax_{n}" for n in names]).distinct()
     earlier = Window.partitionBy(key).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_bucket.select(key, _B, *[F.max(n).over(earlier).alias(f"_carry_{n}") for n in names])
+    carried = per_bucket.select(key, _B, *[F.max(f"_bmax_{n}").over(earlier).alias(f"_carry_{n}") for n in names])
 
     joined = windowed.join(carried, [key, _B], "left")
     out = joined.select(
