@@ -256,6 +256,28 @@ def forest_grid_search(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "max_depth int, min_leaf int, mean_mse double, chosen boolean, holdout_mse double")
 
 
+def breach_mlp_forecast(spark: SparkSession, root: str, epochs: int = 500, rounds: int = 10) -> DataFrame:
+    """Neural regression of counts on min-max scaled month, year and sector code (80/20 split);
+    holdout predictions and counts rounded half-even."""
+    from tidewater.ml import mlp
+
+    c = counts(spark, root)
+    rows = feat.label_encode(with_dates(labelled(c)), "sector", sector_dictionary(c), "sector_code").where(F.col("month").isNotNull())
+    rows = rows.join(random_split(c, 42, 0.2).select("report_id", "is_test"), "report_id")
+    cols = ["month", "year", "sector_code"]
+    stats = feat.minmax_fit(rows.where(~F.col("is_test")), cols)
+    scaled = feat.minmax_apply(rows, stats, cols)
+    feats = [f"{c_}_s" for c_ in cols]
+    params = mlp.train(scaled.where(~F.col("is_test")), feats, LABEL, epochs=epochs, rounds=rounds)
+    preds = mlp.score(scaled.where(F.col("is_test")).select("report_id", LABEL, *feats), params, feats)
+    return preds.select(
+        "report_id",
+        F.col(LABEL).alias("actual"),
+        F.col("prediction").alias("predicted"),
+        F.bround("prediction", 0).cast("long").alias("predicted_count"),
+    )
+
+
 # ---------------------------------------------------------------- SQL statements of the same results
 
 _LABELLED = "(SELECT DISTINCT ON (report_id) * FROM breach_counts WHERE count_victims IS NOT NULL)"
