@@ -70,3 +70,32 @@ def test_strict_mode_raises(spark, odd):
 
     with pytest.raises(ledger.RejectedRequests):
         forum.batch_ledger_update(spark, odd, strict=True)
+
+
+def test_random_sequences_equal_replay(spark):
+    import random
+
+    rnd = random.Random(11)
+    t0 = dt.datetime(2024, 1, 1, tzinfo=UTC)
+    statuses = [None, "COMPLETED", "IN PROGRESS", "FAILED"]
+    ledger_rows = []
+    for i in range(8):
+        st = statuses[i % 4]
+        start = t0 - dt.timedelta(days=3) if st else None
+        ledger_rows.append((f"b{i}", 5, t0 - dt.timedelta(days=9), st, start, None))
+    requests = []
+    for rid in range(300):
+        name = f"b{rnd.randrange(10)}"  # b8 and b9 are not in the ledger
+        flag = rnd.choice(["PRE", "POST", " pre", "post ", "RESTART", None, "PRE", "POST"])
+        at = t0 + dt.timedelta(hours=rnd.randrange(60))  # frequent ties in time
+        requests.append((rid, name, flag, at))
+    requests += requests[:5]  # repeated request ids count once
+    ldf = spark.createDataFrame(ledger_rows, ledger.LEDGER_SCHEMA)
+    rdf = spark.createDataFrame(requests, "request_id long, batch_name string, flag string, requested_at timestamp")
+    got = {r.batch_name: r for r in ledger.apply_requests(ldf, rdf).collect()}
+    want = _replay(ledger_rows, requests)
+    assert set(got) == set(want)
+    for name, s in want.items():
+        g = got[name]
+        assert (g.batch_run_id, g.batch_status, g.rejected_requests) == (s[1], s[3], s[6]), name
+        assert [_us(g.last_extract_date), _us(g.batch_start_date), _us(g.batch_end_date)] == [_us(s[2]), _us(s[4]), _us(s[5])], name

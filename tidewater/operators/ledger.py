@@ -14,16 +14,20 @@ anything else        rejected: nothing changes
 =============  ====  ===========  ========  ===================  =====  =====
 
 A name missing from the ledger is first created with run id 0, mark
-1990-01-01 00:00 UTC and null status and dates.  The per-name state machine is
-a sequential scan, so it runs as a co-grouped pandas function: Spark shuffles
-ledger rows and requests by batch name and each group (one batch's requests)
-is folded in order on an executor.
+1990-01-01 00:00 UTC and null status and dates.
+
+The sequence is resolved with window functions, without replaying it row by
+row: a PRE is always accepted (unless the stored status is unknown), so the
+status before any request follows from the previous PRE/POST request alone,
+and a POST is accepted exactly when the previous PRE/POST request is a PRE (or,
+for the first request, when the stored status is IN PROGRESS).  Run ids,
+marks, start and end times then come from counts and "last value" aggregates
+per batch name.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,34 +52,6 @@ class RejectedRequests(RuntimeError):
     """Raised in strict mode when any request could not be applied."""
 
 
-def _fold(key, ledger: pd.DataFrame, requests: pd.DataFrame) -> pd.DataFrame:
-    state = ledger.iloc[0].to_dict()
-    rejected = 0
-    reqs = requests.sort_values(["requested_at", "request_id"], kind="mergesort")
-    for flag, now in zip(reqs["flag"], reqs["requested_at"]):
-        status = state["batch_status"]
-        status = None if (status is None or (isinstance(status, float) and pd.isna(status))) else status
-        if flag == "PRE" and status in (None, COMPLETED):
-            if status == COMPLETED:
-                state["last_extract_date"] = state["batch_start_date"]
-            state["batch_run_id"] = int(state["batch_run_id"]) + 1
-            state["batch_status"] = IN_PROGRESS
-            state["batch_start_date"] = now
-            state["batch_end_date"] = pd.NaT
-        elif flag == "PRE" and status == IN_PROGRESS:
-            state["batch_end_date"] = pd.NaT
-        elif flag == "POST" and status == IN_PROGRESS:
-            state["batch_status"] = COMPLETED
-            state["batch_end_date"] = now
-        else:
-            rejected += 1
-    state["rejected_requests"] = rejected
-    out = pd.DataFrame([state])[[f.name for f in RESULT_SCHEMA.fields]]
-    out["batch_run_id"] = out["batch_run_id"].astype("int32")
-    out["rejected_requests"] = out["rejected_requests"].astype("int64")
-    return out
-
-
 def normalize_requests(requests: DataFrame) -> DataFrame:
     """Requests sharing a request id count once; flags are trimmed and upper-cased."""
     return requests.dropDuplicates(["request_id"]).select(
@@ -97,7 +73,59 @@ def apply_requests(ledger: DataFrame, requests: DataFrame) -> DataFrame:
         F.lit(None).cast("timestamp").alias("batch_end_date"),
     )
     base = ledger.unionByName(created)
-    return base.groupBy("batch_name").cogroup(reqs.groupBy("batch_name")).applyInPandas(_fold, RESULT_SCHEMA)
+
+    s0 = F.col("s0")
+    known = s0.isNull() | s0.isin(IN_PROGRESS, COMPLETED)
+    joined = reqs.join(base.select("batch_name", F.col("batch_status").alias("s0"), F.col("batch_start_date").alias("start0")), "batch_name")
+    usable = F.col("flag").isin("PRE", "POST") & known
+    invalid = joined.where(~usable | usable.isNull()).groupBy("batch_name").agg(F.count(F.lit(1)).alias("_invalid"))
+
+    order = Window.partitionBy("batch_name").orderBy("requested_at", "request_id")
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    is_pre = F.col("flag") == "PRE"
+    v = joined.where(usable)
+    v = v.withColumn("prev_flag", F.lag("flag").over(order))
+    v = v.withColumn("pre_before", F.coalesce(F.sum(is_pre.cast("int")).over(before), F.lit(0)))
+    prev = F.col("prev_flag")
+    after_posts_only = F.when(s0.isNull(), F.lit(None).cast("string")).otherwise(F.lit(COMPLETED))
+    status_before = (
+        F.when(prev.isNull(), s0)
+        .when(prev == "PRE", F.lit(IN_PROGRESS))
+        .when(F.col("pre_before") > 0, F.lit(COMPLETED))
+        .otherwise(after_posts_only)
+    )
+    v = v.withColumn("status_before", status_before)
+    accepted_post = ~is_pre & ((prev == "PRE") | (prev.isNull() & (s0 == IN_PROGRESS)))
+    v = v.withColumn("accepted", is_pre | F.coalesce(accepted_post, F.lit(False)))
+    new_run = is_pre & (F.col("status_before").isNull() | (F.col("status_before") == COMPLETED))
+    v = v.withColumn("new_run", new_run)
+    v = v.withColumn("prev_start", F.coalesce(F.last(F.when(F.col("new_run"), F.col("requested_at")), ignorenulls=True).over(before), F.col("start0")))
+    ordkey = F.struct(F.col("requested_at"), F.col("request_id"))
+    status_after = (
+        F.when(is_pre, F.lit(IN_PROGRESS))
+        .when(F.col("accepted"), F.lit(COMPLETED))
+        .when(F.col("pre_before") > 0, F.lit(COMPLETED))
+        .otherwise(after_posts_only)
+    )
+    agg = v.groupBy("batch_name").agg(
+        F.count_if(F.col("new_run")).alias("_runs"),
+        F.max(F.when(F.col("new_run"), F.col("requested_at"))).alias("_start"),
+        F.max(F.when(F.col("new_run") & (F.col("status_before") == COMPLETED), F.struct(ordkey.alias("o"), F.col("prev_start").alias("v")))).alias("_mark"),
+        F.max(F.struct(ordkey.alias("o"), status_after.alias("v"))).alias("_status"),
+        F.max(F.when(F.col("accepted"), F.struct(ordkey.alias("o"), F.when(~is_pre, F.col("requested_at")).alias("v")))).alias("_end"),
+        F.count_if(~F.col("accepted")).alias("_rejected_posts"),
+    )
+    out = base.join(agg, "batch_name", "left").join(invalid, "batch_name", "left")
+    touched = F.col("_status").isNotNull()
+    return out.select(
+        "batch_name",
+        (F.col("batch_run_id") + F.coalesce(F.col("_runs"), F.lit(0))).cast("int").alias("batch_run_id"),
+        F.when(F.col("_mark").isNotNull(), F.col("_mark.v")).otherwise(F.col("last_extract_date")).alias("last_extract_date"),
+        F.when(touched, F.col("_status.v")).otherwise(F.col("batch_status")).alias("batch_status"),
+        F.coalesce(F.col("_start"), F.col("batch_start_date")).alias("batch_start_date"),
+        F.when(F.col("_end").isNotNull(), F.col("_end.v")).otherwise(F.col("batch_end_date")).alias("batch_end_date"),
+        (F.coalesce(F.col("_rejected_posts"), F.lit(0)) + F.coalesce(F.col("_invalid"), F.lit(0))).cast("long").alias("rejected_requests"),
+    )
 
 
 def assert_no_rejections(result: DataFrame) -> DataFrame:
