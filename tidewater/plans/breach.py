@@ -240,14 +240,18 @@ def forest_grid_search(spark: SparkSession, root: str) -> DataFrame:
     train, test = forest_frames(counts(spark, root))
     data = train.cache()
     mse = models.RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName="mse")
-    scores = []
-    for depth in FOREST_DEPTHS:
-        for leaf in FOREST_MIN_LEAF:
+
+    def point(depth, leaf):
+        def run():
             vals = []
             for f in range(5):
                 m = models.fit_forest(data.where(F.col("fold") != f), FOREST_FEATURES, "label", depth, leaf)
                 vals.append(mse.evaluate(m.transform(data.where(F.col("fold") == f))))
-            scores.append(((depth, leaf), sum(vals) / len(vals)))
+            return (depth, leaf), sum(vals) / len(vals)
+
+        return run
+
+    scores = models.run_parallel([point(d, l) for d in FOREST_DEPTHS for l in FOREST_MIN_LEAF], 4)
     best = sorted(scores, key=lambda t: (t[1], t[0]))[0][0]
     refit = models.fit_forest(data, FOREST_FEATURES, "label", *best)
     test_mse = mse.evaluate(refit.transform(test)) if test.take(1) else None

@@ -117,11 +117,16 @@ def out_of_fold(df: DataFrame) -> DataFrame:
     ranked = position_in_group(data, ["label"], ["id"], "_rank").withColumn("fold", (F.col("_rank") % N_FOLDS).cast("int")).drop("_rank")
     ranked = ranked.cache()
     cols = feature_columns(df)
-    parts = []
-    for f in range(N_FOLDS):
-        model = models.fit_logistic(ranked.where(F.col("fold") != f), cols, "label")
-        held = model.transform(ranked.where(F.col("fold") == f))
-        parts.append(held.select("id", F.col("label").cast("int").alias("label"), "fold", F.col("prediction").cast("int").alias("predicted")))
+
+    def fold_task(f):
+        def run():
+            model = models.fit_logistic(ranked.where(F.col("fold") != f), cols, "label")
+            held = model.transform(ranked.where(F.col("fold") == f))
+            return held.select("id", F.col("label").cast("int").alias("label"), "fold", F.col("prediction").cast("int").alias("predicted"))
+
+        return run
+
+    parts = models.run_parallel([fold_task(f) for f in range(N_FOLDS)], N_FOLDS)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
