@@ -130,8 +130,21 @@ def envelope_records(responses: DataFrame) -> DataFrame:
 
 
 def current_responses(responses: DataFrame) -> DataFrame:
-    """Per request path, the latest fetched response with a non-null body (ties: greatest response id)."""
-    return latest_by_key(responses.where(F.col("body").isNotNull()), ["request_path"], ["fetched_at", "response_id"])
+    """Per request path, the latest fetched response with a non-null body (ties: greatest response id).
+
+    Only ``(path, fetched_at, response_id)`` goes through the aggregate; the
+    winning rows, bodies included, are then picked with a semi join on the id.
+    """
+    with_body = responses.where(F.col("body").isNotNull())
+    winners = with_body.groupBy("request_path").agg(F.max(F.struct("fetched_at", "response_id")).alias("_m"))
+    ids = winners.select(F.col("_m.response_id").alias("_rid"))
+    return with_body.join(ids, with_body["response_id"] == ids["_rid"], "left_semi")
+
+
+def _linked(responses: DataFrame, parents: DataFrame, link: str) -> DataFrame:
+    """Responses whose path is one of the parents' links (the only ones a parent can reach)."""
+    links = parents.select(F.col(link).alias("_link")).where(F.col("_link").isNotNull()).distinct()
+    return responses.join(links, responses["request_path"] == links["_link"], "left_semi")
 
 
 def flatten_struct(df: DataFrame, column: str, sep: str = ".") -> DataFrame:
@@ -172,14 +185,14 @@ def entity_records(responses: DataFrame, entity: str) -> DataFrame:
 
 def link_join(parents: DataFrame, parent_id: str, link: str, responses: DataFrame) -> DataFrame:
     """Each parent with the current response at its link (null when never fetched or only null bodies)."""
-    cur = current_responses(responses).select(F.col("request_path").alias("_path"), "response_id", "body")
+    cur = current_responses(_linked(responses, parents, link)).select(F.col("request_path").alias("_path"), "response_id", "body")
     return parents.select(F.col(parent_id), F.col(link).alias("link")).join(cur, F.col("link") == F.col("_path"), "left").select(
         parent_id, "link", "response_id", "body"
     )
 
 
 def _children(parents: DataFrame, parent_id: str, link: str, responses: DataFrame) -> DataFrame:
-    cur = current_responses(responses)
+    cur = current_responses(_linked(responses, parents, link))
     joined = parents.select(F.col(parent_id).alias("_pid"), F.col(link).alias("_link")).join(
         cur.select("request_path", "body"), F.col("_link") == F.col("request_path")
     )

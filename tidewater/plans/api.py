@@ -272,8 +272,7 @@ def api_ingest_load(spark: SparkSession, root: str, now: str = INGEST_NOW) -> Da
     work = scratch_path(spark, "api-ingest")
     store = VersionedTable(spark, f"{work}/ledger")
     current = ledger_ops.apply_requests(read_table(spark, root, "batch_ledger"), read_table(spark, root, "batch_requests"))
-    store.write(current.drop("rejected_requests"))
-    _ledger_step(spark, store, INGEST_BATCH, "PRE", now)
+    _ledger_step(spark, store, INGEST_BATCH, "PRE", now, current)
 
     r = responses(spark, root).cache()
     summary = []

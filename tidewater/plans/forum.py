@@ -219,13 +219,16 @@ class PublishRun:
         return f"{self.root}/index"
 
 
-def _ledger_step(spark: SparkSession, store: VersionedTable, batch_name: str, flag: str, now: str) -> dict:
-    result = ledger_ops.apply_requests(store.current().select(*[f.name for f in ledger_ops.LEDGER_SCHEMA.fields]), ledger_ops.single_request(spark, batch_name, flag, now))
+def _ledger_step(spark: SparkSession, store: VersionedTable, batch_name: str, flag: str, now: str, ledger: DataFrame | None = None) -> dict:
+    """Apply one request to the current ledger version (or to ``ledger``), write the result as the
+    next version, and return the batch's mark and its label."""
+    current = ledger if ledger is not None else store.current()
+    current = current.select(*[F.col(f.name).cast(f.dataType) for f in ledger_ops.LEDGER_SCHEMA.fields])
+    result = ledger_ops.apply_requests(current, ledger_ops.single_request(spark, batch_name, flag, now))
     ledger_ops.assert_no_rejections(result.where(F.col("batch_name") == batch_name))
     n = store.write(result.drop("rejected_requests"))
-    row = spark.read.parquet(store.version_path(n)).where(F.col("batch_name") == batch_name).select(
-        "last_extract_date", mark_label("last_extract_date").alias("label")
-    ).first()
+    written = spark.read.parquet(store.version_path(n))
+    row = written.where(F.col("batch_name") == batch_name).select("last_extract_date", mark_label("last_extract_date").alias("label")).first()
     return {"mark": row["last_extract_date"], "label": row["label"]}
 
 
@@ -246,8 +249,7 @@ def publish(
     """
     run = PublishRun(run_root or scratch_path(spark, f"publish-{batch_name}"))
     store = VersionedTable(spark, run.ledger)
-    store.write(ledger.select(*[F.col(f.name).cast(f.dataType) for f in ledger_ops.LEDGER_SCHEMA.fields]))
-    opened = _ledger_step(spark, store, batch_name, "PRE", now)
+    opened = _ledger_step(spark, store, batch_name, "PRE", now, ledger)
 
     extract = changed_since(view, incremental_column, opened["mark"], GAP_SECONDS) if incremental_column else view
     export_dir = f"{run.in_progress}/{opened['label']}"
