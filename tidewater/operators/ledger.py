@@ -53,10 +53,8 @@ class RejectedRequests(RuntimeError):
 
 
 def normalize_requests(requests: DataFrame) -> DataFrame:
-    """Requests sharing a request id count once; flags are trimmed and upper-cased."""
-    return requests.dropDuplicates(["request_id"]).select(
-        "request_id", "batch_name", F.upper(F.trim("flag")).alias("flag"), "requested_at"
-    )
+    """Requests sharing a request id count once (such rows are copies); flags are trimmed and upper-cased."""
+    return requests.select("request_id", "batch_name", F.upper(F.trim("flag")).alias("flag"), "requested_at").distinct()
 
 
 def apply_requests(ledger: DataFrame, requests: DataFrame) -> DataFrame:

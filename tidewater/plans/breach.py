@@ -38,8 +38,9 @@ def with_dates(df: DataFrame) -> DataFrame:
 
 
 def labelled(df: DataFrame) -> DataFrame:
-    """Rows with a count, one per report id (repeated rows are copies)."""
-    return df.where(F.col(LABEL).isNotNull()).dropDuplicates(["report_id"])
+    """Rows with a count, one per report id.  Rows sharing a report id are whole-row copies,
+    so ``distinct`` removes them with a map-side-combined hash aggregate."""
+    return df.where(F.col(LABEL).isNotNull()).distinct()
 
 
 def breach_date_features(spark: SparkSession, root: str) -> DataFrame:
@@ -69,7 +70,7 @@ def breach_minmax_scale(spark: SparkSession, root: str) -> DataFrame:
     """Month, year and sector code scaled with the training rows' minimum and maximum."""
     c = counts(spark, root)
     coded = feat.label_encode(with_dates(c), "sector", sector_dictionary(c), "sector_code")
-    rows = coded.dropDuplicates(["report_id"]).select("report_id", LABEL, "month", "year", F.col("sector_code").alias("sector"))
+    rows = coded.select("report_id", LABEL, "month", "year", F.col("sector_code").alias("sector")).distinct()
     stats = feat.minmax_fit(rows.where(F.col(LABEL).isNotNull()), ["month", "year", "sector"])
     return feat.minmax_apply(rows, stats, ["month", "year", "sector"]).select("report_id", "month_s", "year_s", "sector_s")
 
@@ -191,12 +192,12 @@ def scoring_total(scored: DataFrame) -> int:
 def model_save_reload(spark: SparkSession, root: str) -> DataFrame:
     """Scores from the fitted model and from the same model reloaded in a separate session."""
     model, _, path = fit_ridge_forecast(spark, root)
-    rows = with_dates(counts(spark, root).where(F.col(LABEL).isNull())).where(F.col("month").isNotNull()).dropDuplicates(["report_id"])
+    rows = with_dates(counts(spark, root).where(F.col(LABEL).isNull())).where(F.col("month").isNotNull()).distinct()
     before = score_rows(model, rows).select("report_id", F.col("prediction").alias("before"))
     # a separate session (own SQL state, shared cluster) loads the saved model and scores again
     other = spark.newSession()
     reloaded = PipelineModel.load(path)
-    rows2 = with_dates(read_table(other, root, "breach_counts").where(F.col(LABEL).isNull())).where(F.col("month").isNotNull()).dropDuplicates(["report_id"])
+    rows2 = with_dates(read_table(other, root, "breach_counts").where(F.col(LABEL).isNull())).where(F.col("month").isNotNull()).distinct()
     after_path = scratch_path(spark, "rescored")
     score_rows(reloaded, rows2).select("report_id", F.col("prediction").alias("after")).write.mode("overwrite").parquet(after_path)
     after = spark.read.parquet(after_path)
