@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import assert_same
 from tidewater.operators import temporal
@@ -74,8 +75,9 @@ def test_asof_equals_brute_force_across_buckets(spark):
     quotes = [(rnd.choice([1, 2, None]), rnd.choice([None] + list(range(0, 50_000, 900))), rnd.choice([None, 1.0, 2.0]), rnd.random()) for _ in range(150)]
     tdf = spark.createDataFrame(trades, TRADES_SCHEMA)
     qdf = spark.createDataFrame(quotes, QUOTES_SCHEMA)
-    for width in (1_000, 7_000, temporal.DEFAULT_BUCKET):
-        got = sorted((tuple(r) for r in temporal.asof_join(tdf, qdf, "id", "timestamp", ("bid", "ask"), width).collect()), key=repr)
+    for width, per_bucket in ((1_000, None), (7_000, None), (None, 3), (None, 17), (None, temporal.ROWS_PER_BUCKET)):
+        kwargs = {"rows_per_bucket": per_bucket} if per_bucket else {}
+        got = sorted((tuple(r) for r in temporal.asof_join(tdf, qdf, "id", "timestamp", ("bid", "ask"), width, **kwargs).collect()), key=repr)
         assert got == _brute_asof(trades, quotes)
 
 
@@ -102,3 +104,30 @@ def test_one_side_empty(spark):
     empty = spark.createDataFrame([], QUOTES_SCHEMA)
     rows = temporal.merge_asof(trades, empty).collect()
     assert len(rows) == 4 and all(r.bid is None for r in rows)
+
+
+SMALL_BUCKETS = [
+    (lambda t, q: temporal.asof_join(t, q, "id", "timestamp", ("bid", "ask"), rows_per_bucket=37), market.TRADE_ASOF_QUOTE_SQL),
+    (lambda t, q: temporal.merge_asof(t, q, rows_per_bucket=37), market.MERGE_TRADES_QUOTES_SQL),
+    (lambda t, q: temporal.validity_intervals(q, rows_per_bucket=37), market.QUOTE_VALIDITY_INTERVALS_SQL),
+    (lambda t, q: temporal.interval_join(t, q, rows_per_bucket=37), market.QUOTE_INTERVAL_JOIN_SQL),
+    (lambda t, q: temporal.merge_forward_fill(t, q, rows_per_bucket=37), market.TRADE_QUOTE_FORWARD_FILL_SQL),
+]
+
+
+@pytest.mark.parametrize("case", range(len(SMALL_BUCKETS)))
+def test_hot_keys_split_into_many_buckets_give_the_same_result(spark, case):
+    from tests.conftest import table_dir
+    from tidewater.sources.tables import read_quotes, read_trades
+
+    root = table_dir("sf0.01")
+    op, sql = SMALL_BUCKETS[case]
+    assert_same(op(read_trades(spark, root), read_quotes(spark, root)), root, sql)
+
+
+def test_adaptive_buckets_split_a_busy_key(spark):
+    rows = [(7, t) for t in range(1000)] + [(1, 5), (1, 9)]
+    df = spark.createDataFrame(rows, "id long, timestamp long")
+    b = temporal.with_buckets(df, "id", "timestamp", None, rows_per_bucket=100)
+    counts = {r.id: r.n for r in b.groupBy("id").agg(F.countDistinct("_tw_bucket").alias("n")).collect()}
+    assert counts[7] == 10 and counts[1] == 1

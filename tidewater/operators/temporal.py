@@ -2,7 +2,10 @@
 
 All operators share one plan shape.  Rows with a usable key and time are cut
 into ``(key, time bucket)`` partitions, so one busy instrument never lands
-whole in a single task.  Inside a partition a running window answers "latest
+whole in a single task.  By default bucket widths adapt per key: a cheap
+aggregate counts each key's rows and time span, and a key with ``n`` rows gets
+about ``n / rows_per_bucket`` equal-width buckets, so a hot key is split finely
+while a quiet key keeps a single bucket.  Inside a partition a running window answers "latest
 candidate at or before this row"; the answer from all earlier buckets of the
 same key comes from a small per-bucket summary (one row per non-empty
 ``(key, bucket)``), carried forward with a window over buckets and joined back
@@ -21,13 +24,27 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKET = 86_400_000  # one day of epoch milliseconds
+DEFAULT_BUCKET = None  # adaptive per key
+ROWS_PER_BUCKET = 1_000_000
 
 _B = "_tw_bucket"
 
 
-def _bucket_of(time_col: str, width: int) -> Column:
-    return F.floor(F.col(time_col) / F.lit(width)).cast("long")
+def with_buckets(valid: DataFrame, key: str, time: str, bucket_width: int | None = DEFAULT_BUCKET, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """Add the bucket index of each row: a fixed ``bucket_width`` of the (integral) time, or,
+    when it is None, per-key widths sized so each bucket holds about ``rows_per_bucket`` rows.
+    Buckets are contiguous time ranges, so their index orders them in time within a key."""
+    if bucket_width is not None:
+        return valid.withColumn(_B, F.floor(F.col(time) / F.lit(bucket_width)).cast("long"))
+    stats = valid.groupBy(key).agg(
+        F.count(F.lit(1)).alias("_tw_n"), F.min(time).alias("_tw_t0"), F.max(time).alias("_tw_t1")
+    )
+    n_buckets = F.ceil(F.col("_tw_n") / F.lit(rows_per_bucket))
+    width = F.greatest(F.lit(1), F.ceil((F.col("_tw_t1") - F.col("_tw_t0") + F.lit(1)) / n_buckets)).cast("long")
+    stats = stats.select(F.col(key).alias("_tw_k"), "_tw_t0", width.alias("_tw_w"))
+    joined = valid.join(stats, F.col(key) == F.col("_tw_k"))
+    bucket = F.floor((F.col(time) - F.col("_tw_t0")) / F.col("_tw_w")).cast("long")
+    return joined.withColumn(_B, bucket).drop("_tw_k", "_tw_t0", "_tw_w")
 
 
 def latest_at_or_before(
@@ -35,7 +52,8 @@ def latest_at_or_before(
     key: str,
     time: str,
     candidates: Mapping[str, Column],
-    bucket_width: int = DEFAULT_BUCKET,
+    bucket_width: int | None = DEFAULT_BUCKET,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Add one struct column per candidate: the greatest candidate struct offered
     by any row with the same ``key`` and a ``time`` at or before this row's.
@@ -46,7 +64,7 @@ def latest_at_or_before(
     """
     names = list(candidates)
     usable = F.col(key).isNotNull() & F.col(time).isNotNull()
-    valid = rows.where(usable).withColumn(_B, _bucket_of(time, bucket_width))
+    valid = with_buckets(rows.where(usable), key, time, bucket_width, rows_per_bucket)
     for name, expr in candidates.items():
         valid = valid.withColumn(name, expr)
 
@@ -77,14 +95,16 @@ def latest_at_or_before(
     return out.unionByName(nulls)
 
 
-def next_later_time(rows: DataFrame, key: str, time: str, out_col: str, bucket_width: int = DEFAULT_BUCKET) -> DataFrame:
+def next_later_time(
+    rows: DataFrame, key: str, time: str, out_col: str, bucket_width: int | None = DEFAULT_BUCKET, rows_per_bucket: int = ROWS_PER_BUCKET
+) -> DataFrame:
     """Add ``out_col``: the smallest ``time`` of the same ``key`` strictly after this row's.
 
     Rows sharing a key and time get the same value.  Rows with a null key or
     time get null and do not count as later rows of anything.
     """
     usable = F.col(key).isNotNull() & F.col(time).isNotNull()
-    valid = rows.where(usable).withColumn(_B, _bucket_of(time, bucket_width))
+    valid = with_buckets(rows.where(usable), key, time, bucket_width, rows_per_bucket)
     # Strictly-later rows within the bucket: a RANGE frame starting one unit after the current time.
     # Times are integral (epoch milliseconds), so "+1" is exactly "strictly greater".
     after = Window.partitionBy(key, _B).orderBy(time).rangeBetween(1, Window.unboundedFollowing)
@@ -121,7 +141,8 @@ def merge_asof(
     time: str = "timestamp",
     left_values: tuple[str, ...] = ("price", "quantity"),
     right_values: tuple[str, ...] = ("bid", "ask"),
-    bucket_width: int = DEFAULT_BUCKET,
+    bucket_width: int | None = DEFAULT_BUCKET,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
 ) -> DataFrame:
     """One row per input row of either side, each carrying the latest row of both
     sides with the same key at or before its own time (its own row included).
@@ -135,7 +156,7 @@ def merge_asof(
         "_tw_l": F.when(is_l, F.struct(F.col(time).alias("t"), *[F.col(c) for c in left_values])),
         "_tw_r": F.when(~is_l, F.struct(F.col(time).alias("t"), *[F.col(c) for c in right_values])),
     }
-    matched = latest_at_or_before(events, key, time, cands, bucket_width)
+    matched = latest_at_or_before(events, key, time, cands, bucket_width, rows_per_bucket)
     return matched.select(
         key,
         time,
@@ -150,7 +171,8 @@ def asof_join(
     key: str,
     time: str,
     right_values: tuple[str, ...],
-    bucket_width: int = DEFAULT_BUCKET,
+    bucket_width: int | None = DEFAULT_BUCKET,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Every left row with the values of the latest right row of the same key at or before it.
 
@@ -162,7 +184,7 @@ def asof_join(
     events = _tagged_union(left, right.select(key, time, *right_values), key, time, left_values, list(right_values))
     is_l = F.col("_tw_side") == "L"
     cands = {"_tw_r": F.when(~is_l, F.struct(F.col(time).alias("t"), *[F.col(c) for c in right_values]))}
-    matched = latest_at_or_before(events, key, time, cands, bucket_width).where(is_l)
+    matched = latest_at_or_before(events, key, time, cands, bucket_width, rows_per_bucket).where(is_l)
     return matched.select(key, time, *left_values, *[F.col(f"_tw_r.{c}").alias(c) for c in right_values])
 
 
@@ -171,7 +193,8 @@ def forward_fill(
     key: str,
     time: str,
     value_cols: tuple[str, ...],
-    bucket_width: int = DEFAULT_BUCKET,
+    bucket_width: int | None = DEFAULT_BUCKET,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Fill each value column separately with the last non-null value of the same key.
 
@@ -183,7 +206,7 @@ def forward_fill(
         f"_tw_f_{c}": F.when(F.col(c).isNotNull(), F.struct(F.col(time).alias("t"), F.col(c).alias("v")))
         for c in value_cols
     }
-    filled = latest_at_or_before(events, key, time, cands, bucket_width)
+    filled = latest_at_or_before(events, key, time, cands, bucket_width, rows_per_bucket)
     return filled.select(
         *[
             F.coalesce(F.col(c), F.col(f"_tw_f_{c}.v")).alias(c) if c in value_cols else F.col(c)
@@ -199,17 +222,25 @@ def merge_forward_fill(
     time: str = "timestamp",
     left_values: tuple[str, ...] = ("price", "quantity"),
     right_values: tuple[str, ...] = ("bid", "ask"),
-    bucket_width: int = DEFAULT_BUCKET,
+    bucket_width: int | None = DEFAULT_BUCKET,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Union both sides (padding the other side's values with null), then forward-fill every value column."""
     events = _tagged_union(left, right, key, time, list(left_values), list(right_values))
     events = events.select(key, time, *right_values, *left_values)
-    return forward_fill(events, key, time, tuple(right_values) + tuple(left_values), bucket_width)
+    return forward_fill(events, key, time, tuple(right_values) + tuple(left_values), bucket_width, rows_per_bucket)
 
 
-def validity_intervals(quotes: DataFrame, key: str = "id", time: str = "timestamp", out_col: str = "next_timestamp", bucket_width: int = DEFAULT_BUCKET) -> DataFrame:
+def validity_intervals(
+    quotes: DataFrame,
+    key: str = "id",
+    time: str = "timestamp",
+    out_col: str = "next_timestamp",
+    bucket_width: int | None = DEFAULT_BUCKET,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
+) -> DataFrame:
     """Each row with the time of the next later row of its key: the end of its validity interval."""
-    return next_later_time(quotes, key, time, out_col, bucket_width)
+    return next_later_time(quotes, key, time, out_col, bucket_width, rows_per_bucket)
 
 
 def interval_join(
@@ -218,7 +249,8 @@ def interval_join(
     key: str = "id",
     time: str = "timestamp",
     interval_values: tuple[str, ...] = ("bid", "ask"),
-    bucket_width: int = DEFAULT_BUCKET,
+    bucket_width: int | None = DEFAULT_BUCKET,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Left-join each point to every interval row ``[start, next start)`` of its key that contains it.
 
@@ -228,10 +260,10 @@ def interval_join(
     are attached with an equi-join on ``(key, start)``.
     """
     point_cols = [c for c in points.columns]
-    iv = validity_intervals(intervals.select(key, time, *interval_values), key, time, "next_quote_timestamp", bucket_width)
+    iv = validity_intervals(intervals.select(key, time, *interval_values), key, time, "next_quote_timestamp", bucket_width, rows_per_bucket)
     iv = iv.where(F.col(key).isNotNull() & F.col(time).isNotNull())
     starts = intervals.select(key, time).where(F.col(key).isNotNull() & F.col(time).isNotNull())
-    located = asof_join(points, starts.withColumn("quote_timestamp", F.col(time)), key, time, ("quote_timestamp",), bucket_width)
+    located = asof_join(points, starts.withColumn("quote_timestamp", F.col(time)), key, time, ("quote_timestamp",), bucket_width, rows_per_bucket)
     right = iv.select(
         F.col(key).alias("_tw_k"),
         F.col(time).alias("_tw_start"),
