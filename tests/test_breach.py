@@ -82,3 +82,21 @@ def test_ridge_forecast_chain(spark, sf001):
     assert scored.count() == n_scoring
     by_id = {r.report_id: r.prediction for r in scored.collect()}
     assert all(abs(by_id[r.report_id] - r.after) < 1e-6 for r in reload)
+
+
+def test_forest_forecast_handles_missing_sectors(spark, odd):
+    import math
+
+    rows = breach.breach_forest_forecast(spark, odd).collect()
+    n_test = duck(odd, """SELECT count(*) FROM (SELECT DISTINCT * FROM breach_counts WHERE count_victims IS NOT NULL
+                          AND TRY_STRPTIME(breach_month_end_date, '%Y-%m-%d') IS NOT NULL)
+                          WHERE ('0x' || substr(md5('42:' || report_id), 1, 8))::BIGINT / 4294967296.0 < 0.2""")[0][0]
+    assert len(rows) == n_test
+    assert all(r.predicted_count == math.floor(r.predicted) - 1 for r in rows)
+
+
+def test_forest_grid_search_chooses_one_point(spark, sf0001):
+    rows = breach.forest_grid_search(spark, sf0001).collect()
+    assert len(rows) == len(breach.FOREST_DEPTHS) * len(breach.FOREST_MIN_LEAF)
+    chosen = [r for r in rows if r.chosen]
+    assert len(chosen) == 1 and chosen[0].mean_mse == min(r.mean_mse for r in rows)

@@ -216,9 +216,15 @@ def mae_affine_forecast(spark: SparkSession, root: str) -> DataFrame:
     return test.crossJoin(F.broadcast(mae))
 
 
+MISSING_SECTOR_CODE = -1
+
+
 def forest_frames(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Training rows (with a fold) and test rows for the forest; a missing sector is coded -1,
+    a value of its own that trees can split on."""
     dict_ = sector_dictionary(df)
     rows = feat.label_encode(with_dates(labelled(df)), "sector", dict_, "sector_code").where(F.col("month").isNotNull())
+    rows = rows.withColumn("sector_code", F.coalesce(F.col("sector_code"), F.lit(MISSING_SECTOR_CODE)))
     split = random_split(df, 42, 0.2).select("report_id", "is_test")
     rows = rows.join(split, "report_id").withColumn("label", F.col(LABEL).cast("double"))
     fold = F.floor(F.lit(5) * feat.split_unit(43, "report_id")).cast("int")
