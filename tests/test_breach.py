@@ -100,3 +100,48 @@ def test_forest_grid_search_chooses_one_point(spark, sf0001):
     assert len(rows) == len(breach.FOREST_DEPTHS) * len(breach.FOREST_MIN_LEAF)
     chosen = [r for r in rows if r.chosen]
     assert len(chosen) == 1 and chosen[0].mean_mse == min(r.mean_mse for r in rows)
+
+
+def _closed_form_ridge(X, y, alpha):
+    xm, ym = X.mean(0), y.mean()
+    Xc = X - xm
+    w = np.linalg.solve(Xc.T @ Xc + alpha * np.eye(X.shape[1]), Xc.T @ (y - ym))
+    return w, ym - xm @ w
+
+
+def test_ridge_search_matches_closed_form(spark, sf001):
+    import hashlib
+
+    got = {r.alpha: r.mean_r2 for r in breach.ridge_alpha_search(spark, sf001).collect()}
+    rows = duck(
+        sf001,
+        """SELECT DISTINCT report_id, sector, country, group_name,
+                  month(TRY_STRPTIME(breach_month_end_date, '%Y-%m-%d')) AS m, year(TRY_STRPTIME(breach_month_end_date, '%Y-%m-%d')) AS y,
+                  count_victims FROM breach_counts
+           WHERE count_victims IS NOT NULL AND TRY_STRPTIME(breach_month_end_date, '%Y-%m-%d') IS NOT NULL""",
+    )
+
+    def unit(seed, rid):
+        return int(hashlib.md5(f"{seed}:{rid}".encode()).hexdigest()[:8], 16) / 2**32
+
+    train = [r for r in rows if unit(42, r[0]) >= 0.1]
+    folds = [int(5 * unit(43, r[0])) for r in train]
+
+    def design(rs, vocab):
+        out = []
+        for r in rs:
+            ind = [1.0 if r[1 + j] is not None and r[1 + j] == v else 0.0 for j, vs in enumerate(vocab) for v in vs]
+            out.append([float(r[4]), float(r[5]), *ind])
+        return np.array(out)
+
+    for alpha in breach.ALPHAS:
+        scores = []
+        for f in range(5):
+            fit = [r for r, k in zip(train, folds) if k != f]
+            held = [r for r, k in zip(train, folds) if k == f]
+            vocab = [sorted({r[1 + j] for r in fit if r[1 + j] is not None}) for j in range(3)]
+            w, b = _closed_form_ridge(design(fit, vocab), np.array([float(r[6]) for r in fit]), alpha)
+            yh = design(held, vocab) @ w + b
+            yt = np.array([float(r[6]) for r in held])
+            scores.append(1 - ((yt - yh) ** 2).sum() / ((yt - yt.mean()) ** 2).sum())
+        assert abs(got[alpha] - np.mean(scores)) < 1e-6, alpha

@@ -9,6 +9,8 @@ CASES = [
     (survey.survey_column_prune, survey.SURVEY_COLUMN_PRUNE_SQL),
     (survey.survey_factorize, survey.SURVEY_FACTORIZE_SQL),
     (survey.survey_label_binarize, survey.SURVEY_LABEL_BINARIZE_SQL),
+    (survey.survey_standardize, survey.SURVEY_STANDARDIZE_SQL),
+    (survey.survey_impute_mean, survey.SURVEY_IMPUTE_MEAN_SQL),
 ]
 
 

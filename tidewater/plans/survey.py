@@ -220,3 +220,33 @@ SURVEY_LABEL_BINARIZE_SQL = """
 SELECT id, cons_general, CASE WHEN cons_general IS NULL OR isnan(cons_general) THEN NULL
                               WHEN cons_general >= 4 THEN 1 ELSE 0 END::INTEGER AS label FROM survey
 """
+
+_FEATURES = ["region", "farm_size_ha", "herd_size", "age", "years_farming", "education", "organic", "income_band",
+             "employees", "tractor_count", "soil_quality", "water_source", "milk_yield", "internet_use", "comments"]
+_DOUBLE_FEATURES = ["farm_size_ha", "milk_yield"]
+
+
+def _feature_sql(c: str) -> str:
+    if c in _FACT_COLS:
+        return f"f.{c}::DOUBLE AS {c}"
+    if c in _DOUBLE_FEATURES:
+        return f"CASE WHEN isnan(s.{c}) THEN NULL ELSE s.{c} END AS {c}"
+    return f"s.{c}::DOUBLE AS {c}"
+
+
+_ENCODED_SQL = f"""
+WITH f AS ({SURVEY_FACTORIZE_SQL}),
+x AS (SELECT s.id, {', '.join(_feature_sql(c) for c in _FEATURES)}
+      FROM survey s JOIN f ON f.id = s.id
+      WHERE s.cons_general IS NOT NULL AND NOT isnan(s.cons_general))
+"""
+
+SURVEY_STANDARDIZE_SQL = _ENCODED_SQL + "SELECT id, " + ", ".join(
+    f"CASE WHEN {c} IS NULL THEN NULL WHEN stddev_pop({c}) OVER () = 0 THEN 0.0 "
+    f"ELSE ({c} - avg({c}) OVER ()) / stddev_pop({c}) OVER () END AS {c}"
+    for c in _FEATURES
+) + " FROM x"
+
+SURVEY_IMPUTE_MEAN_SQL = f"WITH z AS ({SURVEY_STANDARDIZE_SQL}) SELECT id, " + ", ".join(
+    f"coalesce({c}, avg({c}) OVER ()) AS {c}" for c in _FEATURES
+) + " FROM z"
