@@ -109,3 +109,80 @@ def solve(stats: dict, alpha: float) -> tuple[np.ndarray, float]:
     a = sxx + alpha * np.eye(len(xbar))
     w = np.linalg.solve(a, sxy) if alpha > 0 else np.linalg.lstsq(a, sxy, rcond=None)[0]
     return w, ybar - xbar @ w
+
+
+def fold_statistics(dataset: DataFrame, features: str, label: str, fold: str) -> dict[int, dict]:
+    """Sufficient statistics (with sum of y^2) per fold, from one pass: one partial per partition and fold."""
+    rows = dataset.select(
+        vector_to_array(F.col(features)).alias("x"), F.col(label).cast("double").alias("y"), F.col(fold).cast("int").alias("f")
+    ).where(F.col("y").isNotNull())
+
+    def partials(batches):
+        import pandas as pd
+
+        acc = {}
+        for pdf in batches:
+            for f, part in pdf.groupby("f"):
+                x = np.stack(part["x"].to_numpy())
+                y = part["y"].to_numpy(float)
+                a = acc.setdefault(int(f), [0, 0.0, 0.0, 0.0, None, None])
+                a[0] += len(y)
+                a[1] = a[1] + x.sum(0)
+                a[2] += y.sum()
+                a[3] += (y * y).sum()
+                a[4] = x.T @ x if a[4] is None else a[4] + x.T @ x
+                a[5] = x.T @ y if a[5] is None else a[5] + x.T @ y
+        if acc:
+            yield pd.DataFrame(
+                {
+                    "f": list(acc),
+                    "n": [a[0] for a in acc.values()],
+                    "sx": [np.asarray(a[1]).tolist() for a in acc.values()],
+                    "sy": [a[2] for a in acc.values()],
+                    "syy": [a[3] for a in acc.values()],
+                    "xx": [a[4].ravel().tolist() for a in acc.values()],
+                    "xy": [a[5].tolist() for a in acc.values()],
+                }
+            )
+
+    schema = "f int, n long, sx array<double>, sy double, syy double, xx array<double>, xy array<double>"
+    parts = rows.mapInPandas(partials, schema).collect()
+    out: dict[int, dict] = {}
+    for r in parts:
+        p = len(r["sx"])
+        s = out.setdefault(r["f"], {"n": 0.0, "sx": np.zeros(p), "sy": 0.0, "syy": 0.0, "xx": np.zeros((p, p)), "xy": np.zeros(p)})
+        s["n"] += r["n"]
+        s["sx"] = s["sx"] + np.array(r["sx"])
+        s["sy"] += r["sy"]
+        s["syy"] += r["syy"]
+        s["xx"] = s["xx"] + np.array(r["xx"]).reshape(p, p)
+        s["xy"] = s["xy"] + np.array(r["xy"])
+    return out
+
+
+def _combine(stats: list[dict]) -> dict:
+    return {k: sum(s[k] for s in stats) for k in ("n", "sx", "sy", "syy", "xx", "xy")}
+
+
+def held_out_r2(fit: dict, held: dict, alpha: float) -> float:
+    """R^2 on the held-out rows of the model fitted on ``fit``, from both sets' statistics alone."""
+    w, b = solve(fit, alpha)
+    n = held["n"]
+    sse = held["syy"] - 2 * w @ held["xy"] - 2 * b * held["sy"] + w @ held["xx"] @ w + 2 * b * (w @ held["sx"]) + n * b * b
+    sst = held["syy"] - held["sy"] ** 2 / n
+    return float(1 - sse / sst) if sst > 0 else float("nan")
+
+
+def cross_validated_r2(per_fold: dict[int, dict], alphas) -> list[tuple[float, float]]:
+    """Mean held-out R^2 per alpha: each fold's model is fitted on the other folds' summed statistics."""
+    folds = sorted(per_fold)
+    out = []
+    for a in alphas:
+        scores = [held_out_r2(_combine([per_fold[g] for g in folds if g != f]), per_fold[f], a) for f in folds]
+        out.append((a, float(np.mean(scores))))
+    return out
+
+
+def model_from_statistics(stats: dict, alpha: float, features: str = "features", label: str = "label", prediction: str = "prediction") -> RidgeRegressionModel:
+    w, b = solve(stats, alpha)
+    return RidgeRegressionModel(featuresCol=features, labelCol=label, predictionCol=prediction, alpha=alpha, coefficients=[float(v) for v in w], intercept=float(b))

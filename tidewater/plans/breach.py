@@ -119,14 +119,15 @@ def ridge_frames(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows.where(~F.col("is_test")).withColumn("fold", fold), rows.where(F.col("is_test"))
 
 
-def alpha_scores(train: DataFrame) -> list[tuple[float, float]]:
+def alpha_search(train: DataFrame):
+    """(scores per alpha, fitted encoding, per-fold statistics) from one pass over the training rows."""
     return models.ridge_search(train, ALPHAS, "fold", ["month", "year"], STRING_COLUMNS, "label")
 
 
 def ridge_alpha_search(spark: SparkSession, root: str) -> DataFrame:
     """Mean five-fold R^2 per ridge penalty, and the chosen penalty."""
     train, _ = ridge_frames(counts(spark, root))
-    scores = alpha_scores(train)
+    scores, _, _ = alpha_search(train)
     best = models.choose_best(scores)
     return spark.createDataFrame([(float(a), float(r), a == best) for a, r in scores], "alpha double, mean_r2 double, chosen boolean")
 
@@ -135,8 +136,8 @@ def fit_ridge_forecast(spark: SparkSession, root: str) -> tuple[PipelineModel, D
     """Search the penalty, refit on all training rows, save the model with its encoding.
     Returns (model, holdout predictions, saved model path)."""
     train, test = ridge_frames(counts(spark, root))
-    best = models.choose_best(alpha_scores(train))
-    model = models.fit_ridge(train, best, ["month", "year"], STRING_COLUMNS, "label")
+    scores, encoding, per_fold = alpha_search(train)
+    model = models.refit_ridge(encoding, per_fold, models.choose_best(scores), "label")
     path = scratch_path(spark, "ridge-model")
     model.write().overwrite().save(path)
     preds = model.transform(test).select("report_id", F.col(LABEL).alias("actual"), F.col("prediction").alias("predicted"))
