@@ -9,6 +9,7 @@ highest version that finished writing.  One writer per table is assumed.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Sequence
 from functools import reduce
 
@@ -18,7 +19,7 @@ from pyspark.sql import types as T
 
 from tidewater.operators.relational import latest_by_key
 
-_VERSION = re.compile(r"^v=(\d+)$")
+_VERSION = re.compile(r"^v=(\d+)(?:-[0-9a-f]+)?$")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -27,6 +28,27 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def _completed_folders(spark: SparkSession, root_path: str, pattern: re.Pattern) -> dict[int, str]:
+    """Completed (``_SUCCESS``-marked) numbered folders under ``root_path``: number -> path."""
+    fs, root = _fs(spark, root_path)
+    out: dict[int, str] = {}
+    if not fs.exists(root):
+        return out
+    Path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    for st in fs.listStatus(root):
+        m = pattern.match(st.getPath().getName())
+        if m and fs.exists(Path(st.getPath(), "_SUCCESS")):
+            out.setdefault(int(m.group(1)), st.getPath().toString())
+    return out
+
+
+def _fresh_folder(spark: SparkSession, path: str) -> str:
+    """``path`` if nothing is there yet, else a sibling with a random suffix (left-over
+    folders of interrupted attempts are never deleted, only passed over)."""
+    fs, p = _fs(spark, path)
+    return path if not fs.exists(p) else f"{path}-{uuid.uuid4().hex[:12]}"
+
+
 class VersionedTable:
     """A table stored as ``<path>/v=<n>`` folders; the highest completed ``n`` is current."""
 
@@ -36,18 +58,10 @@ class VersionedTable:
         self.schema = schema
 
     def versions(self) -> list[int]:
-        fs, root = _fs(self.spark, self.path)
-        if not fs.exists(root):
-            return []
-        out = []
-        for st in fs.listStatus(root):
-            m = _VERSION.match(st.getPath().getName())
-            if m and fs.exists(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append(int(m.group(1)))
-        return sorted(out)
+        return sorted(_completed_folders(self.spark, self.path, _VERSION))
 
     def version_path(self, n: int) -> str:
-        return f"{self.path}/v={n}"
+        return _completed_folders(self.spark, self.path, _VERSION)[n]
 
     def current(self) -> DataFrame:
         vs = self.versions()
@@ -58,10 +72,16 @@ class VersionedTable:
         return self.spark.read.parquet(self.version_path(vs[-1]))
 
     def write(self, df: DataFrame, version: int | None = None) -> int:
-        """Write ``df`` as a new version (the next number unless given) and return its number."""
+        """Write ``df`` as a new version (the next number unless given) and return its number.
+
+        A given version that is already complete is left as it is: steps that name their
+        version (replays after a failure) produce the same content again.
+        """
         vs = self.versions()
         n = version if version is not None else (vs[-1] + 1 if vs else 0)
-        df.write.mode("overwrite").parquet(self.version_path(n))
+        if n in vs:
+            return n
+        df.write.mode("errorifexists").parquet(_fresh_folder(self.spark, f"{self.path}/v={n}"))
         return n
 
 
@@ -145,3 +165,59 @@ def stage_to_target(
     )
     current = target.current() if target.versions() else target.spark.createDataFrame([], typed.schema)
     return target.write(keyed_upsert(current, typed, keys))
+
+
+
+_DELTA = re.compile(r"^delta=(\d+)(?:-[0-9a-f]+)?$")
+_BASE = re.compile(r"^base=(\d+)(?:-[0-9a-f]+)?$")
+
+
+class MergeOnReadIndex:
+    """A keyed index that appends each batch as a delta and resolves keys when read.
+
+    ``<path>/delta=<n>`` holds batch ``n`` as it arrived; ``<path>/base=<n>`` is a
+    compacted snapshot covering deltas up to ``n``.  Writing a batch costs only the
+    batch; reading takes, per key, the row with the greatest ``order`` over the latest
+    base and the newer deltas.  ``compact`` folds the deltas into a new base.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str], schema: T.StructType):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.keys = list(keys)
+        self.order = list(order)
+        self.schema = schema
+
+    def _parts(self) -> tuple[tuple[int, str] | None, dict[int, str]]:
+        bases = _completed_folders(self.spark, self.path, _BASE)
+        deltas = _completed_folders(self.spark, self.path, _DELTA)
+        base = max(bases.items()) if bases else None
+        newer = {n: p for n, p in deltas.items() if base is None or n > base[0]}
+        return base, newer
+
+    def batches(self) -> list[int]:
+        """Ids of the batches written so far (compacted or not)."""
+        return sorted(_completed_folders(self.spark, self.path, _DELTA))
+
+    def append(self, batch: DataFrame, batch_id: int) -> None:
+        """Add batch ``batch_id``; a batch already present (a replay) is not written again."""
+        if batch_id in _completed_folders(self.spark, self.path, _DELTA):
+            return
+        rows = batch.select(*[f.name for f in self.schema.fields])
+        rows.write.mode("errorifexists").parquet(_fresh_folder(self.spark, f"{self.path}/delta={batch_id}"))
+
+    def current(self) -> DataFrame:
+        base, newer = self._parts()
+        paths = ([base[1]] if base else []) + [newer[n] for n in sorted(newer)]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        rows = self.spark.read.schema(self.schema).parquet(*paths)
+        return latest_by_key(rows, self.keys, self.order)
+
+    def compact(self) -> None:
+        """Write the resolved index as a base covering every delta so far."""
+        base, newer = self._parts()
+        if not newer:
+            return
+        upto = max(newer)
+        self.current().write.mode("errorifexists").parquet(_fresh_folder(self.spark, f"{self.path}/base={upto}"))

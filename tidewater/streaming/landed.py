@@ -1,27 +1,26 @@
-"""Consume landed files exactly once and upsert them into a versioned index.
+"""Consume landed files exactly once and upsert them into a merge-on-read index.
 
 A file stream tracks which files were processed in its checkpoint, so a
 restarted job resumes where it stopped and never reads a file twice.  Each
-micro-batch is upserted into the index as version ``batch id + 1``, computed
-from the highest version at or below the batch id; a batch replayed after a
-failure therefore rewrites the same version with the same content.  Spark's
-``cleanSource=archive`` moves processed files to the completed folder (a
-batch's files move when the following batch runs).
+micro-batch is appended to the index as one delta named by its batch id, so a
+batch replayed after a failure is recognised and not written twice, and a
+write costs only the batch, not the whole index.  Reads resolve the latest
+version per key; every ``compact_every`` batches the deltas are folded into a
+new base.  Spark's ``cleanSource=archive`` moves processed files to the
+completed folder (a batch's files move when the following batch runs).
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewater.operators.upsert import VersionedTable, keyed_upsert
+from tidewater.operators.upsert import MergeOnReadIndex
 
 
 def read_landed_json_stream(
-    spark: SparkSession, in_progress: str, completed: str, schema: T.StructType, max_files_per_trigger: int | None = 1
+    spark: SparkSession, in_progress: str, completed: str, schema: T.StructType, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     reader = (
         spark.readStream.schema(schema)
@@ -34,28 +33,25 @@ def read_landed_json_stream(
     return reader.json(in_progress)
 
 
-def upsert_batches(index: VersionedTable, keys: Sequence[str], order: Sequence[str]):
-    """A ``foreachBatch`` function that upserts each micro-batch into ``index``, latest ``order`` winning."""
+def upsert_batches(index: MergeOnReadIndex, compact_every: int = 20):
+    """A ``foreachBatch`` function appending each micro-batch to ``index``."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        earlier = [v for v in index.versions() if v <= batch_id]
-        base = index.spark.read.parquet(index.version_path(earlier[-1])) if earlier else index.current()
-        index.write(keyed_upsert(base, batch, keys, order, latest_wins=True), version=batch_id + 1)
+        index.append(batch, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            index.compact()
 
     return apply
 
 
 def start_landed_upsert(
     stream: DataFrame,
-    index: VersionedTable,
-    keys: Sequence[str],
-    order: Sequence[str],
+    index: MergeOnReadIndex,
     checkpoint: str,
     processing_time: str | None = None,
+    compact_every: int = 20,
 ) -> StreamingQuery:
     """Start the consumer; without ``processing_time`` it drains what is landed and stops."""
-    if not index.versions():
-        index.write(index.current(), version=0)
-    writer = stream.writeStream.foreachBatch(upsert_batches(index, keys, order)).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(upsert_batches(index, compact_every)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
     return writer.start()
