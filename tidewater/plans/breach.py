@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -247,7 +248,7 @@ def forest_grid_search(spark: SparkSession, root: str) -> DataFrame:
     """Five-fold mean squared error per (depth, minimum leaf size); the best point is refitted on all training rows."""
     train, test = forest_frames(counts(spark, root))
     data = train.cache()
-    mse = models.RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName="mse")
+    mse = RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName="mse")
 
     def point(depth, leaf):
         def run():
