@@ -126,8 +126,9 @@ def test_hot_keys_split_into_many_buckets_give_the_same_result(spark, case):
 
 
 def test_adaptive_buckets_split_a_busy_key(spark):
-    rows = [(7, t) for t in range(1000)] + [(1, 5), (1, 9)]
+    rows = [(7, t) for t in range(1000)] + [(1, 5), (1, 900)]
     df = spark.createDataFrame(rows, "id long, timestamp long")
     b = temporal.with_buckets(df, "id", "timestamp", None, rows_per_bucket=100)
-    counts = {r.id: r.n for r in b.groupBy("id").agg(F.countDistinct("_tw_bucket").alias("n")).collect()}
-    assert counts[7] == 10 and counts[1] == 1
+    sizes = [r["count"] for r in b.groupBy("id", "_tw_bucket").count().collect()]
+    buckets_of_7 = b.where("id = 7").select("_tw_bucket").distinct().count()
+    assert max(sizes) <= 100 and buckets_of_7 >= 10

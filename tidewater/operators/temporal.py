@@ -2,10 +2,12 @@
 
 All operators share one plan shape.  Rows with a usable key and time are cut
 into ``(key, time bucket)`` partitions, so one busy instrument never lands
-whole in a single task.  By default bucket widths adapt per key: a cheap
-aggregate counts each key's rows and time span, and a key with ``n`` rows gets
-about ``n / rows_per_bucket`` equal-width buckets, so a hot key is split finely
-while a quiet key keeps a single bucket.  Inside a partition a running window answers "latest
+whole in a single task.  By default the bucket width adapts to the data: a
+small aggregate finds the densest key (rows per unit of time) and the width is
+chosen so that key holds about ``rows_per_bucket`` rows per bucket (every other
+key then holds fewer), and small enough that the time range gives a few
+buckets per core.  The width is a literal in the plan, so bucketing adds no
+join.  Inside a partition a running window answers "latest
 candidate at or before this row"; the answer from all earlier buckets of the
 same key comes from a small per-bucket summary (one row per non-empty
 ``(key, bucket)``), carried forward with a window over buckets and joined back
@@ -30,21 +32,33 @@ ROWS_PER_BUCKET = 1_000_000
 _B = "_tw_bucket"
 
 
-def with_buckets(valid: DataFrame, key: str, time: str, bucket_width: int | None = DEFAULT_BUCKET, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
-    """Add the bucket index of each row: a fixed ``bucket_width`` of the (integral) time, or,
-    when it is None, per-key widths sized so each bucket holds about ``rows_per_bucket`` rows.
-    Buckets are contiguous time ranges, so their index orders them in time within a key."""
-    if bucket_width is not None:
-        return valid.withColumn(_B, F.floor(F.col(time) / F.lit(bucket_width)).cast("long"))
-    stats = valid.groupBy(key).agg(
-        F.count(F.lit(1)).alias("_tw_n"), F.min(time).alias("_tw_t0"), F.max(time).alias("_tw_t1")
+def bucket_width_for(valid: DataFrame, key: str, time: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
+    """A bucket width (in time units) from one small aggregate job.
+
+    It is the smaller of two bounds: the densest key (rows per unit of time) holds
+    about ``rows_per_bucket`` rows per bucket, and the whole time range splits into at
+    least a few buckets per core, so small inputs still spread over the cluster.
+    Only three numbers reach the driver.
+    """
+    per_key = valid.groupBy(key).agg(
+        (F.count(F.lit(1)) / (F.max(time) - F.min(time) + F.lit(1))).alias("_tw_density"),
+        F.min(time).alias("_tw_lo"),
+        F.max(time).alias("_tw_hi"),
     )
-    n_buckets = F.ceil(F.col("_tw_n") / F.lit(rows_per_bucket))
-    width = F.greatest(F.lit(1), F.ceil((F.col("_tw_t1") - F.col("_tw_t0") + F.lit(1)) / n_buckets)).cast("long")
-    stats = stats.select(F.col(key).alias("_tw_k"), "_tw_t0", width.alias("_tw_w"))
-    joined = valid.join(stats, F.col(key) == F.col("_tw_k"))
-    bucket = F.floor((F.col(time) - F.col("_tw_t0")) / F.col("_tw_w")).cast("long")
-    return joined.withColumn(_B, bucket).drop("_tw_k", "_tw_t0", "_tw_w")
+    top, lo, hi = per_key.agg(F.max("_tw_density"), F.min("_tw_lo"), F.max("_tw_hi")).first()
+    if not top:
+        return 1
+    by_density = rows_per_bucket / top
+    by_spread = (hi - lo + 1) / (4 * valid.sparkSession.sparkContext.defaultParallelism)
+    return max(1, int(min(by_density, by_spread)))
+
+
+def with_buckets(valid: DataFrame, key: str, time: str, bucket_width: int | None = DEFAULT_BUCKET, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """Add the bucket index of each row: ``floor(time / width)``, with a given ``bucket_width`` or,
+    when it is None, one sized from the data by :func:`bucket_width_for`.  Buckets are
+    contiguous time ranges, so their index orders them in time within a key."""
+    width = bucket_width if bucket_width is not None else bucket_width_for(valid, key, time, rows_per_bucket)
+    return valid.withColumn(_B, F.floor(F.col(time) / F.lit(width)).cast("long"))
 
 
 def latest_at_or_before(
