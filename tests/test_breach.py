@@ -145,3 +145,15 @@ def test_ridge_search_matches_closed_form(spark, sf001):
             yt = np.array([float(r[6]) for r in held])
             scores.append(1 - ((yt - yh) ** 2).sum() / ((yt - yt.mean()) ** 2).sum())
         assert abs(got[alpha] - np.mean(scores)) < 1e-6, alpha
+
+
+def test_splits_are_complete_disjoint_and_independent_of_partitioning(spark, odd):
+    c = breach.counts(spark, odd)
+    a = {r.report_id: r.is_test for r in breach.random_split(c).collect()}
+    b = {r.report_id: r.is_test for r in breach.random_split(c.repartition(7, "sector")).collect()}
+    assert a == b
+    n_labelled = duck(odd, "SELECT count(DISTINCT report_id) FROM breach_counts WHERE count_victims IS NOT NULL")[0][0]
+    assert len(a) == n_labelled
+    o1 = {r.report_id: r.is_train for r in breach.ordered_split(c).collect()}
+    o2 = {r.report_id: r.is_train for r in breach.ordered_split(c.repartition(5)).collect()}
+    assert o1 == o2 and sum(o1.values()) == int(0.8 * len(o1))
