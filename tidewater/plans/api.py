@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import nested
 from tidewater.operators.relational import union_by_name
-from tidewater.session import scratch_path
+from tidewater.session import run_parallel, scratch_path
 from tidewater.sources import files
 from tidewater.sources.tables import read_table
 
@@ -275,13 +275,19 @@ def api_ingest_load(spark: SparkSession, root: str, now: str = INGEST_NOW) -> Da
     _ledger_step(spark, store, INGEST_BATCH, "PRE", now, current)
 
     r = responses(spark, root).cache()
-    summary = []
-    for name, (frame, keys) in ingest_tables(r).items():
-        landed = write_bridge(frame, f"{work}/landing/{name}")
-        staged = load_staging(landed, f"{work}/staging/{name}")
-        target = VersionedTable(spark, f"{work}/target/{name}")
-        n = stage_to_target(staged, target, keys, INGEST_BATCH, name, frame.schema)
-        summary.append((name, staged.count(), spark.read.parquet(target.version_path(n)).count()))
+
+    def load(name, frame, keys):
+        def run():
+            landed = write_bridge(frame, f"{work}/landing/{name}")
+            staged = load_staging(landed, f"{work}/staging/{name}")
+            target = VersionedTable(spark, f"{work}/target/{name}")
+            n = stage_to_target(staged, target, keys, INGEST_BATCH, name, frame.schema)
+            return name, staged.count(), spark.read.parquet(target.version_path(n)).count()
+
+        return run
+
+    # the nine tables are independent, so their loads are submitted concurrently
+    summary = run_parallel([load(n, f, k) for n, (f, k) in ingest_tables(r).items()], 4)
     r.unpersist()
     _ledger_step(spark, store, INGEST_BATCH, "POST", now)
     return spark.createDataFrame(summary, "table_name string, staged_rows long, target_rows long")

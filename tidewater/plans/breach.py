@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tidewater.ml import features as feat
 from tidewater.ml import models
 from tidewater.operators.positions import global_position
-from tidewater.session import scratch_path
+from tidewater.session import run_parallel, scratch_path
 from tidewater.sources.tables import read_table
 
 STRING_COLUMNS = ["sector", "country", "group_name"]
@@ -260,7 +260,7 @@ def forest_grid_search(spark: SparkSession, root: str) -> DataFrame:
 
         return run
 
-    scores = models.run_parallel([point(d, l) for d in FOREST_DEPTHS for l in FOREST_MIN_LEAF], 4)
+    scores = run_parallel([point(d, l) for d in FOREST_DEPTHS for l in FOREST_MIN_LEAF], 4)
     best = sorted(scores, key=lambda t: (t[1], t[0]))[0][0]
     refit = models.fit_forest(data, FOREST_FEATURES, "label", *best)
     test_mse = mse.evaluate(refit.transform(test)) if test.take(1) else None

@@ -17,7 +17,7 @@ from tidewater.ml import features as feat
 from tidewater.ml import models
 from tidewater.operators.positions import position_in_group
 from tidewater.operators.relational import drop_columns_matching
-from tidewater.session import scratch_path
+from tidewater.session import run_parallel, scratch_path
 from tidewater.sources import files
 from tidewater.sources.tables import read_table
 
@@ -126,7 +126,7 @@ def out_of_fold(df: DataFrame) -> DataFrame:
 
         return run
 
-    parts = models.run_parallel([fold_task(f) for f in range(N_FOLDS)], N_FOLDS)
+    parts = run_parallel([fold_task(f) for f in range(N_FOLDS)], N_FOLDS)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

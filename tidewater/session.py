@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -67,3 +69,15 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 def session_time_zone(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.session.timeZone", UTC) or UTC
+
+
+def run_parallel(tasks: Sequence[Callable[[], object]], parallelism: int = 4) -> list:
+    """Run independent steps concurrently from driver threads and return their results in order.
+
+    Each step submits its own Spark jobs, so the scheduler overlaps them on the
+    cluster (as MLlib's ``CrossValidator(parallelism=...)`` does for fits).
+    """
+    if parallelism <= 1 or len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        return list(pool.map(lambda t: t(), tasks))
