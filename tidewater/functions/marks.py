@@ -39,10 +39,12 @@ def minus_seconds(ts, seconds: int = DEFAULT_GAP_SECONDS) -> Column:
 
 
 def utc_date(ts) -> Column:
+    """Calendar date of the instant in UTC."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / F.lit(86400)).cast("int"))
 
 
 def utc_hour(ts) -> Column:
+    """Hour of day (0-23) of the instant in UTC."""
     return F.pmod(F.floor(F.unix_seconds(_col(ts)) / F.lit(3600)), F.lit(24)).cast("int")
 
 

@@ -131,6 +131,7 @@ def minmax_apply(df: DataFrame, stats: DataFrame, columns: Sequence[str], suffix
 
 
 def nan_to_null(c) -> Column:
+    """NaN as null, other values unchanged."""
     col = _col(c)
     return F.when(F.isnan(col), F.lit(None)).otherwise(col)
 

@@ -122,6 +122,7 @@ def local_epochs(p, x, y, hidden, dropout, epochs, batch_size, lr, seed):
 
 
 def predict(p, x, hidden) -> np.ndarray:
+    """Network values for the rows of ``x`` in inference mode (running batch-norm statistics, no dropout)."""
     pred, _, _ = _forward(p, x, hidden, (), False, None)
     return pred
 

@@ -184,5 +184,6 @@ def cross_validated_r2(per_fold: dict[int, dict], alphas) -> list[tuple[float, f
 
 
 def model_from_statistics(stats: dict, alpha: float, features: str = "features", label: str = "label", prediction: str = "prediction") -> RidgeRegressionModel:
+    """A fitted ridge stage from summed sufficient statistics."""
     w, b = solve(stats, alpha)
     return RidgeRegressionModel(featuresCol=features, labelCol=label, predictionCol=prediction, alpha=alpha, coefficients=[float(v) for v in w], intercept=float(b))

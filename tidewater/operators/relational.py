@@ -40,6 +40,7 @@ def lookup_values(table: DataFrame, key: str, values: Iterable, columns: Sequenc
 
 
 def empty_if_null(c) -> Column:
+    """The text, or the empty string where it is null."""
     col = F.col(c) if isinstance(c, str) else c
     return F.coalesce(col, F.lit(""))
 

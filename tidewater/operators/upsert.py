@@ -137,6 +137,7 @@ def move_files(spark: SparkSession, paths: Sequence[str], target_folder: str) ->
 
 
 def list_data_files(spark: SparkSession, folder: str) -> list[str]:
+    """Data files directly under ``folder`` (hidden and marker files skipped)."""
     fs, root = _fs(spark, folder)
     if not fs.exists(root):
         return []

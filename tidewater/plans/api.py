@@ -19,6 +19,7 @@ from tidewater.sources.tables import read_table
 
 
 def responses(spark: SparkSession, root: str) -> DataFrame:
+    """Landed responses of the audit API: one row per fetched call."""
     return read_table(spark, root, "api_responses")
 
 
@@ -43,10 +44,12 @@ def audit_flatten(spark: SparkSession, root: str) -> DataFrame:
 
 
 def finding_flatten(spark: SparkSession, root: str) -> DataFrame:
+    """One row per finding from the current finding list pages, the latest-fetched page winning."""
     return nested.entity_records(responses(spark, root), "findings")
 
 
 def issue_flatten(spark: SparkSession, root: str) -> DataFrame:
+    """One row per issue from the current issue list pages, nested objects as dotted columns."""
     return nested.entity_records(responses(spark, root), "issues")
 
 
@@ -57,42 +60,51 @@ def audit_link_join(spark: SparkSession, root: str) -> DataFrame:
 
 
 def audit_area_bridge_frame(r: DataFrame) -> DataFrame:
+    """(organisational area id, audit id) pairs from each audit's organisational-areas response."""
     return nested.id_bridge(nested.entity_records(r, "audits"), "auditId", "organisationalAreas", r, "orgid", "auditid")
 
 
 def audit_area_bridge(spark: SparkSession, root: str) -> DataFrame:
+    """Audit-to-area bridge, written as headered CSV and returned as read back."""
     return _landed(spark, audit_area_bridge_frame(responses(spark, root)), "audit_area")
 
 
 def finding_area_bridge(spark: SparkSession, root: str) -> DataFrame:
+    """Finding-to-area bridge, written as headered CSV and returned as read back."""
     r = responses(spark, root)
     return _landed(spark, nested.id_bridge(nested.entity_records(r, "findings"), "findingId", "organisationalAreas", r, "orgid", "findingid"), "finding_area")
 
 
 def issue_area_bridge(spark: SparkSession, root: str) -> DataFrame:
+    """Issue-to-area bridge, written as headered CSV and returned as read back."""
     r = responses(spark, root)
     return _landed(spark, nested.id_bridge(nested.entity_records(r, "issues"), "issueId", "organisationalAreas", r, "orgid", "issueid"), "issue_area")
 
 
 def issue_action_frame(r: DataFrame) -> DataFrame:
+    """Workflow action records per issue, each with the issue id; an error response gives an id-only row."""
     return nested.record_bridge(nested.entity_records(r, "issues"), "issueId", "workflowActions", r, nested.ACTION_SCHEMA, "issueid")
 
 
 def audit_action_frame(r: DataFrame) -> DataFrame:
+    """Audit workflow actions: every action of every associated finding, with finding and audit ids."""
     return nested.two_level_bridge(nested.entity_records(r, "audits"), "auditId", "workflowActions", r, "auditId")
 
 
 def issue_action_bridge(spark: SparkSession, root: str) -> DataFrame:
+    """Issue workflow-action bridge, written as headered CSV and returned as read back."""
     return _landed(spark, issue_action_frame(responses(spark, root)), "issue_action")
 
 
 def issue_metadata_bridge(spark: SparkSession, root: str) -> DataFrame:
+    """Issue metadata-value bridge, written as headered CSV and returned as read back."""
     r = responses(spark, root)
     frame = nested.record_bridge(nested.entity_records(r, "issues"), "issueId", "metadataValues", r, nested.METADATA_SCHEMA, "issueid")
     return _landed(spark, frame, "issue_metadata")
 
 
 def audit_action_bridge(spark: SparkSession, root: str) -> DataFrame:
+    """Two-level audit action bridge, written as headered CSV and returned as read back."""
     return _landed(spark, audit_action_frame(responses(spark, root)), "audit_action")
 
 

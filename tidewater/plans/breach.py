@@ -30,10 +30,12 @@ LABEL = "count_victims"
 
 
 def counts(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly victim counts as landed."""
     return read_table(spark, root, "breach_counts")
 
 
 def with_dates(df: DataFrame) -> DataFrame:
+    """Add the parsed month-end date and its month and year (null when unparseable)."""
     d = feat.parse_date("breach_month_end_date")
     return df.withColumn("month_end", d).withColumn("month", F.month(d)).withColumn("year", F.year(d))
 
@@ -51,6 +53,7 @@ def breach_date_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sector_dictionary(df: DataFrame) -> DataFrame:
+    """Sorted dictionary of the sectors seen in training rows (rows with a count)."""
     return feat.sorted_dictionary(df.where(F.col(LABEL).isNotNull()), "sector")
 
 
@@ -83,6 +86,7 @@ def random_split(df: DataFrame, seed: int = 42, test_share: float = 0.1) -> Data
 
 
 def breach_random_split(spark: SparkSession, root: str) -> DataFrame:
+    """Seeded, hash-based 90/10 holdout of the labelled rows."""
     return random_split(counts(spark, root))
 
 
@@ -96,6 +100,7 @@ def ordered_split(df: DataFrame, train_share: float = 0.8) -> DataFrame:
 
 
 def breach_ordered_split(spark: SparkSession, root: str) -> DataFrame:
+    """The earliest 80 % of labelled, dated rows train; the rest test."""
     return ordered_split(counts(spark, root)).select("report_id", "month_end", "is_train")
 
 
@@ -151,6 +156,7 @@ def breach_ridge_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ridge_holdout_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """MAE, MSE and R^2 of the ridge forecast on its holdout rows."""
     return models.regression_metrics(breach_ridge_forecast(spark, root), "actual", "predicted")
 
 

@@ -44,10 +44,12 @@ MESSAGE_SCHEMA = T.StructType(
 
 
 def posts(spark: SparkSession, root: str) -> DataFrame:
+    """Forum posts, one row per version."""
     return read_table(spark, root, "forum_posts")
 
 
 def forums(spark: SparkSession, root: str) -> DataFrame:
+    """Forum (channel) reference rows."""
     return read_table(spark, root, "forums")
 
 
@@ -64,11 +66,13 @@ def _norm(c: str):
 
 
 def message_view(all_posts: DataFrame) -> DataFrame:
+    """The current version of every post, keyed by id."""
     cur = current_posts(all_posts)
     return cur.select(F.col("forumpostormessageid").alias("id"), *MESSAGE_COLUMNS[1:])
 
 
 def topic_view(all_posts: DataFrame) -> DataFrame:
+    """One document per topic: title, posts, distinct handles, first post and last update."""
     cur = current_posts(all_posts)
     return cur.groupBy(F.col("topic_id").alias("id")).agg(
         F.min(F.trim("topic_title")).alias("title"),
@@ -80,6 +84,7 @@ def topic_view(all_posts: DataFrame) -> DataFrame:
 
 
 def channel_view(all_posts: DataFrame, forum_table: DataFrame) -> DataFrame:
+    """One document per forum with post and topic totals and its name and type."""
     cur = current_posts(all_posts).where(F.col("forumid").isNotNull())
     totals = cur.groupBy(F.col("forumid").alias("id")).agg(
         F.countDistinct("forumpostormessageid").alias("n_posts"),
@@ -95,6 +100,7 @@ UNDERGROUND_KEY = ["channel_name", "is_author", "topic_title", "handle", "threat
 
 
 def actor_activity_view(all_posts: DataFrame) -> DataFrame:
+    """Posts per channel, UTC date and hour, handle and threat actor."""
     cur = current_posts(all_posts)
     return cur.groupBy(
         _norm("channel_name").alias("channel_name"),
@@ -106,6 +112,7 @@ def actor_activity_view(all_posts: DataFrame) -> DataFrame:
 
 
 def underground_activity_view(all_posts: DataFrame) -> DataFrame:
+    """Posts per channel, authorship, topic, handle, actor, topic id, channel type and forum."""
     cur = current_posts(all_posts)
     return cur.groupBy(
         _norm("channel_name").alias("channel_name"),
@@ -275,25 +282,30 @@ def message_feed_publish(spark: SparkSession, root: str, now: str = DEFAULT_NOW)
 
 
 def topic_feed_publish(spark: SparkSession, root: str, now: str = DEFAULT_NOW) -> DataFrame:
+    """Publish the topic view into the topic index by topic id, inside the ledger bracket."""
     return publish(spark, _ledger(spark, root), "topic", topic_view(posts(spark, root)), ["id"], now)
 
 
 def channel_feed_publish(spark: SparkSession, root: str, now: str = DEFAULT_NOW) -> DataFrame:
+    """Publish the channel view into the channel index by forum id, inside the ledger bracket."""
     view = channel_view(posts(spark, root), forums(spark, root))
     return publish(spark, _ledger(spark, root), "channel", view, ["id"], now)
 
 
 def actor_activity_publish(spark: SparkSession, root: str, now: str = DEFAULT_NOW) -> DataFrame:
+    """Publish hourly actor activity into its index by the five-column key, nulls matching nulls."""
     view = actor_activity_view(posts(spark, root))
     return publish(spark, _ledger(spark, root), "actor_activity", view, ACTOR_KEY, now)
 
 
 def underground_activity_publish(spark: SparkSession, root: str, now: str = DEFAULT_NOW) -> DataFrame:
+    """Publish channel, topic and handle activity into its index by the eight-column key."""
     view = underground_activity_view(posts(spark, root))
     return publish(spark, _ledger(spark, root), "underground_activity", view, UNDERGROUND_KEY, now)
 
 
 def contact_info_publish(spark: SparkSession, root: str, now: str = DEFAULT_NOW) -> DataFrame:
+    """Publish one contact document per attributed actor into the contact index by actor id."""
     view = contact_info_view(posts(spark, root))
     return publish(spark, _ledger(spark, root), "contact_info", view, ["id"], now)
 

@@ -31,19 +31,23 @@ N_FOLDS = 5
 
 
 def survey(spark: SparkSession, root: str) -> DataFrame:
+    """Farm-survey interviews as landed."""
     return read_table(spark, root, "survey")
 
 
 def pruned(df: DataFrame) -> DataFrame:
+    """The survey without the dropped columns."""
     return drop_columns_matching(df, DROP_EXACT, DROP_CONTAINS)
 
 
 def string_columns(df: DataFrame) -> list[str]:
+    """String answers that remain after pruning."""
     p = pruned(df)
     return [f.name for f in p.schema.fields if f.dataType.typeName() == "string"]
 
 
 def feature_columns(df: DataFrame) -> list[str]:
+    """Model features: the pruned columns except the consent answer."""
     return [c for c in pruned(df).columns if c != LABEL_SOURCE]
 
 
@@ -53,6 +57,7 @@ def survey_column_prune(spark: SparkSession, root: str) -> DataFrame:
 
 
 def factorized(df: DataFrame) -> DataFrame:
+    """First-appearance codes of every string answer, keyed by id."""
     return feat.first_appearance_codes(df, "id", string_columns(df))
 
 
@@ -63,10 +68,12 @@ def survey_factorize(spark: SparkSession, root: str) -> DataFrame:
 
 
 def labels(df: DataFrame) -> DataFrame:
+    """id, the consent answer and its binary label."""
     return df.select("id", LABEL_SOURCE, feat.binarize(LABEL_SOURCE, POSITIVE_FROM).alias("label"))
 
 
 def survey_label_binarize(spark: SparkSession, root: str) -> DataFrame:
+    """The 1-5 consent answer as a binary label: 4 and above is 1."""
     return labels(survey(spark, root))
 
 
@@ -81,6 +88,7 @@ def encoded_features(df: DataFrame) -> DataFrame:
 
 
 def standardized(df: DataFrame) -> DataFrame:
+    """Labelled rows with population z-scores of every feature."""
     enc = encoded_features(df)
     cols = feature_columns(df)
     stats = feat.standardize_fit(enc, cols)
@@ -93,6 +101,7 @@ def survey_standardize(spark: SparkSession, root: str) -> DataFrame:
 
 
 def prepared(df: DataFrame) -> DataFrame:
+    """Standardized features with gaps filled by the column mean, plus the label."""
     return feat.impute_mean(standardized(df), feature_columns(df), keep=["id", "label"])
 
 
@@ -137,6 +146,7 @@ def out_of_fold(df: DataFrame) -> DataFrame:
 
 
 def survey_cross_val_predict(spark: SparkSession, root: str) -> DataFrame:
+    """Out-of-fold logistic predictions from five folds stratified by label."""
     return out_of_fold(survey(spark, root))
 
 
@@ -160,10 +170,12 @@ def binary_metrics(pred: DataFrame) -> DataFrame:
 
 
 def survey_binary_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy, specificity and sensitivity of the out-of-fold predictions."""
     return binary_metrics(survey_cross_val_predict(spark, root))
 
 
 def region_accuracy(pred: DataFrame, raw: DataFrame) -> DataFrame:
+    """Rows and share of correct predictions per region as given."""
     joined = pred.join(raw.select("id", "region"), "id")
     return joined.groupBy("region").agg(
         F.count(F.lit(1)).alias("n"), F.avg((F.col("label") == F.col("predicted")).cast("double")).alias("accuracy")
@@ -171,6 +183,7 @@ def region_accuracy(pred: DataFrame, raw: DataFrame) -> DataFrame:
 
 
 def survey_region_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Share of correct out-of-fold predictions per region."""
     s = survey(spark, root)
     return region_accuracy(out_of_fold(s), s)
 

@@ -68,6 +68,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def session_time_zone(spark: SparkSession) -> str:
+    """The session's time zone, UTC when unset."""
     return spark.conf.get("spark.sql.session.timeZone", UTC) or UTC
 
 

@@ -70,6 +70,7 @@ def write_json_lines(df: DataFrame, path: str, single_file: bool = False, compre
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read JSON lines with an explicit schema and the export timestamp format."""
     return spark.read.schema(schema).option("timestampFormat", TIMESTAMP_FORMAT).json(path)
 
 

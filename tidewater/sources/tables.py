@@ -52,10 +52,12 @@ TOPIC_RECORD_SCHEMA = T.StructType(
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of table ``name`` under ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Lazy Parquet read of one table."""
     return spark.read.parquet(table_path(root, name))
 
 
@@ -65,8 +67,10 @@ def read_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
 
 
 def read_trades(spark: SparkSession, root: str) -> DataFrame:
+    """Trades with their declared schema."""
     return read_typed(spark, table_path(root, "trades"), TRADES_SCHEMA)
 
 
 def read_quotes(spark: SparkSession, root: str) -> DataFrame:
+    """Quotes with their declared schema."""
     return read_typed(spark, table_path(root, "quotes"), QUOTES_SCHEMA)

@@ -22,6 +22,7 @@ from tidewater.operators.upsert import MergeOnReadIndex
 def read_landed_json_stream(
     spark: SparkSession, in_progress: str, completed: str, schema: T.StructType, max_files_per_trigger: int | None = None
 ) -> DataFrame:
+    """Stream JSON-lines files from ``in_progress``, archiving processed files to ``completed``."""
     reader = (
         spark.readStream.schema(schema)
         .option("cleanSource", "archive")
