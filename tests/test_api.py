@@ -58,10 +58,15 @@ def test_unexpected_first_key_fails(spark):
 
 def test_ingest_load_targets_hold_one_row_per_key(spark, sf001):
     out = {r.table_name: r for r in api.api_ingest_load(spark, sf001).collect()}
-    assert set(out) == {"audits", "findings", "issues", "audit_areas", "finding_areas", "issue_areas", "issue_actions", "issue_metadata", "audit_actions"}
+    assert set(out) == {"audits", "findings", "issues"} | {f"{e}_{r}" for e, r in api.BRIDGE_SPECS}
     assert out["audits"].target_rows == api.audit_flatten(spark, sf001).count()
     distinct_pairs = api.audit_area_bridge_frame(api.responses(spark, sf001)).distinct().count()
-    assert out["audit_areas"].target_rows == distinct_pairs
+    assert out["audits_organisationalAreas"].target_rows == distinct_pairs
+
+
+def test_unknown_bridge_pair_fails(spark, sf001):
+    with pytest.raises(ValueError):
+        api.build_bridge(api.responses(spark, sf001), "findings", "workflowActions")
 
 
 def test_crawl_replays_every_reachable_endpoint(spark, sf001):

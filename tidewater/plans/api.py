@@ -8,8 +8,11 @@ are written as headered UTF-8 CSV and returned as read back from that file.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidewater.operators import nested
 from tidewater.operators.relational import union_by_name
@@ -59,9 +62,51 @@ def audit_link_join(spark: SparkSession, root: str) -> DataFrame:
     return nested.link_join(nested.entity_records(r, "audits"), "auditId", "organisationalAreas", r)
 
 
+@dataclass(frozen=True)
+class BridgeSpec:
+    """How one (entity, relation) pair becomes a bridge table.
+
+    ``kind`` is ``ids`` (child id from the record's first field, paired with the
+    parent id), ``records`` (typed child records with the parent id) or
+    ``two_level`` (audit findings and their actions, with both ancestor ids).
+    """
+
+    entity: str
+    relation: str
+    parent_id: str
+    kind: str
+    out_child: str = "orgid"
+    out_parent: str = ""
+    schema: T.StructType | None = None
+
+
+# The six bridges of the ingest: entity, relation, parent id, kind and output columns.
+BRIDGE_SPECS = {
+    ("audits", "organisationalAreas"): BridgeSpec("audits", "organisationalAreas", "auditId", "ids", "orgid", "auditid"),
+    ("findings", "organisationalAreas"): BridgeSpec("findings", "organisationalAreas", "findingId", "ids", "orgid", "findingid"),
+    ("issues", "organisationalAreas"): BridgeSpec("issues", "organisationalAreas", "issueId", "ids", "orgid", "issueid"),
+    ("issues", "workflowActions"): BridgeSpec("issues", "workflowActions", "issueId", "records", out_parent="issueid", schema=nested.ACTION_SCHEMA),
+    ("issues", "metadataValues"): BridgeSpec("issues", "metadataValues", "issueId", "records", out_parent="issueid", schema=nested.METADATA_SCHEMA),
+    ("audits", "workflowActions"): BridgeSpec("audits", "workflowActions", "auditId", "two_level", out_parent="auditId"),
+}
+
+
+def build_bridge(r: DataFrame, entity: str, relation: str) -> DataFrame:
+    """The bridge table of one (entity, relation) pair; an unknown pair is an error."""
+    spec = BRIDGE_SPECS.get((entity, relation))
+    if spec is None:
+        raise ValueError(f"no bridge is defined for {entity}/{relation}")
+    parents = nested.entity_records(r, spec.entity)
+    if spec.kind == "ids":
+        return nested.id_bridge(parents, spec.parent_id, spec.relation, r, spec.out_child, spec.out_parent)
+    if spec.kind == "records":
+        return nested.record_bridge(parents, spec.parent_id, spec.relation, r, spec.schema, spec.out_parent)
+    return nested.two_level_bridge(parents, spec.parent_id, spec.relation, r, spec.out_parent)
+
+
 def audit_area_bridge_frame(r: DataFrame) -> DataFrame:
     """(organisational area id, audit id) pairs from each audit's organisational-areas response."""
-    return nested.id_bridge(nested.entity_records(r, "audits"), "auditId", "organisationalAreas", r, "orgid", "auditid")
+    return build_bridge(r, "audits", "organisationalAreas")
 
 
 def audit_area_bridge(spark: SparkSession, root: str) -> DataFrame:
@@ -71,24 +116,22 @@ def audit_area_bridge(spark: SparkSession, root: str) -> DataFrame:
 
 def finding_area_bridge(spark: SparkSession, root: str) -> DataFrame:
     """Finding-to-area bridge, written as headered CSV and returned as read back."""
-    r = responses(spark, root)
-    return _landed(spark, nested.id_bridge(nested.entity_records(r, "findings"), "findingId", "organisationalAreas", r, "orgid", "findingid"), "finding_area")
+    return _landed(spark, build_bridge(responses(spark, root), "findings", "organisationalAreas"), "finding_area")
 
 
 def issue_area_bridge(spark: SparkSession, root: str) -> DataFrame:
     """Issue-to-area bridge, written as headered CSV and returned as read back."""
-    r = responses(spark, root)
-    return _landed(spark, nested.id_bridge(nested.entity_records(r, "issues"), "issueId", "organisationalAreas", r, "orgid", "issueid"), "issue_area")
+    return _landed(spark, build_bridge(responses(spark, root), "issues", "organisationalAreas"), "issue_area")
 
 
 def issue_action_frame(r: DataFrame) -> DataFrame:
     """Workflow action records per issue, each with the issue id; an error response gives an id-only row."""
-    return nested.record_bridge(nested.entity_records(r, "issues"), "issueId", "workflowActions", r, nested.ACTION_SCHEMA, "issueid")
+    return build_bridge(r, "issues", "workflowActions")
 
 
 def audit_action_frame(r: DataFrame) -> DataFrame:
     """Audit workflow actions: every action of every associated finding, with finding and audit ids."""
-    return nested.two_level_bridge(nested.entity_records(r, "audits"), "auditId", "workflowActions", r, "auditId")
+    return build_bridge(r, "audits", "workflowActions")
 
 
 def issue_action_bridge(spark: SparkSession, root: str) -> DataFrame:
@@ -98,9 +141,7 @@ def issue_action_bridge(spark: SparkSession, root: str) -> DataFrame:
 
 def issue_metadata_bridge(spark: SparkSession, root: str) -> DataFrame:
     """Issue metadata-value bridge, written as headered CSV and returned as read back."""
-    r = responses(spark, root)
-    frame = nested.record_bridge(nested.entity_records(r, "issues"), "issueId", "metadataValues", r, nested.METADATA_SCHEMA, "issueid")
-    return _landed(spark, frame, "issue_metadata")
+    return _landed(spark, build_bridge(responses(spark, root), "issues", "metadataValues"), "issue_metadata")
 
 
 def audit_action_bridge(spark: SparkSession, root: str) -> DataFrame:
@@ -253,22 +294,26 @@ INGEST_BATCH = "audits_ingest"
 INGEST_NOW = "2024-04-15T00:00:00Z"
 
 
+# Keys by which each loaded table's target is upserted.
+INGEST_KEYS = {
+    "audits": ["auditId"],
+    "findings": ["findingId"],
+    "issues": ["issueId"],
+    ("audits", "organisationalAreas"): ["orgid", "auditid"],
+    ("findings", "organisationalAreas"): ["orgid", "findingid"],
+    ("issues", "organisationalAreas"): ["orgid", "issueid"],
+    ("issues", "workflowActions"): ["issueid", "actionTypeId", "sequence"],
+    ("issues", "metadataValues"): ["issueid", "metadataTypeId"],
+    ("audits", "workflowActions"): ["auditId", "findingID", "actionTypeId", "sequence"],
+}
+
+
 def ingest_tables(r: DataFrame) -> dict[str, tuple[DataFrame, list[str]]]:
-    """Every table the ingest loads, with the key its target is upserted by."""
-    audits = nested.entity_records(r, "audits")
-    findings = nested.entity_records(r, "findings")
-    issues = nested.entity_records(r, "issues")
-    return {
-        "audits": (audits, ["auditId"]),
-        "findings": (findings, ["findingId"]),
-        "issues": (issues, ["issueId"]),
-        "audit_areas": (nested.id_bridge(audits, "auditId", "organisationalAreas", r, "orgid", "auditid"), ["orgid", "auditid"]),
-        "finding_areas": (nested.id_bridge(findings, "findingId", "organisationalAreas", r, "orgid", "findingid"), ["orgid", "findingid"]),
-        "issue_areas": (nested.id_bridge(issues, "issueId", "organisationalAreas", r, "orgid", "issueid"), ["orgid", "issueid"]),
-        "issue_actions": (nested.record_bridge(issues, "issueId", "workflowActions", r, nested.ACTION_SCHEMA, "issueid"), ["issueid", "actionTypeId", "sequence"]),
-        "issue_metadata": (nested.record_bridge(issues, "issueId", "metadataValues", r, nested.METADATA_SCHEMA, "issueid"), ["issueid", "metadataTypeId"]),
-        "audit_actions": (nested.two_level_bridge(audits, "auditId", "workflowActions", r, "auditId"), ["auditId", "findingID", "actionTypeId", "sequence"]),
-    }
+    """Every table the ingest loads (three entity tables and the six bridges), with its target key."""
+    out = {e: (nested.entity_records(r, e), INGEST_KEYS[e]) for e in ("audits", "findings", "issues")}
+    for entity, relation in BRIDGE_SPECS:
+        out[f"{entity}_{relation}"] = (build_bridge(r, entity, relation), INGEST_KEYS[(entity, relation)])
+    return out
 
 
 def api_ingest_load(spark: SparkSession, root: str, now: str = INGEST_NOW) -> DataFrame:
