@@ -213,6 +213,10 @@ class PublishRun:
     def ledger(self) -> str:
         return f"{self.root}/ledger"
 
+    @property
+    def view(self) -> str:
+        return f"{self.root}/view"
+
     @property
     def in_progress(self) -> str:
         return f"{self.root}/exports/in_progress"
@@ -239,6 +243,13 @@ def _ledger_step(spark: SparkSession, store: VersionedTable, batch_name: str, fl
     return {"mark": row["last_extract_date"], "label": row["label"]}
 
 
+def refresh_view(view: DataFrame, table: VersionedTable) -> DataFrame:
+    """Recompute a view and store it as the table's next version; later steps read that snapshot,
+    so they neither recompute the view nor depend on its lineage."""
+    n = table.write(view)
+    return view.sparkSession.read.parquet(table.version_path(n))
+
+
 def publish(
     spark: SparkSession,
     ledger: DataFrame,
@@ -249,7 +260,7 @@ def publish(
     incremental_column: str | None = None,
     run_root: str | None = None,
 ) -> DataFrame:
-    """Run one feed: PRE, refresh, export to ``<mark label>/``, upsert into the index, retire exports, POST.
+    """Run one feed: PRE, refresh the view, export to ``<mark label>/``, upsert into the index, retire exports, POST.
 
     With ``incremental_column`` only view rows changed since the mark (less the
     safety gap) are exported; otherwise the whole view is.  Returns the index.
@@ -258,7 +269,8 @@ def publish(
     store = VersionedTable(spark, run.ledger)
     opened = _ledger_step(spark, store, batch_name, "PRE", now, ledger)
 
-    extract = changed_since(view, incremental_column, opened["mark"], GAP_SECONDS) if incremental_column else view
+    snapshot = refresh_view(view, VersionedTable(spark, run.view, view.schema))
+    extract = changed_since(snapshot, incremental_column, opened["mark"], GAP_SECONDS) if incremental_column else snapshot
     export_dir = f"{run.in_progress}/{opened['label']}"
     files.write_json_lines(extract, export_dir)
 
