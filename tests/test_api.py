@@ -81,3 +81,30 @@ def test_crawl_replays_every_reachable_endpoint(spark, sf001):
     assert got == {("/a", 0, 200), ("/b", 0, 200), ("/a/child", 1, 200), ("/b/child", 1, 200)}
     one = fetch(lists, Echo(), {"X": "1"}, landing_root="/land").collect()
     assert sorted(r.landing_path for r in one) == ["/land/a.json", "/land/b.json"]
+
+
+def test_odd_envelopes_do_not_fail(spark):
+    from tidewater.operators import nested
+
+    # made-up bodies for the test: empty result, non-numeric error code, a record with no fields
+    rows = [
+        (1, "audits", None, None, "/a", "2024-01-01T00:00:00Z", 200, '{"result": {}}'),
+        (2, "audits", None, None, "/b", "2024-01-01T00:00:00Z", 200, '{"result": {"error_Code": "E1"}}'),
+        (3, "audits", None, None, "/c", "2024-01-01T00:00:00Z", 200, '{"result": {"audits": [{}, {"auditId": 9, "organisationalAreas": "/c/9"}]}}'),
+        (4, "audits", "organisationalAreas", 9, "/c/9", "2024-01-02T00:00:00Z", 200, '{"result": {"areas": [{}, {"organisationalAreaId": "x"}, {"organisationalAreaId": 5}]}}'),
+        (5, "audits", None, None, "/d", "2024-01-01T00:00:00Z", 200, "not json"),
+    ]
+    df = spark.createDataFrame(rows, "response_id long, entity string, relation string, parent_id long, request_path string, fetched_at string, http_status int, body string")
+    df = df.withColumn("fetched_at", df.fetched_at.cast("timestamp"))
+    env = {(r.response_id, r.pos): (r.first_key, r.error_code) for r in nested.envelope_records(df).collect()}
+    assert env[(2, None)] == ("error_Code", None) and (3, 1) in env and not any(k[0] in (1, 5) for k in env)
+    bridge = nested.id_bridge(nested.entity_records(df, "audits"), "auditId", "organisationalAreas", df, "orgid", "auditid").collect()
+    assert sorted(((r.orgid, r.auditid) for r in bridge), key=repr) == sorted([(None, 9), (None, 9), (5, 9)], key=repr)
+    # an error envelope counts as an error whatever its code looks like
+    later = spark.createDataFrame(
+        [(6, "audits", "organisationalAreas", 9, "/c/9", "2024-01-03T00:00:00Z", 200, '{"result": {"error_Code": "E1"}}')],
+        "response_id long, entity string, relation string, parent_id long, request_path string, fetched_at string, http_status int, body string",
+    )
+    df2 = df.unionByName(later.withColumn("fetched_at", later.fetched_at.cast("timestamp")))
+    bridge2 = nested.id_bridge(nested.entity_records(df2, "audits"), "auditId", "organisationalAreas", df2, "orgid", "auditid").collect()
+    assert [(r.orgid, r.auditid) for r in bridge2] == [(0, 9)]

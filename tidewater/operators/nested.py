@@ -98,22 +98,25 @@ def _result(body: Column) -> Column:
 
 
 def unwrap(responses: DataFrame, body: str = "body") -> DataFrame:
-    """Add ``first_key``, ``records`` (array of JSON text) and ``error_code`` to each response with a body.
+    """Add ``first_key``, ``is_error``, ``records`` (array of JSON text) and ``error_code`` to each
+    response with a body.
 
     The first key is the first key of ``result`` in document order.  When it is
-    ``error_Code`` the records are null and the code is set.
+    ``error_Code`` the response is an error: records are null and the code is set
+    (null when it is not a number).
     """
     res = _result(F.col(body))
     members = F.from_json(res, "map<string,string>")
-    first = F.element_at(F.json_object_keys(res), 1)
+    first = F.try_element_at(F.json_object_keys(res), F.lit(1))
     out = responses.where(F.col(body).isNotNull()).withColumn("_res_map", members).withColumn("first_key", first)
     is_err = F.col("first_key") == F.lit(ERROR_KEY)
-    listed = F.from_json(F.element_at(F.col("_res_map"), F.col("first_key")), "array<string>")
+    listed = F.from_json(F.when(F.col("first_key").isNotNull(), F.element_at(F.col("_res_map"), F.col("first_key"))), "array<string>")
     return out.select(
         *responses.columns,
         "first_key",
+        F.coalesce(is_err, F.lit(False)).alias("is_error"),
         F.when(~is_err, listed).alias("records"),
-        F.when(is_err, F.element_at(F.col("_res_map"), F.lit(ERROR_KEY)).cast("int")).alias("error_code"),
+        F.when(is_err, F.element_at(F.col("_res_map"), F.lit(ERROR_KEY)).try_cast("int")).alias("error_code"),
     )
 
 
@@ -203,10 +206,11 @@ def id_bridge(parents: DataFrame, parent_id: str, link: str, responses: DataFram
     """``(child id, parent id)`` per record under the child's first key, the child id being the
     record's first field; an error envelope gives ``(error_child_id, parent id)``; an empty list none."""
     u = _children(parents, parent_id, link, responses)
-    rec = u.select("_pid", "error_code", F.explode_outer("records").alias("rec"))
-    first_val = F.element_at(F.from_json("rec", "map<string,string>"), F.element_at(F.json_object_keys("rec"), 1))
-    out = rec.where(F.col("rec").isNotNull() | F.col("error_code").isNotNull()).select(
-        F.when(F.col("error_code").isNotNull(), F.lit(error_child_id)).otherwise(first_val.cast("long")).cast("long").alias(out_child),
+    rec = u.select("_pid", "is_error", F.explode_outer("records").alias("rec"))
+    first_key = F.try_element_at(F.json_object_keys("rec"), F.lit(1))
+    first_val = F.when(first_key.isNotNull(), F.element_at(F.from_json("rec", "map<string,string>"), first_key))
+    out = rec.where(F.col("rec").isNotNull() | F.col("is_error")).select(
+        F.when(F.col("is_error"), F.lit(error_child_id)).otherwise(first_val.try_cast("long")).cast("long").alias(out_child),
         F.col("_pid").cast("long").alias(out_parent),
     )
     return drop_empty_rows(out)
@@ -229,8 +233,8 @@ def record_bridge(
     # join onto responses that belong to other links.
     unexpected = F.raise_error(F.concat(F.lit("unexpected first key: "), F.coalesce(F.col("first_key"), F.lit("null"))))
     checked_pid = F.when(allowed, F.col("_pid")).otherwise(unexpected.cast("long"))
-    rec = u.select(checked_pid.alias("_pid"), "error_code", F.explode_outer("records").alias("rec"))
-    rec = rec.where(F.col("rec").isNotNull() | F.col("error_code").isNotNull())
+    rec = u.select(checked_pid.alias("_pid"), "is_error", F.explode_outer("records").alias("rec"))
+    rec = rec.where(F.col("rec").isNotNull() | F.col("is_error"))
     typed = rec.select(F.from_json("rec", schema).alias("r"), F.col("_pid").cast("long").alias(out_parent))
     return drop_empty_rows(typed.select(*[F.col(f"r.{f.name}").alias(f.name) for f in schema.fields], out_parent))
 
@@ -240,12 +244,12 @@ def two_level_bridge(parents: DataFrame, parent_id: str, link: str, responses: D
     and the parent id; an error envelope gives one row with only the parent id."""
     u = _children(parents, parent_id, link, responses)
     finding_schema = T.StructType([T.StructField("findingID", T.LongType()), T.StructField("associatedActions", T.ArrayType(T.StringType()))])
-    errs = u.where(F.col("error_code").isNotNull()).select(
+    errs = u.where(F.col("is_error")).select(
         *[F.lit(None).cast(t).alias(n) for n, t in ACTION_FIELDS],
         F.lit(None).cast("long").alias("findingID"),
         F.col("_pid").cast("long").alias(out_parent),
     )
-    findings = u.where(F.col("error_code").isNull()).select("_pid", F.explode("records").alias("f"))
+    findings = u.where(~F.col("is_error")).select("_pid", F.explode("records").alias("f"))
     findings = findings.select("_pid", F.from_json("f", finding_schema).alias("f"))
     actions = findings.select("_pid", F.col("f.findingID").alias("findingID"), F.explode("f.associatedActions").alias("a"))
     typed = actions.select(F.from_json("a", ACTION_SCHEMA).alias("r"), "findingID", F.col("_pid").cast("long").alias(out_parent))

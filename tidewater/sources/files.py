@@ -112,4 +112,5 @@ def read_zip_csv(spark: SparkSession, path: str, schema: T.StructType, glob: str
             yield pd.DataFrame(rows, columns=names, dtype=object)
 
     text = files.mapInPandas(unpack, ", ".join(f"`{n}` string" for n in names))
-    return text.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
+    # malformed values become null rather than failing the read, as in Spark's permissive CSV mode
+    return text.select(*[F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in schema.fields])
