@@ -45,7 +45,7 @@ def test_logistic_fit_is_stationary(spark, sf001):
     g = 1 / (1 + np.exp(m))
     grad_w = w - X.T @ (s * g)
     grad_b = -(s * g).sum()
-    assert np.abs(grad_w).max() < 1e-3 and abs(grad_b) < 1e-3
+    assert np.abs(grad_w).max() < 1e-6 and abs(grad_b) < 1e-6
 
 
 def test_cross_val_metrics_and_matrix(spark, sf001):

@@ -3,8 +3,9 @@
 Preparation: drop uninformative and private columns, code string answers by
 first appearance, binarize the 1-5 consent answer (4 and above is positive),
 z-score every feature with the population deviation and fill gaps with the
-mean.  Model: L2 logistic regression with C = 1, evaluated by out-of-fold
-predictions from five folds stratified by label.  ``*_SQL`` constants state the
+mean.  Model: L2 logistic regression with C = 1 (exact Newton fits, the five fold
+models together), evaluated by out-of-fold predictions from five folds
+stratified by label.  ``*_SQL`` constants state the
 deterministic steps in SQL.
 """
 
@@ -14,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.ml import features as feat
-from tidewater.ml import models
+from tidewater.ml import logistic
 from tidewater.operators.positions import position_in_group
 from tidewater.operators.relational import drop_columns_matching
-from tidewater.session import run_parallel, scratch_path
+from tidewater.session import scratch_path
 from tidewater.sources import files
 from tidewater.sources.tables import read_table
 
@@ -114,34 +115,29 @@ def survey_logistic_fit(spark: SparkSession, root: str) -> DataFrame:
     """Coefficients and intercept of the L2 logistic regression (C = 1) on all prepared rows."""
     s = survey(spark, root)
     cols = feature_columns(s)
-    lr = models.fit_logistic(prepared(s), cols, "label").stages[-1]
-    coefs = [float(v) for v in lr.coefficients.toArray()]
-    rows = [(c, w) for c, w in zip(cols, coefs)] + [("(intercept)", float(lr.intercept))]
+    weights, intercept = logistic.fit_many(prepared(s), cols, "label")[-1]
+    rows = [(c, float(w)) for c, w in zip(cols, weights)] + [("(intercept)", intercept)]
     return spark.createDataFrame(rows, "feature string, coefficient double")
 
 
 def out_of_fold(df: DataFrame) -> DataFrame:
-    """id, label, fold (rank by id within label, mod 5) and the prediction of the model fitted on the other folds."""
+    """id, label, fold (rank by id within label, mod 5) and the prediction of the model fitted on the other folds.
+
+    The five fold models are fitted together (one pass over the rows per Newton
+    iteration); predictions are one projection choosing each row's fold model.
+    """
     data = prepared(df)
     ranked = position_in_group(data, ["label"], ["id"], "_rank").withColumn("fold", (F.col("_rank") % N_FOLDS).cast("int")).drop("_rank")
-    ranked = ranked.cache()
     cols = feature_columns(df)
-
-    def fold_task(f):
-        def run():
-            model = models.fit_logistic(ranked.where(F.col("fold") != f), cols, "label")
-            held = model.transform(ranked.where(F.col("fold") == f))
-            return held.select("id", F.col("label").cast("int").alias("label"), "fold", F.col("prediction").cast("int").alias("predicted"))
-
-        return run
-
-    parts = run_parallel([fold_task(f) for f in range(N_FOLDS)], N_FOLDS)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    fits = logistic.fit_many(ranked, cols, "label", fold="fold", models=list(range(N_FOLDS)))
+    score = None
+    for f in range(N_FOLDS):
+        w, b = fits[f]
+        term = logistic.decision(cols, w, b)
+        score = F.when(F.col("fold") == f, term) if score is None else score.when(F.col("fold") == f, term)
+    out = ranked.select("id", F.col("label").cast("int").alias("label"), "fold", (score > 0).cast("int").alias("predicted"))
     path = scratch_path(df.sparkSession, "survey-oof")
     out.write.mode("overwrite").parquet(path)
-    ranked.unpersist()
     return df.sparkSession.read.parquet(path)
 
 
