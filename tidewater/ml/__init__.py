@@ -1,0 +1 @@
+"""Feature preparation, models and metrics."""

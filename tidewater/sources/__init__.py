@@ -1,0 +1 @@
+"""Readers and writers: Parquet tables, CSV, JSON lines, zip archives, topics, REST and JDBC."""
