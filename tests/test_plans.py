@@ -29,3 +29,8 @@ def test_sensor_sums_read_only_needed_columns_and_hash_aggregate(spark):
     plan = _plan(sensor.hourly_batch_sums(spark, table_dir("sf0.01")))
     assert "SortAggregate" not in plan
     assert "ReadSchema: struct<value:binary,topic:string,partition:int,offset:bigint>" in plan
+
+
+def test_asof_summary_needs_no_sort_based_aggregate(spark):
+    plan = _plan(market.trade_asof_quote(spark, table_dir("sf0.01")))
+    assert "SortAggregate" not in plan and "Window" in plan
