@@ -14,7 +14,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 UTC = "UTC"
 
@@ -82,3 +82,15 @@ def run_parallel(tasks: Sequence[Callable[[], object]], parallelism: int = 4) ->
         return [t() for t in tasks]
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         return list(pool.map(lambda t: t(), tasks))
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
+
+    Cuts the lineage: later steps reread the files instead of recomputing, and
+    they stay readable when executors are lost.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
