@@ -33,8 +33,10 @@ MAX_BITS = 2
 HASH_SEED = 42
 #: Depth of the trie's top, whose node sizes are counted to cut it into subtrees.
 TOP_BITS = 16
-#: A subtree with more fingerprints than this is cut further, down to TOP_BITS.
-SUBTREE_SIZE = 20_000
+#: A subtree with more fingerprints than this is cut further, down to TOP_BITS.  A
+#: fingerprint is sent to every unit its subtree takes part in, so few large subtrees
+#: mean few copies.
+SUBTREE_SIZE = 150_000
 #: Node pairs walked at once inside a task.
 WALK_BLOCK = 100_000
 
@@ -132,7 +134,7 @@ def close_pairs(left: np.ndarray, right: np.ndarray | None, max_bits: int) -> It
 
     def ones(x: np.ndarray, depth: int) -> np.ndarray:
         bit = (x >> np.uint64(BITS - 1 - depth) & np.uint64(1)).astype(np.int64)
-        return np.concatenate([[0], np.cumsum(bit)])
+        return np.concatenate([[0], np.cumsum(bit)]).astype(np.int32)
 
     cached = [(ones(left, d), ones(right, d)) if not own else (ones(left, d),) * 2 for d in range(BITS)]
     todo = [(0, np.array([[0], [len(left)], [0], [len(right)], [0]], dtype=np.int64))]
