@@ -157,3 +157,8 @@ def test_splits_are_complete_disjoint_and_independent_of_partitioning(spark, odd
     o1 = {r.report_id: r.is_train for r in breach.ordered_split(c).collect()}
     o2 = {r.report_id: r.is_train for r in breach.ordered_split(c.repartition(5)).collect()}
     assert o1 == o2 and sum(o1.values()) == int(0.8 * len(o1))
+
+
+def test_a_missing_prediction_gives_no_count(spark):
+    df = spark.createDataFrame([(None,), (0.4,), (7.9,)], "p double")
+    assert [r[0] for r in df.select(breach.to_count(df["p"])).collect()] == [None, 0, 6]

@@ -3,6 +3,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tidewater.functions import marks, paths
+from tidewater.functions.payload import parse_json_payload
 from tidewater.ml import features as feat
 from tidewater.operators import relational, upsert
 from tidewater.sources.topic import kafka_options
@@ -86,3 +87,11 @@ def test_merge_on_read_index_resolves_latest_and_survives_replays(spark):
     idx.append(spark.createDataFrame([(4, "c", 5)], schema), 3)
     assert {r.id: r.v for r in idx.current().collect()} == {**want, 4: "c"}
     assert idx.batches() == [0, 1, 2, 3]
+
+
+def test_only_a_complete_json_object_is_parsed(spark):
+    good = ['{"col3": 1}', ' {"col3": 1}\n', '{"col3": 1, "x": {"y": []}}']
+    bad = ['{"col3": 1}{"col3": 2}', '{"col3": 1} junk}', '{"col3": 1}}', '{"col3": 1}] junk}', '{"col3": 1},"z":1} junk', '{"col3": 1},{}', "[1]", "1", "", "{"]
+    df = spark.createDataFrame([(t.encode(),) for t in good + bad], "value binary")
+    got = [r[0] for r in df.select(parse_json_payload("value")["col3"]).collect()]
+    assert got == [1] * len(good) + [None] * len(bad)

@@ -13,6 +13,7 @@ CASES = [
     (market.quote_validity_intervals, market.QUOTE_VALIDITY_INTERVALS_SQL),
     (market.quote_interval_join, market.QUOTE_INTERVAL_JOIN_SQL),
     (market.trade_quote_forward_fill, market.TRADE_QUOTE_FORWARD_FILL_SQL),
+    (market.trade_cost_report, market.TRADE_COST_REPORT_SQL),
 ]
 
 
@@ -132,3 +133,13 @@ def test_adaptive_buckets_split_a_busy_key(spark):
     sizes = [r["count"] for r in b.groupBy("id", "_tw_bucket").count().collect()]
     buckets_of_7 = b.where("id = 7").select("_tw_bucket").distinct().count()
     assert max(sizes) <= 100 and buckets_of_7 >= 10
+
+
+def test_equal_times_leave_the_bucket_width_alone(spark):
+    rows = [(1, T0 + i * 1000) for i in range(2000)]
+    spread = spark.createDataFrame(rows, "id long, timestamp long")
+    tied = spark.createDataFrame(rows + [(2, T0)] * 3, "id long, timestamp long")
+    burst = spark.createDataFrame(rows + [(3, T0 + i) for i in range(1500)], "id long, timestamp long")
+    width = temporal.bucket_width_for(spread, "id", "timestamp", 500)
+    assert temporal.bucket_width_for(tied, "id", "timestamp", 500) == width > 1000
+    assert temporal.bucket_width_for(burst, "id", "timestamp", 500) <= 500

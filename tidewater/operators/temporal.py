@@ -2,17 +2,15 @@
 
 All operators share one plan shape.  Rows with a usable key and time are cut
 into ``(key, time bucket)`` partitions, so one busy instrument never lands
-whole in a single task.  By default the bucket width adapts to the data: a
-small aggregate finds the densest key (rows per unit of time) and the width is
-chosen so that key holds about ``rows_per_bucket`` rows per bucket (every other
-key then holds fewer), and small enough that the time range gives a few
-buckets per core.  The width is a literal in the plan, so bucketing adds no
-join.  Inside a partition a running window answers "latest
+whole in a single task.  By default the bucket width adapts to the data: the
+time range gives a few buckets per core, and counts per key and bucket narrow
+them until the fullest holds about ``rows_per_bucket`` rows.  The width is a
+literal in the plan, so bucketing adds no join.  Inside a partition a running window answers "latest
 candidate at or before this row"; the answer from all earlier buckets of the
 same key comes from a small per-bucket summary (one row per non-empty
 ``(key, bucket)``), carried forward with a window over buckets and joined back
 on ``(key, bucket)``.  That join reuses the window's hash partitioning, so the
-large side is shuffled exactly once.
+large side is not shuffled again for it.
 
 "Latest" is ``max(struct(time, v1, v2, ...))``: the greatest time wins, ties go
 to the greatest first value, then the second, and nulls rank lowest.  Rows
@@ -33,24 +31,26 @@ _B = "_tw_bucket"
 
 
 def bucket_width_for(valid: DataFrame, key: str, time: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
-    """A bucket width (in time units) from one small aggregate job.
+    """A bucket width (in time units) from small aggregate jobs.
 
-    It is the smaller of two bounds: the densest key (rows per unit of time) holds
-    about ``rows_per_bucket`` rows per bucket, and the whole time range splits into at
-    least a few buckets per core, so small inputs still spread over the cluster.
-    Only three numbers reach the driver.
+    The time range first splits into a few buckets per core, so small inputs still
+    spread over the cluster.  While some key has more than ``rows_per_bucket`` rows
+    in a bucket, buckets get narrower in proportion to the time those rows span.
+    Rows at one and the same time cannot be split and are left alone.
     """
-    per_key = valid.groupBy(key).agg(
-        (F.count(F.lit(1)) / (F.max(time) - F.min(time) + F.lit(1))).alias("_tw_density"),
-        F.min(time).alias("_tw_lo"),
-        F.max(time).alias("_tw_hi"),
-    )
-    top, lo, hi = per_key.agg(F.max("_tw_density"), F.min("_tw_lo"), F.max("_tw_hi")).first()
-    if not top:
+    lo, hi = valid.agg(F.min(time), F.max(time)).first()
+    if lo is None:
         return 1
-    by_density = rows_per_bucket / top
-    by_spread = (hi - lo + 1) / (4 * valid.sparkSession.sparkContext.defaultParallelism)
-    return max(1, int(min(by_density, by_spread)))
+    width = max(1, (hi - lo + 1) // (4 * valid.sparkSession.sparkContext.defaultParallelism))
+    span = F.max(time) - F.min(time)
+    while width > 1:
+        buckets = valid.groupBy(key, F.floor(F.col(time) / F.lit(width))).agg(F.count(F.lit(1)).alias("n"), span.alias("span"))
+        full = buckets.where((F.col("n") > rows_per_bucket) & (F.col("span") > 0))
+        narrower = full.agg(F.min(F.floor((F.col("span") + 1) * rows_per_bucket / F.col("n")))).first()[0]
+        if narrower is None:
+            break
+        width = max(1, int(narrower))
+    return width
 
 
 def with_buckets(valid: DataFrame, key: str, time: str, bucket_width: int | None = DEFAULT_BUCKET, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
@@ -119,12 +119,12 @@ def next_later_time(
     """
     usable = F.col(key).isNotNull() & F.col(time).isNotNull()
     valid = with_buckets(rows.where(usable), key, time, bucket_width, rows_per_bucket)
-    # Strictly-later rows within the bucket: a RANGE frame starting one unit after the current time.
-    # Times are integral (epoch milliseconds), so "+1" is exactly "strictly greater".
-    after = Window.partitionBy(key, _B).orderBy(time).rangeBetween(1, Window.unboundedFollowing)
+    # Strictly-later rows within the bucket come first in descending order, so the frame only grows
+    # and each row is added once.  Times are integral (epoch milliseconds): one unit is "strictly".
+    after = Window.partitionBy(key, _B).orderBy(F.desc(time)).rangeBetween(Window.unboundedPreceding, -1)
     windowed = valid.withColumn("_tw_next", F.min(time).over(after))
     per_bucket = valid.groupBy(key, _B).agg(F.min(time).alias("_tw_first"))
-    later = Window.partitionBy(key).orderBy(_B).rowsBetween(1, Window.unboundedFollowing)
+    later = Window.partitionBy(key).orderBy(F.desc(_B)).rowsBetween(Window.unboundedPreceding, -1)
     carried = per_bucket.select(key, _B, F.min("_tw_first").over(later).alias("_tw_carry"))
     joined = windowed.join(carried, [key, _B], "left")
     out = joined.select(*rows.columns, F.coalesce("_tw_next", "_tw_carry").alias(out_col))

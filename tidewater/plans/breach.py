@@ -9,6 +9,8 @@ partitioning.  ``*_SQL`` constants state the deterministic results in SQL.
 
 from __future__ import annotations
 
+import logging
+
 import math
 
 from pyspark.ml import PipelineModel
@@ -19,9 +21,11 @@ from pyspark.sql import functions as F
 from tidewater.ml import features as feat
 from tidewater.ml import models
 from tidewater.operators.positions import global_position
-from tidewater.session import run_parallel, scratch_path
+from tidewater.session import materialize, run_parallel, scratch_path
 from tidewater.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 STRING_COLUMNS = ["sector", "country", "group_name"]
 ALPHAS = [0.01, 0.1, 1.0, 10.0, 100.0]
 FOREST_DEPTHS = [3, 5, 7, 10]
@@ -152,7 +156,9 @@ def fit_ridge_forecast(spark: SparkSession, root: str) -> tuple[PipelineModel, D
 
 def breach_ridge_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Holdout rows with actual and predicted counts from the refitted ridge model."""
-    return fit_ridge_forecast(spark, root)[1]
+    predictions = materialize(fit_ridge_forecast(spark, root)[1], "ridge-holdout")
+    log.info("ridge forecast on its holdout rows: %s", models.regression_metrics(predictions, "actual", "predicted").first())
+    return predictions
 
 
 def ridge_holdout_metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -169,7 +175,7 @@ def forecast_head_rows(spark: SparkSession, root: str) -> DataFrame:
 def to_count(prediction, clamp: bool = True):
     """floor(prediction) - 1, optionally not below 0; null stays null."""
     c = F.floor(prediction).cast("long") - F.lit(1)
-    return F.greatest(c, F.lit(0)) if clamp else c
+    return F.when(c.isNotNull(), F.greatest(c, F.lit(0))) if clamp else c  # greatest() alone would skip the null
 
 
 def score_rows(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -188,7 +194,8 @@ def breach_batch_scoring(spark: SparkSession, root: str) -> DataFrame:
     out = scored.select(
         "report_id", *STRING_COLUMNS, "breach_month_end_date", "prediction", to_count(F.col("prediction")).alias("predicted_count")
     )
-    out.write.mode("overwrite").parquet(scratch_path(spark, "scored"))
+    out = materialize(out, "scored")
+    log.info("predicted victims in all scored months: %d", scoring_total(out))
     return out
 
 

@@ -53,9 +53,10 @@ def forums(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "forums")
 
 
-def current_posts(all_posts: DataFrame) -> DataFrame:
-    """The latest version (greatest updated_at) of each post."""
-    return latest_by_key(all_posts, ["forumpostormessageid"], ["updated_at"])
+def current_posts(all_posts: DataFrame, *columns: str) -> DataFrame:
+    """The latest version (greatest updated_at) of each post, with its id, that time and ``columns`` only (all, if none are named)."""
+    chosen = all_posts.select("forumpostormessageid", "updated_at", *columns) if columns else all_posts
+    return latest_by_key(chosen, ["forumpostormessageid"], ["updated_at"])
 
 
 def _norm(c: str):
@@ -73,10 +74,10 @@ def message_view(all_posts: DataFrame) -> DataFrame:
 
 def topic_view(all_posts: DataFrame) -> DataFrame:
     """One document per topic: title, posts, distinct handles, first post and last update."""
-    cur = current_posts(all_posts)
+    cur = current_posts(all_posts, "topic_id", "topic_title", "handle", "posted_at")
     return cur.groupBy(F.col("topic_id").alias("id")).agg(
         F.min(F.trim("topic_title")).alias("title"),
-        F.countDistinct("forumpostormessageid").alias("n_posts"),
+        F.count(F.lit(1)).alias("n_posts"),
         F.countDistinct(_norm("handle")).alias("n_handles"),
         F.min("posted_at").alias("first_posted_at"),
         F.max("updated_at").alias("last_updated_at"),
@@ -85,9 +86,9 @@ def topic_view(all_posts: DataFrame) -> DataFrame:
 
 def channel_view(all_posts: DataFrame, forum_table: DataFrame) -> DataFrame:
     """One document per forum with post and topic totals and its name and type."""
-    cur = current_posts(all_posts).where(F.col("forumid").isNotNull())
+    cur = current_posts(all_posts, "forumid", "topic_id", "posted_at").where(F.col("forumid").isNotNull())
     totals = cur.groupBy(F.col("forumid").alias("id")).agg(
-        F.countDistinct("forumpostormessageid").alias("n_posts"),
+        F.count(F.lit(1)).alias("n_posts"),
         F.countDistinct("topic_id").alias("n_topics"),
         F.max("posted_at").alias("last_posted_at"),
     )
@@ -101,19 +102,19 @@ UNDERGROUND_KEY = ["channel_name", "is_author", "topic_title", "handle", "threat
 
 def actor_activity_view(all_posts: DataFrame) -> DataFrame:
     """Posts per channel, UTC date and hour, handle and threat actor."""
-    cur = current_posts(all_posts)
+    cur = current_posts(all_posts, "channel_name", "posted_at", "handle", "threat_actor_id")
     return cur.groupBy(
         _norm("channel_name").alias("channel_name"),
         utc_date("posted_at").alias("date"),
         utc_hour("posted_at").alias("hour"),
         _norm("handle").alias("handle"),
         F.col("threat_actor_id"),
-    ).agg(F.countDistinct("forumpostormessageid").alias("n_posts"))
+    ).agg(F.count(F.lit(1)).alias("n_posts"))
 
 
 def underground_activity_view(all_posts: DataFrame) -> DataFrame:
     """Posts per channel, authorship, topic, handle, actor, topic id, channel type and forum."""
-    cur = current_posts(all_posts)
+    cur = current_posts(all_posts, "channel_name", "is_author", "topic_title", "handle", "threat_actor_id", "topic_id", "channel_type", "forumid", "posted_at")
     return cur.groupBy(
         _norm("channel_name").alias("channel_name"),
         F.col("is_author"),
@@ -123,16 +124,16 @@ def underground_activity_view(all_posts: DataFrame) -> DataFrame:
         F.col("topic_id"),
         F.col("channel_type"),
         F.col("forumid").alias("channel_id"),
-    ).agg(F.countDistinct("forumpostormessageid").alias("n_posts"), F.max("posted_at").alias("last_posted_at"))
+    ).agg(F.count(F.lit(1)).alias("n_posts"), F.max("posted_at").alias("last_posted_at"))
 
 
 def contact_info_view(all_posts: DataFrame) -> DataFrame:
     """One document per attributed actor: the handles and channels it is known under, with activity span."""
-    cur = current_posts(all_posts).where(F.col("threat_actor_id").isNotNull())
+    cur = current_posts(all_posts, "threat_actor_id", "handle", "channel_name", "posted_at").where(F.col("threat_actor_id").isNotNull())
     return cur.groupBy(F.col("threat_actor_id").alias("id")).agg(
         F.array_sort(F.collect_set(_norm("handle"))).alias("handles"),
         F.array_sort(F.collect_set(_norm("channel_name"))).alias("channels"),
-        F.countDistinct("forumpostormessageid").alias("n_posts"),
+        F.count(F.lit(1)).alias("n_posts"),
         F.min("posted_at").alias("first_posted_at"),
         F.max("posted_at").alias("last_posted_at"),
     )

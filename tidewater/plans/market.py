@@ -8,7 +8,8 @@ as plain SQL over the two tables and serve as independent checks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewater.operators import temporal
 from tidewater.sources.tables import read_quotes, read_trades
@@ -116,3 +117,37 @@ ASOF LEFT JOIN fq q ON e.id = q.id AND e.timestamp >= q.timestamp
 UNION ALL
 SELECT * FROM ev WHERE id IS NULL OR timestamp IS NULL
 """
+
+
+def trade_cost_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per instrument and UTC day: trades, volume, volume-weighted price, and how far prices were from the quote of the moment."""
+
+    def known(name: str) -> Column:
+        return F.when(~F.isnan(name), F.col(name))
+
+    values = ("price", "quantity", "bid", "ask")
+    trades = trade_asof_quote(spark, root).select("id", "timestamp", *[known(c).alias(c) for c in values]).dropna(subset=["id", "timestamp", "price", "quantity"])
+    quoted, price = F.col("bid").isNotNull() & F.col("ask").isNotNull(), F.col("price")
+    outside = (price < F.least("bid", "ask")) | (price > F.greatest("bid", "ask"))
+    return trades.groupBy("id", F.to_date(F.timestamp_millis("timestamp")).alias("day")).agg(
+        F.count(F.lit(1)).alias("n_trades"),
+        F.sum("quantity").alias("volume"),
+        F.try_divide(F.sum(price * F.col("quantity")), F.sum("quantity")).alias("vwap"),
+        F.count_if(quoted).alias("n_quoted"),
+        F.avg(F.when(quoted, 2 * F.abs(price - (F.col("bid") + F.col("ask")) / 2))).alias("effective_spread"),
+        F.count_if(quoted & outside).alias("n_outside"),
+    )
+
+
+TRADE_COST_REPORT_SQL = f"""
+WITH t AS (
+    SELECT id, timestamp, price, quantity, CASE WHEN isnan(bid) THEN NULL ELSE bid END AS bid, CASE WHEN isnan(ask) THEN NULL ELSE ask END AS ask
+    FROM ({TRADE_ASOF_QUOTE_SQL}) q
+    WHERE id IS NOT NULL AND timestamp IS NOT NULL AND price IS NOT NULL AND quantity IS NOT NULL AND NOT isnan(price) AND NOT isnan(quantity)
+)
+SELECT id, (epoch_ms(timestamp))::DATE AS day, count(*) AS n_trades, sum(quantity) AS volume,
+       sum(price * quantity) / nullif(sum(quantity), 0) AS vwap,
+       count(bid + ask) AS n_quoted, avg(2 * abs(price - (bid + ask) / 2)) AS effective_spread,
+       count(*) FILTER (WHERE bid + ask IS NOT NULL AND (price < least(bid, ask) OR price > greatest(bid, ask))) AS n_outside
+FROM t GROUP BY ALL
+"""

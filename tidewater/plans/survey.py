@@ -192,14 +192,20 @@ def confusion_matrix(pred: DataFrame, classes=(0, 1)) -> DataFrame:
     return cells.join(counts, ["target", "predicted"], "left").select("target", "predicted", F.coalesce("count", F.lit(0)).cast("long").alias("count"))
 
 
-def survey_classification(spark: SparkSession, root: str) -> DataFrame:
-    """The whole classifier run: prepared table and confusion matrix written as CSV; returns the matrix."""
+def survey_classification(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The whole classifier run; returns the confusion matrix.
+
+    The prepared table, the matrix and the reports (accuracy, specificity and
+    sensitivity; accuracy by region) are written as CSV.
+    """
     s = survey(spark, root)
-    work = scratch_path(spark, "survey-classification")
+    work = out or scratch_path(spark, "survey-classification")
     files.write_csv(prepared(s), f"{work}/processed")
     pred = out_of_fold(s)
     matrix = confusion_matrix(pred)
     files.write_csv(matrix, f"{work}/confusion", header=False)
+    files.write_csv(binary_metrics(pred), f"{work}/metrics")
+    files.write_csv(region_accuracy(pred, s), f"{work}/regions")
     return files.read_csv(spark, f"{work}/confusion", matrix.schema, header=False)
 
 
