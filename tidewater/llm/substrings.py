@@ -37,7 +37,7 @@ WINDOW = 50
 #: Words whose blocks are compared within a task before they are sent on.
 SLICE_WORDS = 1_000_000
 #: Blocks per bucket, about; a bucket is one task's share of the index.
-BUCKET_WORDS = 3_000_000
+BUCKET_WORDS = 4_000_000
 _FACTOR = 0x9E3779B97F4A7C15
 _PACKED = "bucket long, docs binary, starts binary, gaps binary, keys binary"
 _MARKS = "doc_id long, places binary"
@@ -230,12 +230,15 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
     chars = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     buckets = int(chars // 6 // BUCKET_WORDS) + 1
+    # Windows around hits are a fraction of all blocks, as a task sends on what it sees repeated only once.
+    # Fewer buckets keep them as full, and a document's results come back in fewer rows.
+    window_buckets = buckets // 4 + 1
 
     def gathered(marks: DataFrame) -> DataFrame:
         return marks.groupBy("doc_id").agg(F.collect_list("places").alias("places"))  # at most a place per word of the document
 
     hits = texts.mapInArrow(_probe(block, buckets), _PACKED).groupBy("bucket").applyInPandas(_match, _MARKS)
-    around = texts.join(gathered(hits), "doc_id").mapInArrow(_extend(window, block, buckets), _PACKED)
+    around = texts.join(gathered(hits), "doc_id").mapInArrow(_extend(window, block, window_buckets), _PACKED)
     repeats = around.groupBy("bucket").applyInPandas(_own, _MARKS)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
