@@ -1,6 +1,7 @@
 import json
 
 import pytest
+from pyspark import TaskContext
 
 from tests.conftest import table_dir
 from tests.oracle import assert_same, canon, duck
@@ -108,3 +109,22 @@ def test_odd_envelopes_do_not_fail(spark):
     df2 = df.unionByName(later.withColumn("fetched_at", later.fetched_at.cast("timestamp")))
     bridge2 = nested.id_bridge(nested.entity_records(df2, "audits"), "auditId", "organisationalAreas", df2, "orgid", "auditid").collect()
     assert [(r.orgid, r.auditid) for r in bridge2] == [(0, 9)]
+
+
+def test_fetch_spreads_calls_and_tries_again(spark, tmp_path):
+    from tidewater.sources.rest import fetch
+
+    class Flaky:
+        """Fails the first call of every path."""
+
+        def __call__(self, path, headers):
+            mark = tmp_path / path.strip("/")
+            if not mark.exists():
+                mark.touch()
+                return 599, None
+            return 200, str(TaskContext.get().partitionId())
+
+    lists = spark.createDataFrame([(f"/p{i}",) for i in range(200)], "request_path string")
+    got = fetch(lists, Flaky(), tasks=8, pause=0.01).collect()
+    assert len(got) == 200 and {r["http_status"] for r in got} == {200}
+    assert len({r["body"] for r in got}) == 8

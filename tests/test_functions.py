@@ -72,23 +72,6 @@ def test_split_unit_matches_documented_value(spark):
     assert u * 2**32 == 1409445407
 
 
-def test_merge_on_read_index_resolves_latest_and_survives_replays(spark):
-    from tidewater.session import scratch_path
-
-    schema = spark.createDataFrame([], "id long, v string, t long").schema
-    idx = upsert.MergeOnReadIndex(spark, scratch_path(spark, "mor"), ["id"], ["t"], schema)
-    idx.append(spark.createDataFrame([(1, "a", 1), (2, "a", 1)], schema), 0)
-    idx.append(spark.createDataFrame([(1, "b", 3), (3, "b", 3)], schema), 1)
-    idx.append(spark.createDataFrame([(1, "stale", 2)], schema), 1)  # a replay of batch 1 is ignored
-    idx.append(spark.createDataFrame([(2, "older", 0)], schema), 2)  # an older version never wins
-    want = {1: "b", 2: "a", 3: "b"}
-    assert {r.id: r.v for r in idx.current().collect()} == want
-    idx.compact()
-    idx.append(spark.createDataFrame([(4, "c", 5)], schema), 3)
-    assert {r.id: r.v for r in idx.current().collect()} == {**want, 4: "c"}
-    assert idx.batches() == [0, 1, 2, 3]
-
-
 def test_only_a_complete_json_object_is_parsed(spark):
     good = ['{"col3": 1}', ' {"col3": 1}\n', '{"col3": 1, "x": {"y": []}}']
     bad = ['{"col3": 1}{"col3": 2}', '{"col3": 1} junk}', '{"col3": 1}}', '{"col3": 1}] junk}', '{"col3": 1},"z":1} junk', '{"col3": 1},{}', "[1]", "1", "", "{"]

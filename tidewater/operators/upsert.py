@@ -166,59 +166,3 @@ def stage_to_target(
     )
     current = target.current() if target.versions() else target.spark.createDataFrame([], typed.schema)
     return target.write(keyed_upsert(current, typed, keys))
-
-
-
-_DELTA = re.compile(r"^delta=(\d+)(?:-[0-9a-f]+)?$")
-_BASE = re.compile(r"^base=(\d+)(?:-[0-9a-f]+)?$")
-
-
-class MergeOnReadIndex:
-    """A keyed index that appends each batch as a delta and resolves keys when read.
-
-    ``<path>/delta=<n>`` holds batch ``n`` as it arrived; ``<path>/base=<n>`` is a
-    compacted snapshot covering deltas up to ``n``.  Writing a batch costs only the
-    batch; reading takes, per key, the row with the greatest ``order`` over the latest
-    base and the newer deltas.  ``compact`` folds the deltas into a new base.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str], schema: T.StructType):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.keys = list(keys)
-        self.order = list(order)
-        self.schema = schema
-
-    def _parts(self) -> tuple[tuple[int, str] | None, dict[int, str]]:
-        bases = _completed_folders(self.spark, self.path, _BASE)
-        deltas = _completed_folders(self.spark, self.path, _DELTA)
-        base = max(bases.items()) if bases else None
-        newer = {n: p for n, p in deltas.items() if base is None or n > base[0]}
-        return base, newer
-
-    def batches(self) -> list[int]:
-        """Ids of the batches written so far (compacted or not)."""
-        return sorted(_completed_folders(self.spark, self.path, _DELTA))
-
-    def append(self, batch: DataFrame, batch_id: int) -> None:
-        """Add batch ``batch_id``; a batch already present (a replay) is not written again."""
-        if batch_id in _completed_folders(self.spark, self.path, _DELTA):
-            return
-        rows = batch.select(*[f.name for f in self.schema.fields])
-        rows.write.mode("errorifexists").parquet(_fresh_folder(self.spark, f"{self.path}/delta={batch_id}"))
-
-    def current(self) -> DataFrame:
-        base, newer = self._parts()
-        paths = ([base[1]] if base else []) + [newer[n] for n in sorted(newer)]
-        if not paths:
-            return self.spark.createDataFrame([], self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(*paths)
-        return latest_by_key(rows, self.keys, self.order)
-
-    def compact(self) -> None:
-        """Write the resolved index as a base covering every delta so far."""
-        base, newer = self._parts()
-        if not newer:
-            return
-        upto = max(newer)
-        self.current().write.mode("errorifexists").parquet(_fresh_folder(self.spark, f"{self.path}/base={upto}"))

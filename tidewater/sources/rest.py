@@ -9,12 +9,20 @@ callable ``(path, headers) -> (status, body)``; it may also offer
 
 from __future__ import annotations
 
+import datetime as dt
+import logging
+import time
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.session import materialize
+
+log = logging.getLogger(__name__)
+
 FETCH_SCHEMA = T.StructType(
     [
         T.StructField("request_path", T.StringType()),
@@ -54,22 +62,38 @@ def landing_path(landing_root: str, path: str) -> str:
     return f"{landing_root.rstrip('/')}/{clean}{('_' + query) if query else ''}.json"
 
 
-def fetch(requests: DataFrame, transport, headers: dict[str, str] | None = None, landing_root: str = "landing", path_col: str = "request_path") -> DataFrame:
-    """One row per distinct requested path: landing path, status, body and fetch time."""
+def fetch(
+    requests: DataFrame,
+    transport,
+    headers: dict[str, str] | None = None,
+    landing_root: str = "landing",
+    path_col: str = "request_path",
+    tasks: int = 16,
+    attempts: int = 3,
+    pause: float = 0.5,
+) -> DataFrame:
+    """One row per distinct requested path: landing path, status, body and fetch time.
+
+    The paths are spread over ``tasks`` tasks.  A call that is refused for load or
+    fails on the way (status 429 or 500 and above) is tried ``attempts`` times, with
+    a pause that doubles; its last status is kept.
+    """
     hdrs = dict(headers or {})
-    paths = requests.select(F.col(path_col).alias("request_path")).where(F.col("request_path").isNotNull()).distinct()
+    paths = requests.select(F.col(path_col).alias("request_path")).where(F.col("request_path").isNotNull()).distinct().repartition(tasks)
 
     def run(batches):
-        import datetime as dt
-
-        import pandas as pd
-
         for pdf in batches:
             ps = list(pdf["request_path"])
-            if hasattr(transport, "fetch_many"):
-                results = transport.fetch_many(ps, hdrs)
-            else:
-                results = [transport(p, hdrs) for p in ps]
+            found, todo = {}, ps
+            for attempt in range(attempts):
+                if attempt:
+                    time.sleep(pause * 2 ** (attempt - 1))
+                got = transport.fetch_many(todo, hdrs) if hasattr(transport, "fetch_many") else [transport(p, hdrs) for p in todo]
+                found |= dict(zip(todo, got, strict=True))
+                todo = [p for p in todo if found[p][0] == 429 or found[p][0] >= 500]
+                if not todo:
+                    break
+            results = [found[p] for p in ps]
             now = dt.datetime.now(dt.timezone.utc)
             yield pd.DataFrame(
                 {
@@ -94,7 +118,13 @@ def links_of(fetched: DataFrame, link_fields: Sequence[str]) -> DataFrame:
 
 
 def crawl(lists: DataFrame, transport, link_fields: Sequence[str], headers: dict[str, str] | None = None, landing_root: str = "landing") -> DataFrame:
-    """Fetch list pages, then every child endpoint linked from their records; all calls in one table."""
-    pages = fetch(lists, transport, headers, landing_root).withColumn("level", F.lit(0)).cache()
+    """Fetch list pages, then every child endpoint linked from their records; all calls in one table.
+
+    Every page is fetched once and saved.  Pages that could not be fetched are
+    logged, since their children stay unknown.
+    """
+    pages = materialize(fetch(lists, transport, headers, landing_root).withColumn("level", F.lit(0)), "list-pages")
+    if missing := pages.where((F.col("http_status") == 429) | (F.col("http_status") >= 500)).count():
+        log.warning("%d list pages could not be fetched; their children are missing", missing)
     children = fetch(links_of(pages, link_fields), transport, headers, landing_root).withColumn("level", F.lit(1))
     return pages.unionByName(children)

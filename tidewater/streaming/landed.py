@@ -1,58 +1,47 @@
-"""Consume landed files exactly once and upsert them into a merge-on-read index.
-
-A file stream tracks which files were processed in its checkpoint, so a
-restarted job resumes where it stopped and never reads a file twice.  Each
-micro-batch is appended to the index as one delta named by its batch id, so a
-batch replayed after a failure is recognised and not written twice, and a
-write costs only the batch, not the whole index.  Reads resolve the latest
-version per key; every ``compact_every`` batches the deltas are folded into a
-new base.  Spark's ``cleanSource=archive`` moves processed files to the
-completed folder (a batch's files move when the following batch runs).
+"""Consume landed files exactly once into an index table, and retire them.
+
+The stream's checkpoint remembers which files were read, and the file sink which
+batches were written, so a restarted job neither repeats nor loses a row.  The
+index keeps every version that arrived; reading it takes the latest per key.
+Files are moved to the completed folder once the stream has ended.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewater.operators.upsert import MergeOnReadIndex
+from tidewater.operators.relational import latest_by_key
+from tidewater.operators.upsert import list_data_files, move_files
 
 
-def read_landed_json_stream(
-    spark: SparkSession, in_progress: str, completed: str, schema: T.StructType, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Stream JSON-lines files from ``in_progress``, archiving processed files to ``completed``."""
-    reader = (
-        spark.readStream.schema(schema)
-        .option("cleanSource", "archive")
-        .option("sourceArchiveDir", completed)
-        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
-    )
+def read_landed_json_stream(spark: SparkSession, in_progress: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream JSON-lines files from ``in_progress``."""
+    reader = spark.readStream.schema(schema).option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.json(in_progress)
 
 
-def upsert_batches(index: MergeOnReadIndex, compact_every: int = 20):
-    """A ``foreachBatch`` function appending each micro-batch to ``index``."""
+def start_landed_upsert(stream: DataFrame, index: str, checkpoint: str, processing_time: str | None = None) -> StreamingQuery:
+    """Append the stream to the table at ``index``; without ``processing_time`` it drains what is landed and stops."""
+    writer = stream.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
+    return writer.start(index)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        index.append(batch, batch_id)
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            index.compact()
 
-    return apply
+def current_rows(spark: SparkSession, index: str, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The latest version of every key in the index."""
+    return latest_by_key(spark.read.parquet(index), list(keys), list(order))
 
 
-def start_landed_upsert(
-    stream: DataFrame,
-    index: MergeOnReadIndex,
-    checkpoint: str,
-    processing_time: str | None = None,
-    compact_every: int = 20,
-) -> StreamingQuery:
-    """Start the consumer; without ``processing_time`` it drains what is landed and stops."""
-    writer = stream.writeStream.foreachBatch(upsert_batches(index, compact_every)).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
-    return writer.start()
+def retire_processed(spark: SparkSession, checkpoint: str, in_progress: str, completed: str) -> int:
+    """Move the files that an ended stream has read from ``in_progress`` to ``completed``; returns how many."""
+    log = spark.read.text(f"{checkpoint}/sources/0").select(F.get_json_object("value", "$.path").alias("path"))
+    read = log.where("path is not null").select(F.element_at(F.split("path", "/"), -1).alias("name")).distinct()
+    there = spark.createDataFrame([(p, p.rsplit("/", 1)[-1]) for p in list_data_files(spark, in_progress)], "file string, name string")
+    return len(move_files(spark, [r["file"] for r in there.join(read, "name", "left_semi").collect()], completed))
