@@ -38,6 +38,8 @@ WINDOW = 50
 SLICE_WORDS = 1_000_000
 #: Blocks per bucket, about; a bucket is one task's share of the index.
 BUCKET_WORDS = 4_000_000
+#: Results that a task settles by itself are dealt over so many buckets of their own.
+SETTLED_BUCKETS = 256
 _FACTOR = 0x9E3779B97F4A7C15
 _PACKED = "bucket long, docs binary, starts binary, gaps binary, keys binary"
 _MARKS = "doc_id long, places binary"
@@ -120,9 +122,9 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["bucket", "docs", "starts", "gaps", "keys"])
 
 
-def _settled(docs: np.ndarray, doc: np.ndarray, place: np.ndarray, buckets: int) -> list[tuple]:
+def _settled(docs: np.ndarray, doc: np.ndarray, place: np.ndarray) -> list[tuple]:
     """Places that need no other task, dealt evenly; negative buckets pass through."""
-    return [(-1 - int(i) % buckets, np.int64(i).tobytes(), b"", b"", p) for i, p in zip(*_by_document(docs, doc, place), strict=True)]
+    return [(-1 - int(i) % SETTLED_BUCKETS, np.int64(i).tobytes(), b"", b"", p) for i, p in zip(*_by_document(docs, doc, place), strict=True)]
 
 
 def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -153,7 +155,7 @@ def _probe(block: int, buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Ite
             anchor[order[first]] = anchors
             key = (keys[sent] & np.uint64(0xFFFFFFFE)).astype("<u4") | anchor[sent]
             bucket = ((keys[sent] >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
-            yield _batch([*_pack(bucket, docs, starts, starts[doc[sent]] + place[sent], key), *_settled(docs, doc[again], place[again], buckets)])
+            yield _batch([*_pack(bucket, docs, starts, starts[doc[sent]] + place[sent], key), *_settled(docs, doc[again], place[again])])
 
     return run
 
@@ -209,7 +211,7 @@ def _extend(window: int, block: int, buckets: int) -> Callable[[Iterator[pa.Reco
             later[order] = doc[order] > lowest[run_of]
             sent = np.flatnonzero(~later)
             bucket = (deal[sent] % np.uint64(buckets)).astype(np.int64)
-            yield _batch([*_pack(bucket, docs, starts, starts[doc[sent]] + place[sent], keys[sent]), *_settled(docs, doc[later], place[later], buckets)])
+            yield _batch([*_pack(bucket, docs, starts, starts[doc[sent]] + place[sent], keys[sent]), *_settled(docs, doc[later], place[later])])
 
     return run
 
