@@ -64,6 +64,11 @@ def test_empty_table(spark):
     assert simhash.simhash_groups(docs).collect() == []
 
 
+def test_repeated_rows_leave_one(spark):
+    docs = spark.createDataFrame([(3, "a b c"), (3, "a b c"), (5, "a b c"), (7, "other words here"), (None, "x")], "doc_id long, text string")
+    assert sorted(r["doc_id"] for r in simhash.keep_one_per_group(docs).collect()) == [3, 7]
+
+
 def test_trie_walk_finds_every_close_pair():
     rng = np.random.default_rng(1)
     centres = rng.integers(0, 2**63, 30, dtype=np.uint64)

@@ -48,3 +48,10 @@ def test_matches_plain_search(spark):
 
 def test_empty_table(spark):
     assert substrings.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_repeated_rows_are_one_document(spark):
+    text = " ".join(f"w{i}" for i in range(80))
+    docs = spark.createDataFrame([(3, text), (3, text), (5, text), (None, text)], "doc_id long, text string").coalesce(1)
+    got = sorted((r["doc_id"], r["n_removed"]) for r in substrings.remove_repeats(docs).collect())
+    assert got == [(3, 0), (3, 0), (5, 80)]

@@ -72,10 +72,15 @@ def chains(text: str) -> Iterator[list[tuple[int, int]]]:
         yield chain
 
 
-def features(text: str, start: int, end: int) -> list[str]:
+def file_feature(text: str) -> str:
+    """What the field sees of a token's file: its length and whether it looks like code."""
+    return f"file={min(int(math.log10(len(text) + 1)), 6)}{'code' if '{' in text and ';' in text else ''}"
+
+
+def features(text: str, start: int, end: int, file: str) -> list[str]:
     """What the field sees of a token: shape, neighbours, file."""
     token, before, after = text[start:end], text[max(0, start - 40) : start], text[end : end + 30]
-    kinds = "".join("9" if c.isdigit() else "A" if c.isupper() else "a" if c.islower() else "-" for c in token[:200])
+    kinds = "".join("9" if c.isdigit() else "A" if c.isupper() else "a" if c.islower() else "-" for c in token)
     shape = re.sub(r"(.)\1+", r"\1", kinds)
     charset = "digits" if set(kinds) <= {"9", "-"} else "hex" if re.fullmatch(r"[0-9a-f]+", token) else "".join(sorted(set(kinds)))
     words, next_word = _WORD.findall(before), _WORD.search(after)
@@ -88,7 +93,7 @@ def features(text: str, start: int, end: int) -> list[str]:
         f"before={words[-1].lower() if words else ''}",
         f"mark={before.rstrip(' ')[-1:]}",
         f"after={'digit' if next_word and next_word[0][0].isdigit() else 'word' if next_word else 'none'}",
-        f"file={min(int(math.log10(len(text) + 1)), 6)}{'code' if '{' in text[:100_000] and ';' in text[:100_000] else ''}",
+        file,
     ]
 
 
@@ -156,9 +161,10 @@ class TokenField:
 
     def spans(self, text: str) -> Iterator[tuple[int, int]]:
         """Secrets that the field tags in ``text``."""
+        file = file_feature(text)
         for chain in chains(text):
             start = None
-            for (lo, hi), tag in zip(chain, self.tag([features(text, *t) for t in chain]), strict=True):
+            for (lo, hi), tag in zip(chain, self.tag([features(text, *t, file) for t in chain]), strict=True):
                 if tag != INSIDE and start is not None:
                     yield start, end
                     start = None
@@ -171,14 +177,14 @@ class TokenField:
 
 def labelled_chains(text: str) -> Iterator[tuple[list[list[str]], list[int]]]:
     """Chains with the tags that the rules give them."""
-    secrets = [(s, end) for _, _, end, s in rule_spans(text)]
+    secrets, file = [(s, end) for _, _, end, s in rule_spans(text)], file_feature(text)
     for chain in chains(text):
         tags, last = [], None
         for lo, hi in chain:
             own = next((s for s in secrets if s[0] < hi and lo < s[1]), None)
             tags.append(OUTSIDE if own is None else INSIDE if own == last else BEGIN)
             last = own
-        yield [features(text, *t) for t in chain], tags
+        yield [features(text, *t, file) for t in chain], tags
 
 
 def fit(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, sample_chains: int = SAMPLE_CHAINS) -> TokenField:

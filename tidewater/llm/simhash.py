@@ -236,7 +236,11 @@ def simhash_components(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def keep_one_per_group(docs: DataFrame) -> DataFrame:
-    """``docs`` with only the smallest doc_id of each near-duplicate group, columns unchanged."""
+    """``docs`` with only the smallest doc_id of each near-duplicate group, columns unchanged.
+
+    Of rows that repeat a doc_id one stays.  Rows without an id are left out.
+    """
     groups = simhash_groups(docs)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    kept = materialize(groups.where(F.col("doc_id") == F.col("component_id")).groupBy("doc_id").count(), "kept-documents")
+    left = docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    return left if kept.where("count > 1").isEmpty() else left.dropDuplicates(["doc_id"])

@@ -16,7 +16,9 @@ Probes travel packed: a few bytes each, dealt by hash.  What is repeated within
 the rows a task sees is settled there and sent on once, so a passage that very
 many documents share does not pile up in one task.
 
-A null text has no words.  ``doc_id`` is a unique integer.
+A null text has no words.  ``doc_id`` is an integer that names one text: rows that
+repeat a document do not count as earlier copies of it, and rows without an id are
+left out.
 """
 
 from __future__ import annotations
@@ -206,9 +208,9 @@ def _extend(window: int, block: int, buckets: int) -> Callable[[Iterator[pa.Reco
                 continue
             doc, place, keys, deal = map(np.concatenate, (doc, place, keys, deal))
             order, first, run_of = _runs(keys)
-            lowest = doc[order[first]] if len(first) else doc[:0]  # rows are in order of doc_id, and the sort keeps that order
+            owner = docs[doc]  # in ascending order, which the sort of equal keys keeps
             later = np.zeros(len(keys), dtype=bool)
-            later[order] = doc[order] > lowest[run_of]
+            later[order] = owner[order] > owner[order[first]][run_of]
             sent = np.flatnonzero(~later)
             bucket = (deal[sent] % np.uint64(buckets)).astype(np.int64)
             yield _batch([*_pack(bucket, docs, starts, starts[doc[sent]] + place[sent], keys[sent]), *_settled(docs, doc[later], place[later])])
