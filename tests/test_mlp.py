@@ -30,8 +30,15 @@ def test_data_parallel_training_beats_constant(spark):
     rng = np.random.default_rng(2)
     x = rng.uniform(size=(400, 3))
     y = 10 * x[:, 0] + 5 * np.sin(6 * x[:, 1]) + rng.normal(scale=0.3, size=400)
-    df = spark.createDataFrame([(float(a), float(b), float(c), float(t)) for (a, b, c), t in zip(x, y)], "a double, b double, c double, y double")
-    params = mlp.train(df, ["a", "b", "c"], "y", epochs=150, rounds=3, rows_per_shard=150, dropout=(0.0, 0.0, 0.0), lr=0.01)
+    df = spark.createDataFrame([(i, float(a), float(b), float(c), float(t)) for i, ((a, b, c), t) in enumerate(zip(x, y))], "id long, a double, b double, c double, y double")
+    params = mlp.train(df, "id", ["a", "b", "c"], "y", epochs=150, rounds=3, rows_per_shard=150, dropout=(0.0, 0.0, 0.0), lr=0.01)
     pred = np.array([r.prediction for r in mlp.score(df, params, ["a", "b", "c"]).orderBy("a").collect()])
     truth = np.array([r.y for r in df.orderBy("a").collect()])
     assert ((pred - truth) ** 2).mean() < 0.5 * truth.var()
+
+
+def test_training_does_not_depend_on_partitioning(spark):
+    rng = np.random.default_rng(3)
+    df = spark.createDataFrame([(i, *map(float, rng.uniform(size=3))) for i in range(200)], "id long, a double, b double, y double")
+    one, other = (mlp.train(d, "id", ["a", "b"], "y", epochs=6, rounds=2, rows_per_shard=60) for d in (df.coalesce(1), df.repartition(7, "b")))
+    assert all((one[k] == other[k]).all() for k in one)

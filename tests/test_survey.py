@@ -62,3 +62,9 @@ def test_cross_val_metrics_and_matrix(spark, sf001):
     matrix = {(r.target, r.predicted): r["count"] for r in survey.confusion_matrix(pred).collect()}
     assert set(matrix) == {(0, 0), (0, 1), (1, 0), (1, 1)} and sum(matrix.values()) == m.n
     assert m.accuracy == pytest.approx((matrix[0, 0] + matrix[1, 1]) / m.n)
+
+
+def test_long_dictionaries_give_the_same_codes(spark, odd, monkeypatch):
+    short = survey.survey_factorize(spark, odd).collect()
+    monkeypatch.setattr(survey.feat, "BROADCAST_BYTES", 0)
+    assert sorted(survey.survey_factorize(spark, odd).collect()) == sorted(short)

@@ -13,6 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.operators.positions import global_position, position_in_group
+from tidewater.session import materialize
+
+#: A dictionary of more bytes than this is joined by a shuffle instead of a broadcast.
+BROADCAST_BYTES = 20_000_000
 
 
 def _col(c) -> Column:
@@ -92,20 +96,30 @@ def align_indicators(df: DataFrame, columns: Sequence[str], vocab: DataFrame) ->
 
 
 def first_appearance_codes(df: DataFrame, id_col: str, columns: Sequence[str]) -> DataFrame:
-    """Code each column's distinct non-null values 0, 1, ... by the order of their first row (by ``id_col``);
-    null gets -1.  All columns are coded in one pass: values are stacked as (column, value, id),
-    reduced to first ids, and numbered per column with distributed positions."""
+    """``df`` with the values of each of ``columns`` replaced by codes 0, 1, ... in the order of their first
+    rows (by ``id_col``, which is unique); null gets -1.
+
+    One pass over stacked (column, value, id) finds the first ids of all columns.  A short dictionary is
+    broadcast; a long one, of free text, is joined by a shuffle in which nulls are dealt evenly.
+    """
     stacked = df.select(
         id_col,
         F.explode(F.array(*[F.struct(F.lit(c).alias("col"), F.col(c).cast("string").alias("val")) for c in columns])).alias("cv"),
     ).select(id_col, "cv.col", "cv.val")
     firsts = stacked.where(F.col("val").isNotNull()).groupBy("col", "val").agg(F.min(id_col).alias("_first"))
-    coded = position_in_group(firsts, ["col"], ["_first"], "code")
-    joined = stacked.join(coded.select("col", "val", "code"), ["col", "val"], "left")
-    wide = joined.groupBy(id_col).agg(
-        *[F.max(F.when(F.col("col") == c, F.coalesce(F.col("code"), F.lit(-1)))).cast("int").alias(c) for c in columns]
-    )
-    return wide
+    coded = materialize(position_in_group(firsts, ["col"], ["_first"], "code"), "value-codes")
+    sizes = {r["col"]: r["size"] for r in coded.groupBy("col").agg(F.sum(F.octet_length("val") + 16).alias("size")).collect()}  # a row per column
+    out = df
+    for c in columns:
+        codes = coded.where(F.col("col") == c).select(F.col("val").alias("_val"), F.col("code").alias("_code"))
+        value = F.col(c).cast("string")
+        if sizes.get(c, 0) <= BROADCAST_BYTES:
+            out = out.join(F.broadcast(codes), value == F.col("_val"), "left")
+        else:
+            deal = F.when(value.isNull(), F.xxhash64(id_col)).otherwise(F.xxhash64(value))
+            out = out.join(codes, (deal == F.xxhash64("_val")) & (value == F.col("_val")), "left")
+        out = out.withColumn(c, F.coalesce("_code", F.lit(-1)).cast("int")).drop("_val", "_code")
+    return out
 
 
 # ---------------------------------------------------------------- scaling

@@ -3,7 +3,7 @@
 Objective per model: ``|w|^2 / (2C) + sum log(1 + exp(-s (w.x + b)))`` over its rows,
 ``s = +1`` for label 1 and ``-1`` for label 0, intercept unpenalised.  The
 problem is strictly convex, so Newton steps converge to the unique optimum in
-a handful of iterations.  Each iteration is one pass over the partitioned rows:
+a handful of iterations; a step that raises the objective is halved.  Each iteration is one pass over the partitioned rows:
 every partition adds, for every model whose rows it holds, the gradient and
 Hessian of its rows (``p + 1`` and ``(p + 1)^2`` numbers), and the driver sums
 those partials and takes the step.  Fold models of a cross-validation are
@@ -28,7 +28,7 @@ def _partials(rows: DataFrame, features: Sequence[str], models: Sequence[int], w
         import pandas as pd
 
         w_all = shared.value
-        acc = {m: [np.zeros(k + 1), np.zeros((k + 1, k + 1))] for m in models}
+        acc = {m: [np.zeros(k + 1), np.zeros((k + 1, k + 1)), 0.0] for m in models}
         for pdf in batches:
             x = np.hstack([pdf[[f"x{i}" for i in range(k)]].to_numpy(float), np.ones((len(pdf), 1))])
             y = pdf["y"].to_numpy(float)
@@ -36,19 +36,22 @@ def _partials(rows: DataFrame, features: Sequence[str], models: Sequence[int], w
             for j, m in enumerate(models):
                 mask = fold != m if m >= 0 else np.ones(len(pdf), bool)
                 xm, ym = x[mask], y[mask]
-                p = 1.0 / (1.0 + np.exp(-(xm @ w_all[j])))
+                z = xm @ w_all[j]
+                p = np.exp(-np.logaddexp(0.0, -z))
                 acc[m][0] += xm.T @ (p - ym) * c
                 acc[m][1] += (xm * (p * (1 - p) * c)[:, None]).T @ xm
+                acc[m][2] += float((np.logaddexp(0.0, z) - ym * z).sum()) * c
         yield pd.DataFrame(
-            {"model": list(acc), "grad": [a[0].tolist() for a in acc.values()], "hess": [a[1].ravel().tolist() for a in acc.values()]}
+            {"model": list(acc), "grad": [a[0].tolist() for a in acc.values()], "hess": [a[1].ravel().tolist() for a in acc.values()], "loss": [a[2] for a in acc.values()]}
         )
 
-    out = rows.mapInPandas(step, "model int, grad array<double>, hess array<double>").collect()
+    out = rows.mapInPandas(step, "model int, grad array<double>, hess array<double>, loss double").collect()
     shared.unpersist()
-    total = {m: [np.zeros(k + 1), np.zeros((k + 1, k + 1))] for m in models}
+    total = {m: [np.zeros(k + 1), np.zeros((k + 1, k + 1)), 0.0] for m in models}
     for r in out:
         total[r["model"]][0] += np.array(r["grad"])
         total[r["model"]][1] += np.array(r["hess"]).reshape(k + 1, k + 1)
+        total[r["model"]][2] += r["loss"]
     return total
 
 
@@ -70,19 +73,23 @@ def fit_many(
         (F.col(fold).cast("int") if fold else F.lit(-2)).alias("fold"),
     ).cache()
     weights = np.zeros((len(models), k + 1))
+    last, lowest = weights.copy(), np.full(len(models), np.inf)
     penalty = np.diag([1.0] * k + [0.0])
     for _ in range(max_iter):
         total = _partials(rows, features, models, weights, c)
-        biggest = 0.0
         for j, m in enumerate(models):
-            g, h = total[m]
-            w = weights[j]
-            grad = g + penalty @ w
-            step = np.linalg.solve(h + penalty, grad)
-            weights[j] = w - step
-            biggest = max(biggest, float(np.abs(step).max()))
-        if biggest < tol:
+            grad, hess, loss = total[m]
+            w = weights[j].copy()
+            loss += 0.5 * w @ penalty @ w
+            if loss > lowest[j] * (1 + 1e-9):  # the last step went too far: take half of it
+                weights[j] = (w + last[j]) / 2
+            else:
+                last[j], lowest[j] = w, loss
+                weights[j] = w - np.linalg.solve(hess + penalty, grad + penalty @ w)
+        if np.abs(weights - last).max() < tol:
             break
+    else:
+        raise RuntimeError(f"logistic regression did not converge in {max_iter} steps")
     rows.unpersist()
     return {m: (weights[j][:k].copy(), float(weights[j][k])) for j, m in enumerate(models)}
 

@@ -142,6 +142,7 @@ def _unflatten(vec: np.ndarray, like: dict[str, np.ndarray], keys: list[str]) ->
 
 def train(
     rows: DataFrame,
+    key: str,
     features: Sequence[str],
     label: str,
     hidden: Sequence[int] = (32, 16, 8, 4),
@@ -150,21 +151,24 @@ def train(
     batch_size: int = 32,
     lr: float = 0.001,
     rounds: int = 10,
-    rows_per_shard: int = 50_000,
+    rows_per_shard: int = 10_000,
     seed: int = 42,
 ) -> dict[str, np.ndarray]:
-    """Fit the network on the rows of ``rows`` whose features and label are all present; return its parameters."""
+    """Fit the network on the rows of ``rows`` whose features and label are all present; return its parameters.
+
+    ``key`` decides a row's shard and its place there, so the same rows give the
+    same network however they are partitioned and whatever the cluster.
+    """
     spark = rows.sparkSession
     checkpoint_root(spark)
-    data = rows.select(*[F.col(c).cast("double").alias(f"x{i}") for i, c in enumerate(features)], F.col(label).cast("double").alias("y"))
+    data = rows.select(F.col(key).alias("key"), *[F.col(c).cast("double").alias(f"x{i}") for i, c in enumerate(features)], F.col(label).cast("double").alias("y"))
     complete = F.col("y").isNotNull() & ~F.isnan("y")
     for i in range(len(features)):
         complete = complete & F.col(f"x{i}").isNotNull() & ~F.isnan(f"x{i}")
     data = data.where(complete)
     n = data.count()
-    # enough shards to keep each under rows_per_shard, and to use the cluster's cores when rows allow
-    shards = max(1, math.ceil(n / rows_per_shard), min(spark.sparkContext.defaultParallelism, n // 200))
-    data = data.withColumn("shard", F.pmod(F.xxhash64(*[f"x{i}" for i in range(len(features))], "y", F.monotonically_increasing_id()), F.lit(shards)))
+    shards = max(1, math.ceil(n / rows_per_shard))
+    data = data.withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(shards)))
     data = data.repartition(shards, "shard").checkpoint(eager=True)
     params = init_params(len(features), hidden, seed)
     keys = sorted(params)
@@ -175,19 +179,22 @@ def train(
         def fit_shard(pdf):
             import pandas as pd
 
-            x = pdf[[f"x{i}" for i in range(k_feat)]].to_numpy(float)
+            columns = [f"x{i}" for i in range(k_feat)]
+            pdf = pdf.sort_values(["key", *columns, "y"])
+            x = pdf[columns].to_numpy(float)
             y = pdf["y"].to_numpy(float)
             start = _unflatten(current.value, like, keys)
             shard = int(pdf["shard"].iloc[0])
             out = local_epochs(start, x, y, hid, drop, per_round, batch_size, lr, seed + 1000 * r + shard)
-            return pd.DataFrame({"n": [len(y)], "params": [_flatten(out, keys).tolist()]})
+            return pd.DataFrame({"shard": [shard], "n": [len(y)], "params": [_flatten(out, keys).tolist()]})
 
         return fit_shard
 
     for r in range(rounds):
         current = spark.sparkContext.broadcast(_flatten(params, keys))
         fit_shard = shard_fitter(current, {k: v.copy() for k, v in params.items()}, r)
-        results = data.groupBy("shard").applyInPandas(fit_shard, "n long, params array<double>").collect()
+        results = data.groupBy("shard").applyInPandas(fit_shard, "shard long, n long, params array<double>").collect()
+        results.sort(key=lambda row: row["shard"])  # one order of summation
         total = sum(row["n"] for row in results)
         avg = sum(np.array(row["params"]) * row["n"] for row in results) / total
         params = _unflatten(avg, params, keys)

@@ -2,17 +2,20 @@
 
 Objective: ``|y - Xw - b|^2 + alpha |w|^2`` with an unpenalised intercept and
 unscaled features.  Fitting needs only sufficient statistics: each partition
-reduces its rows to ``n, sum x, sum y, X'X, X'y`` with NumPy (one small row per
-partition), the driver adds those partials and solves the centred
-``(p x p)`` system.  The partials are bounded by the feature count, not the
+reduces its rows to ``n, sum x, sum y, X'X, X'y`` with NumPy, executors add those
+partials, and the driver solves the centred ``(p x p)`` system.  The partials are bounded by the feature count, not the
 row count, so this is the same plan as MLlib's normal-equation solver, without
 its fallback to an iterative solver on ill-conditioned designs.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
 import numpy as np
-from pyspark import keyword_only
+import pandas as pd
+from pyspark import TaskContext, keyword_only
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
@@ -21,6 +24,9 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Partial sums per fold that reach the driver, at most.
+SUM_GROUPS = 16
+
 
 class _RidgeParams(HasFeaturesCol, HasLabelCol, HasPredictionCol):
     alpha = Param(Params._dummy(), "alpha", "L2 penalty on the weights", typeConverter=TypeConverters.toFloat)
@@ -51,7 +57,7 @@ class RidgeRegression(Estimator, _RidgeParams, DefaultParamsReadable, DefaultPar
         self._set(**self._input_kwargs)
 
     def _fit(self, dataset: DataFrame) -> RidgeRegressionModel:
-        stats = sufficient_statistics(dataset, self.getOrDefault(self.featuresCol), self.getOrDefault(self.labelCol))
+        stats = fold_statistics(dataset, self.getOrDefault(self.featuresCol), self.getOrDefault(self.labelCol))[0]
         w, b = solve(stats, self.getOrDefault(self.alpha))
         return RidgeRegressionModel(
             featuresCol=self.getOrDefault(self.featuresCol),
@@ -63,41 +69,42 @@ class RidgeRegression(Estimator, _RidgeParams, DefaultParamsReadable, DefaultPar
         )
 
 
-def sufficient_statistics(dataset: DataFrame, features: str, label: str) -> dict[str, np.ndarray | float]:
-    """n, sum x, sum y, X'X and X'y over the rows, added up from one partial per partition."""
-    rows = dataset.select(vector_to_array(F.col(features)).alias("x"), F.col(label).cast("double").alias("y")).where(F.col("y").isNotNull())
+def fold_statistics(dataset: DataFrame, features: str, label: str, fold: str | None = None) -> dict[int, dict]:
+    """n, sum x, sum y, sum y^2, X'X and X'y per fold (0 for all rows, if there are none), from one pass.
 
-    def partials(batches):
-        import pandas as pd
+    All of them stand in the products of the columns (1, x, y) with each other.
+    Every partition makes one such matrix per fold.  Executors add them up, so
+    SUM_GROUPS per fold reach the driver, however many partitions there are.
+    """
+    rows = dataset.select(
+        vector_to_array(F.col(features)).alias("x"),
+        F.col(label).cast("double").alias("y"),
+        (F.col(fold).cast("int") if fold else F.lit(0)).alias("f"),
+    ).where("y is not null and f is not null")
 
-        n, sx, sy, xx, xy, p = 0, None, 0.0, None, None, None
+    def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total: dict[int, np.ndarray] = {}
         for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            x = np.stack(pdf["x"].to_numpy())
-            y = pdf["y"].to_numpy(float)
-            if p is None:
-                p = x.shape[1]
-                sx, xx, xy = np.zeros(p), np.zeros((p, p)), np.zeros(p)
-            n += len(y)
-            sx += x.sum(0)
-            sy += y.sum()
-            xx += x.T @ x
-            xy += x.T @ y
-        if p is not None:
-            yield pd.DataFrame({"n": [n], "sx": [sx.tolist()], "sy": [sy], "xx": [xx.ravel().tolist()], "xy": [xy.tolist()]})
-
-    parts = rows.mapInPandas(partials, "n long, sx array<double>, sy double, xx array<double>, xy array<double>").collect()
-    if not parts:
+            for f, part in pdf.groupby("f"):
+                z = np.column_stack([np.ones(len(part)), np.stack(part["x"].to_numpy()), part["y"].to_numpy(float)])
+                total[f] = total.get(f, 0.0) + z.T @ z
+        group = TaskContext.get().partitionId() % SUM_GROUPS
+        yield pd.DataFrame({"f": list(total), "sum_group": group, "products": [t.ravel() for t in total.values()]})
+
+    def add(some: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"f": some["f"].iloc[:1], "products": [some["products"].sum()]})
+
+    parts = rows.mapInPandas(partials, "f int, sum_group int, products array<double>")
+    total: dict[int, np.ndarray] = {}
+    for r in parts.groupBy("f", "sum_group").applyInPandas(add, "f int, products array<double>").collect():
+        total[r["f"]] = total.get(r["f"], 0.0) + np.array(r["products"])
+    if not total:
         raise ValueError("no rows to fit")
-    p = len(parts[0]["sx"])
-    return {
-        "n": float(sum(r["n"] for r in parts)),
-        "sx": sum(np.array(r["sx"]) for r in parts),
-        "sy": float(sum(r["sy"] for r in parts)),
-        "xx": sum(np.array(r["xx"]).reshape(p, p) for r in parts),
-        "xy": sum(np.array(r["xy"]) for r in parts),
-    }
+    out = {}
+    for f, flat in total.items():
+        t = flat.reshape(math.isqrt(len(flat)), -1)
+        out[f] = {"n": t[0, 0], "sx": t[0, 1:-1], "sy": t[0, -1], "syy": t[-1, -1], "xx": t[1:-1, 1:-1], "xy": t[1:-1, -1]}
+    return out
 
 
 def solve(stats: dict, alpha: float) -> tuple[np.ndarray, float]:
@@ -111,55 +118,6 @@ def solve(stats: dict, alpha: float) -> tuple[np.ndarray, float]:
     return w, ybar - xbar @ w
 
 
-def fold_statistics(dataset: DataFrame, features: str, label: str, fold: str) -> dict[int, dict]:
-    """Sufficient statistics (with sum of y^2) per fold, from one pass: one partial per partition and fold."""
-    rows = dataset.select(
-        vector_to_array(F.col(features)).alias("x"), F.col(label).cast("double").alias("y"), F.col(fold).cast("int").alias("f")
-    ).where(F.col("y").isNotNull())
-
-    def partials(batches):
-        import pandas as pd
-
-        acc = {}
-        for pdf in batches:
-            for f, part in pdf.groupby("f"):
-                x = np.stack(part["x"].to_numpy())
-                y = part["y"].to_numpy(float)
-                a = acc.setdefault(int(f), [0, 0.0, 0.0, 0.0, None, None])
-                a[0] += len(y)
-                a[1] = a[1] + x.sum(0)
-                a[2] += y.sum()
-                a[3] += (y * y).sum()
-                a[4] = x.T @ x if a[4] is None else a[4] + x.T @ x
-                a[5] = x.T @ y if a[5] is None else a[5] + x.T @ y
-        if acc:
-            yield pd.DataFrame(
-                {
-                    "f": list(acc),
-                    "n": [a[0] for a in acc.values()],
-                    "sx": [np.asarray(a[1]).tolist() for a in acc.values()],
-                    "sy": [a[2] for a in acc.values()],
-                    "syy": [a[3] for a in acc.values()],
-                    "xx": [a[4].ravel().tolist() for a in acc.values()],
-                    "xy": [a[5].tolist() for a in acc.values()],
-                }
-            )
-
-    schema = "f int, n long, sx array<double>, sy double, syy double, xx array<double>, xy array<double>"
-    parts = rows.mapInPandas(partials, schema).collect()
-    out: dict[int, dict] = {}
-    for r in parts:
-        p = len(r["sx"])
-        s = out.setdefault(r["f"], {"n": 0.0, "sx": np.zeros(p), "sy": 0.0, "syy": 0.0, "xx": np.zeros((p, p)), "xy": np.zeros(p)})
-        s["n"] += r["n"]
-        s["sx"] = s["sx"] + np.array(r["sx"])
-        s["sy"] += r["sy"]
-        s["syy"] += r["syy"]
-        s["xx"] = s["xx"] + np.array(r["xx"]).reshape(p, p)
-        s["xy"] = s["xy"] + np.array(r["xy"])
-    return out
-
-
 def _combine(stats: list[dict]) -> dict:
     return {k: sum(s[k] for s in stats) for k in ("n", "sx", "sy", "syy", "xx", "xy")}
 

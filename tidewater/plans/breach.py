@@ -294,7 +294,7 @@ def breach_mlp_forecast(spark: SparkSession, root: str, epochs: int = 500, round
     stats = feat.minmax_fit(rows.where(~F.col("is_test")), cols)
     scaled = feat.minmax_apply(rows, stats, cols)
     feats = [f"{c_}_s" for c_ in cols]
-    params = mlp.train(scaled.where(~F.col("is_test")), feats, LABEL, epochs=epochs, rounds=rounds)
+    params = mlp.train(scaled.where(~F.col("is_test")), "report_id", feats, LABEL, epochs=epochs, rounds=rounds)
     preds = mlp.score(scaled.where(F.col("is_test")).select("report_id", LABEL, *feats), params, feats)
     return preds.select(
         "report_id",

@@ -18,7 +18,7 @@ from tidewater.ml import features as feat
 from tidewater.ml import logistic
 from tidewater.operators.positions import position_in_group
 from tidewater.operators.relational import drop_columns_matching
-from tidewater.session import scratch_path
+from tidewater.session import materialize, scratch_path
 from tidewater.sources import files
 from tidewater.sources.tables import read_table
 
@@ -58,7 +58,7 @@ def survey_column_prune(spark: SparkSession, root: str) -> DataFrame:
 
 
 def factorized(df: DataFrame) -> DataFrame:
-    """First-appearance codes of every string answer, keyed by id."""
+    """The survey with every string answer replaced by its first-appearance code."""
     return feat.first_appearance_codes(df, "id", string_columns(df))
 
 
@@ -80,12 +80,8 @@ def survey_label_binarize(spark: SparkSession, root: str) -> DataFrame:
 
 def encoded_features(df: DataFrame) -> DataFrame:
     """id, label and the feature columns with string answers replaced by their codes (labelled rows only)."""
-    strings = string_columns(df)
-    codes = factorized(df)
-    lab = labels(df).where(F.col("label").isNotNull()).select("id", "label")
-    numeric = [c for c in feature_columns(df) if c not in strings]
-    base = df.select("id", *numeric).join(lab, "id").join(codes, "id")
-    return base.select("id", "label", *feature_columns(df))
+    coded = factorized(df).withColumn("label", feat.binarize(LABEL_SOURCE, POSITIVE_FROM)).where(F.col("label").isNotNull())
+    return materialize(coded.select("id", "label", *feature_columns(df)), "survey-encoded")
 
 
 def standardized(df: DataFrame) -> DataFrame:

@@ -8,8 +8,11 @@ empty is mapped through a private marker so the two stay apart.
 
 from __future__ import annotations
 
+import csv
 import io
 import zipfile
+from collections.abc import Iterator
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +20,8 @@ from pyspark.sql import types as T
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 _EMPTY_MARK = "\u0000"
+#: Records of an archive that are handed to Spark at once.
+RECORDS_AT_ONCE = 10_000
 
 _COMMON = {
     "quote": '"',
@@ -74,10 +79,14 @@ def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     return spark.read.schema(schema).option("timestampFormat", TIMESTAMP_FORMAT).json(path)
 
 
-def _first_member_text(content: bytes) -> str:
-    with zipfile.ZipFile(io.BytesIO(content)) as zf:
-        members = [i for i in zf.infolist() if not i.is_dir()]
-        return zf.read(members[0]).decode("utf-8") if members else ""
+def _first_member_records(content: bytes) -> Iterator[list[str | None]]:
+    """CSV records of an archive's first member, read as they are asked for."""
+    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        members = [i for i in archive.infolist() if not i.is_dir()]
+        if members:
+            with archive.open(members[0]) as member:
+                # QUOTE_NOTNULL: an unquoted empty field reads as None, a quoted one as ""
+                yield from csv.reader(io.TextIOWrapper(member, encoding="utf-8", newline=""), quoting=csv.QUOTE_NOTNULL)
 
 
 def read_zip_csv(spark: SparkSession, path: str, schema: T.StructType, glob: str = "*.zip") -> DataFrame:
@@ -94,22 +103,15 @@ def read_zip_csv(spark: SparkSession, path: str, schema: T.StructType, glob: str
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path).select("content")
 
     def unpack(batches):
-        import csv
-
         import pandas as pd
 
         for pdf in batches:
-            rows = []
             for content in pdf["content"]:
-                # QUOTE_NOTNULL: an unquoted empty field reads as None, a quoted one as ""
-                reader = csv.reader(io.StringIO(_first_member_text(bytes(content)), newline=""), quoting=csv.QUOTE_NOTNULL)
-                header = next(reader, None)
-                if header is None:
-                    continue
-                pos = {h: i for i, h in enumerate(header)}
-                for rec in reader:
-                    rows.append([rec[pos[n]] if n in pos and pos[n] < len(rec) else None for n in names])
-            yield pd.DataFrame(rows, columns=names, dtype=object)
+                records = _first_member_records(bytes(content))
+                pos = {h: i for i, h in enumerate(next(records, []))}
+                for some in batched(records, RECORDS_AT_ONCE):
+                    rows = [[rec[pos[n]] if n in pos and pos[n] < len(rec) else None for n in names] for rec in some]
+                    yield pd.DataFrame(rows, columns=names, dtype=object)
 
     text = files.mapInPandas(unpack, ", ".join(f"`{n}` string" for n in names))
     # malformed values become null rather than failing the read, as in Spark's permissive CSV mode
