@@ -3,6 +3,8 @@
 import random
 import re
 
+import numpy as np
+
 from tidewater.llm import secrets
 
 
@@ -55,6 +57,39 @@ def test_rules_stay_and_field_adds(spark):
             assert r["text"] == want + text[at:] and r["n_chars"] == len(r["text"])
 
 
+def test_secret_of_letters_only(spark):
+    # All credentials below are random strings made up for the test.
+    rng = random.Random(5)
+    letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    plain = "the report of Monday is for all who read it and Then some more words about Harbour traffic".split()
+    texts = [" ".join([*rng.choices(plain, k=12), f"token={_made_up(rng, letters, 24)}" * (i % 2), *rng.choices(plain, k=12)]) for i in range(300)]
+    key = _made_up(rng, letters, 24)
+    texts += [f"send it with Bearer {key} and read the report", "send it with Bearer and read the report"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    field = secrets.fit(docs)
+    got = {r["doc_id"]: [tuple(s) for s in r["spans"]] for r in secrets.scan_secrets(docs, field).collect()}
+    at = texts[300].index(key)
+    assert got[300] == [("model", at, at + 24, at)] and got[301] == []
+    assert all(s[0] != "model" for i in range(300) for s in got[i])
+    assert key not in secrets.mask_secrets(docs, field).where("doc_id = 300").first()["text"]
+
+
+def test_settled_tokens_do_not_change_the_best_path():
+    rng = np.random.default_rng(3)
+    for _ in range(300):
+        field = secrets.TokenField()
+        field.step = rng.normal(size=(3, 3))
+        scores = rng.normal(size=(30, 3)) * 2 + [4, 0, 0]
+        field.token_scores = lambda text, s=scores: (s, np.arange(30) * 2, np.arange(30) * 2 + 1)
+        tags, want = field.tag(scores), []
+        for i, tag in enumerate(tags):
+            if tag == secrets.BEGIN:
+                want.append((2 * i, 2 * i + 1))
+            elif tag == secrets.INSIDE:
+                want[-1] = (want[-1][0], 2 * i + 1)
+        assert list(field.spans("")) == want
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert secrets.scan_secrets(docs, secrets.fit(docs)).collect() == []

@@ -7,9 +7,9 @@ then tags tokens as begin, inside or outside of a secret and so finds secrets
 without a keyword or a fixed form.  Rule hits always stay; the field adds spans
 that no rule hit touches.
 
-Only tokens of six or more characters with a digit can belong to a secret.  All
-others are outside by definition, which cuts a text into short chains that are
-decoded on their own; texts without a digit or keyword need no decoding.
+Every token of every text is tagged, whatever it is made of.  Most score so far
+outside that no path through them can be the best one.  They are settled at
+once, and only the stretches between them are decoded.
 
 Offsets are code points, ends exclusive.  A null text is empty.
 """
@@ -19,8 +19,10 @@ from __future__ import annotations
 import json
 import math
 import re
+import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.session import materialize
 from tidewater.sources.tables import read_table
 
 KINDS = ("assign", "access", "hex", "model")
@@ -35,13 +38,18 @@ MASK = "[secret]"
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-#: Fast tests of a whole text, one for each of the patterns above and below.
-_MAYBE = (r"(?i)(?:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]", r"AKIA[A-Z0-9]{16}", r"[0-9a-f]{24}", r"[0-9]")
-_OPEN = re.compile(r"(?<![\w+/-])(?=[A-Za-z_+/-]*[^\W_a-zA-Z])[\w+/-]{6,}")
+#: Fast tests of a whole text, one for each of the patterns above.
+_MAYBE = (r"(?i)(?:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]", r"AKIA[A-Z0-9]{16}", r"[0-9a-f]{24}")
+_TOKEN = re.compile(r"([\w+/-]+)")
+_HEX_ONLY = re.compile(r"[0-9a-f]+")
 _WORD = re.compile(r"\w+")
 #: Documents that the field learns from, about, and chains of tokens at most.
 SAMPLE_DOCS = 20_000
 SAMPLE_CHAINS = 4_000
+#: Tokens of a chain that the field learns from.
+CHAIN = 4
+#: Distinct tokens whose scores are remembered.
+REMEMBERED = 200_000
 EPOCHS = 12
 OUTSIDE, BEGIN, INSIDE = range(3)
 SPANS = "array<struct<kind string, start bigint, end bigint, secret_start bigint>>"
@@ -58,43 +66,70 @@ def rule_spans(text: str, maybe: tuple[bool, ...] = (True,) * 3) -> list[tuple[s
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
-def chains(text: str) -> Iterator[list[tuple[int, int]]]:
-    """Runs of possible secret tokens that are at most two characters apart, without a blank between them."""
-    chain: list[tuple[int, int]] = []
-    for m in _OPEN.finditer(text):
-        if not any(c.isdigit() for c in m[0]):
-            continue
-        if chain and (m.start() - chain[-1][1] > 2 or any(c.isspace() for c in text[chain[-1][1] : m.start()])):
-            yield chain
-            chain = []
-        chain.append(m.span())
-    if chain:
-        yield chain
-
-
 def file_feature(text: str) -> str:
     """What the field sees of a token's file: its length and whether it looks like code."""
     return f"file={min(int(math.log10(len(text) + 1)), 6)}{'code' if '{' in text and ';' in text else ''}"
 
 
-def features(text: str, start: int, end: int, file: str) -> list[str]:
-    """What the field sees of a token: shape, neighbours, file."""
-    token, before, after = text[start:end], text[max(0, start - 40) : start], text[end : end + 30]
-    kinds = "".join("9" if c.isdigit() else "A" if c.isupper() else "a" if c.islower() else "-" for c in token)
+class _Kinds(dict):
+    """Kind of each character, for ``str.translate``: digit, upper case, lower case or other."""
+
+    def __missing__(self, code: int) -> str:
+        c = chr(code)
+        kind = self[code] = "9" if c.isdigit() else "A" if c.isupper() else "a" if c.islower() else "-"
+        return kind
+
+
+_KINDS = _Kinds()
+
+
+def own_features(token: str) -> tuple[str, ...]:
+    """What the field sees of a token itself: length, make-up, shape."""
+    kinds = token.translate(_KINDS)
+    return _kind_features(kinds, "9" in kinds and "A" not in kinds and _HEX_ONLY.fullmatch(token) is not None)
+
+
+@lru_cache(65536)
+def _kind_features(kinds: str, is_hex: bool) -> tuple[str, ...]:
     shape = re.sub(r"(.)\1+", r"\1", kinds)
-    charset = "digits" if set(kinds) <= {"9", "-"} else "hex" if re.fullmatch(r"[0-9a-f]+", token) else "".join(sorted(set(kinds)))
-    words, next_word = _WORD.findall(before), _WORD.search(after)
-    return [
-        "bias",
-        f"length={min(len(token) // 4, 10)}",
-        f"changes={min(len(shape) // 3, 6)}",
-        f"set={charset}",
-        f"start={shape[:3]}",
-        f"before={words[-1].lower() if words else ''}",
-        f"mark={before.rstrip(' ')[-1:]}",
-        f"after={'digit' if next_word and next_word[0][0].isdigit() else 'word' if next_word else 'none'}",
-        file,
-    ]
+    charset = "digits" if set(kinds) <= {"9", "-"} else "hex" if is_hex else "".join(sorted(set(kinds)))
+    size = "short" if len(kinds) < 6 else min(len(kinds) // 4, 10)
+    return ("bias", f"length={size}", f"changes={min(len(shape) // 3, 6)}", f"set={charset}", f"start={shape[:3]}", f"digit={'9' in kinds}")
+
+
+def before_feature(token: str) -> str:
+    """What the field sees of the token before."""
+    return f"before={token.lower() if token.isalnum() else (_WORD.findall(token) or [''])[-1].lower()}"
+
+
+def after_feature(token: str) -> str:
+    """What the field sees of the token after."""
+    return f"after={'digit' if token[:1].isdigit() else 'word' if token else 'none'}"
+
+
+def mark_feature(gap: str) -> str:
+    """What the field sees of the characters between a token and the one before."""
+    return f"mark={gap.rstrip(' ')[-1:]}"
+
+
+class _Scores(dict):
+    """Row of each text in ``table``, which ``score`` fills when a text is first asked for."""
+
+    def __init__(self, score: Callable[[str], tuple[float, ...]]):
+        self.score, self.table = score, np.zeros((1024, len(score(""))))
+
+    def __missing__(self, text: str) -> int:
+        row = self[text] = len(self)
+        if row == len(self.table):
+            self.table = np.concatenate([self.table, np.zeros_like(self.table)])
+        self.table[row] = self.score(text)
+        return row
+
+    def rows(self, texts: list[str]) -> np.ndarray:
+        if len(self) > REMEMBERED:
+            self.clear()
+        at = np.fromiter(map(self.__getitem__, texts), dtype=np.int64, count=len(texts))
+        return self.table[at]
 
 
 class TokenField:
@@ -106,99 +141,152 @@ class TokenField:
         self.barred = np.zeros((3, 3))
         self.barred[OUTSIDE, INSIDE] = -1e9  # inside needs a begin or an inside before it
 
-    def _scores(self, chain: list[list[str]]) -> np.ndarray:
-        none = np.zeros(3)
-        scores = np.array([sum((self.weights.get(f, none) for f in token), none) for token in chain])
-        scores[0, INSIDE] = -1e9
-        return scores
+        self._tokens = self._gaps = None
+
+    def __getstate__(self) -> dict:
+        return self.__dict__ | {"_tokens": None, "_gaps": None}
+
+    def _weight(self, *features: str) -> tuple[float, ...]:
+        known = [self.weights[f].tolist() for f in features if f in self.weights]
+        return tuple(map(sum, zip(*known, strict=True))) if known else (0.0, 0.0, 0.0)
 
     def fit(self, data: list[tuple[list[list[str]], list[int]]], epochs: int = EPOCHS) -> TokenField:
         """Maximise the penalised likelihood of the tags with adaptive gradient steps; equal chains count together."""
         counted = Counter((json.dumps(x), tuple(y)) for x, y in data)
         rows = [(json.loads(x), y, n) for (x, y), n in sorted(counted.items())]
         seen = Counter(f for x, _, n in rows for token in x for f in set(token) for _ in range(min(n, 3)))
-        rows = [([[f for f in token if seen[f] >= 3] for token in x], y, n) for x, y, n in rows]
-        squares: dict[object, np.ndarray] = {}
-
-        def move(key: object, value: np.ndarray, slope: np.ndarray) -> np.ndarray:
-            total = squares[key] = squares.get(key, 1e-6) + slope * slope
-            return value + 0.3 * slope / np.sqrt(total)
-
+        place = {f: i for i, f in enumerate(f for f, n in seen.items() if n >= 3)}
+        rows = [([np.array([place[f] for f in token if f in place], dtype=np.int64) for token in x], y, min(n, 50)) for x, y, n in rows]
+        weights, squares, step_squares = np.zeros((len(place), 3)), np.full((len(place), 3), 1e-6), np.full((3, 3), 1e-6)
         for _ in range(epochs):
             for x, y, n in rows:
-                scores, step = self._scores(x), self.step + self.barred
+                scores, step = np.array([weights[token].sum(axis=0) for token in x]), self.step + self.barred
+                scores[0, INSIDE] = -1e9
                 forward, backward = [scores[0]], [np.zeros(3)]
                 for s in scores[1:]:
                     forward.append(s + np.logaddexp.reduce(forward[-1][:, None] + step, axis=0))
                 for s in scores[:0:-1]:
                     backward.insert(0, np.logaddexp.reduce(step + s + backward[0], axis=1))
                 total = np.logaddexp.reduce(forward[-1])
-                weight = min(n, 50)
                 for i, token in enumerate(x):
                     slope = -np.exp(forward[i] + backward[i] - total)
                     slope[y[i]] += 1
-                    for f in token:
-                        old = self.weights.get(f, np.zeros(3))
-                        self.weights[f] = move(f, old, weight * slope - 1e-2 * old)
+                    old = weights[token]
+                    slopes = n * slope - 1e-2 * old
+                    squares[token] += slopes * slopes
+                    weights[token] = old + 0.3 * slopes / np.sqrt(squares[token])
                     if i:
                         pair = -np.exp(forward[i - 1][:, None] + step + scores[i] + backward[i] - total)
                         pair[y[i - 1], y[i]] += 1
-                        self.step = move("step", self.step, weight * pair - 1e-2 * self.step)
+                        slopes = n * pair - 1e-2 * self.step
+                        step_squares += slopes * slopes
+                        self.step = self.step + 0.3 * slopes / np.sqrt(step_squares)
+        self.weights = dict(zip(place, weights, strict=True))
         return self
 
-    def tag(self, chain: list[list[str]]) -> list[int]:
-        """Most likely tags, by Viterbi."""
-        scores, step, back = self._scores(chain), self.step + self.barred, []
-        best = scores[0]
+    def tag(self, scores: np.ndarray, first: bool = True, last: bool = True) -> list[int]:
+        """Most likely tags for tokens with these scores, by Viterbi.
+
+        Unless they are the ``first`` or ``last`` of their text, the token before
+        or after is outside.
+        """
+        step, back = self.step + self.barred, []
+        best = scores[0] + (self.barred[OUTSIDE] if first else step[OUTSIDE])
         for s in scores[1:]:
             options = best[:, None] + step
             back.append(options.argmax(axis=0))
             best = options.max(axis=0) + s
-        tags = [int(best.argmax())]
+        tags = [int((best if last else best + step[:, OUTSIDE]).argmax())]
         for choice in reversed(back):
             tags.append(int(choice[tags[-1]]))
         return tags[::-1]
 
+    def undecided(self, scores: np.ndarray) -> np.ndarray:
+        """Which tokens may be part of a secret on the best path.
+
+        A secret is on the best path only if setting all its tokens outside does
+        not improve it.  So a token is outside for certain if every run of tokens
+        around it loses more than the steps into, within and out of it can add.
+        """
+        step = self.step
+        within = max(step[BEGIN, INSIDE], step[INSIDE, INSIDE]) - step[OUTSIDE, OUTSIDE]
+        into = max(0, *(step[:, BEGIN] - step[:, OUTSIDE]))
+        out = max(0, *(step[tag, n] - step[OUTSIDE, n] for tag in (BEGIN, INSIDE) for n in (OUTSIDE, BEGIN)))
+        total = np.concatenate([[0], np.cumsum(scores[:, BEGIN:].max(axis=1) - scores[:, OUTSIDE] + max(0, within))])
+        best = np.maximum.accumulate(total[:0:-1])[::-1] - np.minimum.accumulate(total[:-1])
+        return best + into + out >= -1e-6
+
+    def token_scores(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Scores, starts and ends of all tokens."""
+        if self._tokens is None:
+            weight = lru_cache(65536)(self._weight)
+            self._tokens = _Scores(lambda t: weight(*own_features(t)) + weight(before_feature(t)) + weight(after_feature(t)))
+            self._gaps = _Scores(lambda g: weight(mark_feature(g)))
+        parts = _TOKEN.split(text)
+        ends = np.cumsum(np.fromiter(map(len, parts), dtype=np.int64, count=len(parts)))
+        around = self._tokens.rows(["", *parts[1::2], ""])
+        scores = around[1:-1, :3] + around[:-2, 3:6] + around[2:, 6:] + self._gaps.rows(parts[:-1:2]) + self._weight(file_feature(text))
+        return scores, ends[:-1:2], ends[1::2]
+
     def spans(self, text: str) -> Iterator[tuple[int, int]]:
         """Secrets that the field tags in ``text``."""
-        file = file_feature(text)
-        for chain in chains(text):
+        scores, starts, ends = self.token_scores(text)
+        edges = np.flatnonzero(np.diff(np.concatenate([[0], self.undecided(scores), [0]])))
+        for lo, hi in edges.reshape(-1, 2).tolist():
             start = None
-            for (lo, hi), tag in zip(chain, self.tag([features(text, *t, file) for t in chain]), strict=True):
+            for i, tag in enumerate(self.tag(scores[lo:hi], lo == 0, hi == len(scores)), lo):
                 if tag != INSIDE and start is not None:
-                    yield start, end
+                    yield start, int(ends[i - 1])
                     start = None
                 if tag == BEGIN:
-                    start = lo
-                end = hi
+                    start = int(starts[i])
             if start is not None:
-                yield start, end
+                yield start, int(ends[hi - 1])
 
 
-def labelled_chains(text: str) -> Iterator[tuple[list[list[str]], list[int]]]:
-    """Chains with the tags that the rules give them."""
-    secrets, file = [(s, end) for _, _, end, s in rule_spans(text)], file_feature(text)
-    for chain in chains(text):
+def labelled_chains(text: str, one_in: int = 1) -> Iterator[tuple[bool, list[list[str]], list[int]]]:
+    """(has a secret, features, tags that the rules give) of chains of tokens: all with a secret, one in so many of the others."""
+    secrets, file, parts = [(s, end) for _, _, end, s in rule_spans(text)], file_feature(text), _TOKEN.split(text)
+    ends, tokens = np.cumsum([len(p) for p in parts]).tolist(), ["", *parts[1::2], ""]
+    for first in range(1, len(parts), 2 * CHAIN):
+        chain = range(first, min(first + 2 * CHAIN, len(parts)), 2)
+        near = [s for s in secrets if s[0] < ends[chain[-1]] and ends[first - 1] < s[1]]
+        if not near and zlib.crc32("".join(parts[first : chain[-1] + 1]).encode("utf-8", "replace")) % one_in:
+            continue
         tags, last = [], None
-        for lo, hi in chain:
-            own = next((s for s in secrets if s[0] < hi and lo < s[1]), None)
+        for i in chain:
+            own = next((s for s in near if s[0] < ends[i] and ends[i - 1] < s[1]), None)
             tags.append(OUTSIDE if own is None else INSIDE if own == last else BEGIN)
             last = own
-        yield [features(text, *t, file) for t in chain], tags
+        at = [i // 2 + 1 for i in chain]
+        yield any(tags), [[*own_features(tokens[k]), before_feature(tokens[k - 1]), after_feature(tokens[k + 1]), mark_feature(parts[2 * k - 2]), file] for k in at], tags
 
 
 def fit(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, sample_chains: int = SAMPLE_CHAINS) -> TokenField:
-    """Learn from about ``sample_docs`` documents, chosen by a hash of ``doc_id``, and ``sample_chains`` chains at most."""
-    share = F.xxhash64("doc_id").cast("double") / 2.0**64 + 0.5
-    sample = docs.where(share * docs.count() < sample_docs).select(F.col("text").cast("string"))
+    """Learn from about ``sample_docs`` documents, chosen by a hash of ``doc_id``, and ``sample_chains`` chains at most.
+
+    Up to half of the chains have a secret.  The others are thinned more, and count for those left out.
+    """
+    share, n = F.xxhash64("doc_id").cast("double") / 2.0**64 + 0.5, docs.count()
+    sample = docs.where(share * n < sample_docs).select(F.col("text").cast("string"))
+    one_in = max(1, min(n, sample_docs) // 250)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(0).filter(pc.fill_null(pc.match_substring_regex(batch.column(0), _MAYBE[3]), False))
-            yield pa.RecordBatch.from_arrays([pa.array([json.dumps(c) for t in texts for c in labelled_chains(t.as_py())], pa.string())], ["chain"])
-
-    found = sample.mapInArrow(run, "chain string").groupBy("chain").count()
-    return TokenField().fit([json.loads(r["chain"]) for r in found.orderBy(F.xxhash64("chain"), "chain").limit(sample_chains).collect() for _ in range(min(r["count"], 50))])
+            found = [c for t in batch.column(0).drop_null() for c in labelled_chains(t.as_py(), one_in)]
+            yield pa.RecordBatch.from_arrays([pa.array([c[0] for c in found], pa.bool_()), pa.array([json.dumps(c[1:]) for c in found], pa.string())], ["secret", "chain"])
+
+    counted = sample.mapInArrow(run, "secret boolean, chain string").groupBy("secret", "chain").count()
+    counted = materialize(counted, "secret-chains")
+    total, data = counted.where("not secret").agg(F.sum("count")).first()[0], []
+    for secret in (True, False):
+        rows = counted.where(F.col("secret") == secret).orderBy(F.xxhash64("chain"), "chain").limit(sample_chains // 2).collect()
+        left_out = 1 if secret or not rows else one_in * total / sum(r["count"] for r in rows)
+        chains = [(json.loads(r["chain"]), round(min(r["count"] * left_out, 50))) for r in rows]
+        data += [chain for chain, n in chains for _ in range(n)]
+        if secret:  # once more without the keywords that the rules go by, so that the field learns what secrets look like themselves
+            data += [([[f for f in token if not f.startswith(("before=", "mark="))] for token in x], y) for (x, y), n in chains for _ in range(n)]
+    return TokenField().fit(data)
 
 
 def scan_secrets(docs: DataFrame, field: TokenField) -> DataFrame:
@@ -209,11 +297,10 @@ def scan_secrets(docs: DataFrame, field: TokenField) -> DataFrame:
         for batch in batches:
             maybe = np.array([pc.fill_null(pc.match_substring_regex(batch.column(1), p), False).to_numpy(zero_copy_only=False) for p in _MAYBE])
             found = [[] for _ in range(len(batch))]
-            for i in np.flatnonzero(maybe.any(axis=0)):
-                text = batch.column(1)[i].as_py()
-                spans = rule_spans(text, tuple(maybe[:3, i]))
-                more = field.spans(text) if maybe[3, i] else ()
-                spans += _untouched([("model", lo, hi, lo) for lo, hi in more], spans)
+            for i, value in enumerate(batch.column(1)):
+                text = value.as_py() or ""
+                spans = rule_spans(text, tuple(maybe[:, i]))
+                spans += _untouched([("model", lo, hi, lo) for lo, hi in field.spans(text)], spans)
                 found[i] = [dict(zip(("kind", "start", "end", "secret_start"), s, strict=True)) for s in sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, kind)], ["doc_id", "spans"])
 
