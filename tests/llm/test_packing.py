@@ -61,5 +61,18 @@ def test_neighbours_share_a_topic():
     assert sum(a % 4 == b % 4 for a, b in zip(order, order[1:])) > 30
 
 
+def test_scores_count_every_token_of_the_seed():
+    rng = np.random.default_rng(4)
+    docs = [rng.integers(0, 400, size=n).astype(np.uint32) for n in rng.integers(1, 300, size=60)]
+    rarity, mean = rng.random(400) + 0.1, np.mean([len(d) for d in docs])
+    index = packing.ShardIndex(docs, rarity)
+    for seed in range(60):
+        want = []
+        for d in docs:
+            n = np.bincount(d, minlength=400)[np.unique(docs[seed])]
+            want.append((rarity[np.unique(docs[seed])] * n * 2.2 / (n + 1.2 * (0.25 + 0.75 * len(d) / mean))).sum())
+        np.testing.assert_allclose(index.scores(seed), want, rtol=1e-5)
+
+
 def test_empty_table(spark):
     assert packing.pack(spark.createDataFrame([], "doc_id long, text string")).collect() == []

@@ -2,8 +2,8 @@
 
 Documents are tokenised and dealt into shards.  Every shard has an inverted
 index from token to documents with BM25 weights.  A seed document opens a
-window; the shard's index returns the unused documents that match its most
-telling tokens best, and they fill the window one after another.  The document
+window; the shard's index returns the unused documents that match all its
+tokens best, and they fill the window one after another.  The document
 that crosses the end of a window is cut there and goes on in the next, where it
 is the new seed.  So windows are full; the rest of a shard goes into windows of
 halving size without padding.
@@ -32,8 +32,8 @@ WINDOW = 1024
 END_ID = 0
 #: Tokens per shard, about.
 SHARD_TOKENS = 1_500_000
-#: A seed asks for its most telling tokens only.
-QUERY_TOKENS = 24
+#: Tokens in at least one of so many documents of a shard have a weight for every document instead of a list.
+FREQUENT = 16
 K1, B = 1.2, 0.75
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Texts with neighbouring blanks, or a NUL, are tokenised whole.
@@ -137,14 +137,21 @@ class ShardIndex:
         self.weight = np.concatenate(self.weights)[order]
         self.edge = np.searchsorted(term[order], np.arange(len(rarity) + 1))
         self.unused = np.ones(len(docs), dtype=bool)
+        frequent = np.flatnonzero(np.diff(self.edge) * FREQUENT >= len(docs))
+        self.row = np.full(len(rarity), -1)
+        self.row[frequent] = np.arange(len(frequent))
+        self.rows = np.zeros((len(frequent), len(docs)), dtype=np.float32)
+        for row, t in zip(self.rows, frequent, strict=True):
+            row[self.doc[self.edge[t] : self.edge[t + 1]]] = self.weight[self.edge[t] : self.edge[t + 1]]
 
     def scores(self, seed: int) -> np.ndarray:
-        """BM25 of every document of the shard for the seed's most telling tokens."""
+        """BM25 of every document of the shard for all tokens of the seed."""
         terms = self.terms[seed]
-        if len(terms) > QUERY_TOKENS:
-            terms = terms[np.argpartition(-self.weights[seed], QUERY_TOKENS)[:QUERY_TOKENS]]
-        at = np.concatenate([np.arange(self.edge[t], self.edge[t + 1]) for t in terms])
-        return np.bincount(self.doc[at], weights=self.weight[at], minlength=len(self.unused))
+        row = self.row[terms]
+        rare = terms[row < 0]
+        sizes = self.edge[rare + 1] - self.edge[rare]
+        at = np.repeat(self.edge[rare] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        return self.rows[row[row >= 0]].sum(axis=0) + np.bincount(self.doc[at], weights=self.weight[at], minlength=len(self.unused))
 
 
 def pack_order(docs: list[np.ndarray], rarity: np.ndarray, window: int = WINDOW) -> list[int]:
