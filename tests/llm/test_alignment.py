@@ -62,13 +62,12 @@ def _expected(texts):
 
 
 @pytest.mark.parametrize("slice_bytes", [200, 8 << 20])
-def test_alignment_equals_brute_force(spark, monkeypatch, slice_bytes):
-    monkeypatch.setattr(alignment.words.slices, "__defaults__", (slice_bytes,))
+def test_alignment_equals_brute_force(spark, slice_bytes):
     rng = random.Random(3)
     vocabulary = ["the", "quick", "überall", "naïve", "12.5", "don't", "\n", "", "xylophonist", "字", "<s>"]
     texts = ODD + [" ".join(rng.choices(vocabulary, k=rng.randrange(1, 80))) for _ in range(60)]
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, n_links int").repartition(3)
-    result, counts = alignment.align(docs)
+    result, counts = alignment.align(docs, slice_bytes=slice_bytes)
     rows, held = _expected(texts)
     assert sorted(map(tuple, result.collect())) == rows
     assert {(r["a_id"], r["b_id"]): r["n"] for r in counts.collect()} == held

@@ -36,6 +36,8 @@ from tidewater.llm import words
 from tidewater.session import materialize
 from tidewater.sources.tables import read_table
 
+#: Bytes of text in a slice.
+SLICE_BYTES = 2 << 20
 #: Token ends of one piece of the merge.
 PIECE = 1 << 16
 _SIZES = ["n_a", "n_b", "n_groups", "n_links"]
@@ -187,7 +189,7 @@ def _with_totals(docs: pa.Table, totals: pa.Table) -> pa.Table:
     return out
 
 
-def align(docs: DataFrame, a_vocabulary: str | None = None, b_vocabulary: str | None = None) -> tuple[DataFrame, DataFrame]:
+def align(docs: DataFrame, a_vocabulary: str | None = None, b_vocabulary: str | None = None, slice_bytes: int = SLICE_BYTES) -> tuple[DataFrame, DataFrame]:
     """Alignment of every row, and how often tokens correspond over all rows.
 
     The first table has one row per document: counts of tokens, groups and links,
@@ -204,7 +206,7 @@ def align(docs: DataFrame, a_vocabulary: str | None = None, b_vocabulary: str |
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizers, name = TwoTokenizers(*files.value), TaskContext.get().partitionId() << 32
         for batch in batches:
-            for part in words.slices(batch, text=1):
+            for part in words.slices(batch, text=1, size=slice_bytes):
                 yield _aligned_slice(part.column(0), part.column(1), tokenizers, name)
                 name += 1
 
