@@ -68,7 +68,7 @@ def _brute_asof(trades, quotes):
     return sorted(out, key=repr)
 
 
-def test_asof_equals_brute_force_across_buckets(spark):
+def test_asof_equals_brute_force_across_ranges(spark):
     import random
 
     rnd = random.Random(7)
@@ -76,9 +76,8 @@ def test_asof_equals_brute_force_across_buckets(spark):
     quotes = [(rnd.choice([1, 2, None]), rnd.choice([None] + list(range(0, 50_000, 900))), rnd.choice([None, 1.0, 2.0]), rnd.random()) for _ in range(150)]
     tdf = spark.createDataFrame(trades, TRADES_SCHEMA)
     qdf = spark.createDataFrame(quotes, QUOTES_SCHEMA)
-    for width, per_bucket in ((1_000, None), (7_000, None), (None, 3), (None, 17), (None, temporal.ROWS_PER_BUCKET)):
-        kwargs = {"rows_per_bucket": per_bucket} if per_bucket else {}
-        got = sorted((tuple(r) for r in temporal.asof_join(tdf, qdf, "id", "timestamp", ("bid", "ask"), width, **kwargs).collect()), key=repr)
+    for ranges in (1, 2, 7, 40, 150):
+        got = sorted((tuple(r) for r in temporal.asof_join(tdf, qdf, "id", "timestamp", ("bid", "ask"), ranges).collect()), key=repr)
         assert got == _brute_asof(trades, quotes)
 
 
@@ -107,39 +106,52 @@ def test_one_side_empty(spark):
     assert len(rows) == 4 and all(r.bid is None for r in rows)
 
 
-SMALL_BUCKETS = [
-    (lambda t, q: temporal.asof_join(t, q, "id", "timestamp", ("bid", "ask"), rows_per_bucket=37), market.TRADE_ASOF_QUOTE_SQL),
-    (lambda t, q: temporal.merge_asof(t, q, rows_per_bucket=37), market.MERGE_TRADES_QUOTES_SQL),
-    (lambda t, q: temporal.validity_intervals(q, rows_per_bucket=37), market.QUOTE_VALIDITY_INTERVALS_SQL),
-    (lambda t, q: temporal.interval_join(t, q, rows_per_bucket=37), market.QUOTE_INTERVAL_JOIN_SQL),
-    (lambda t, q: temporal.merge_forward_fill(t, q, rows_per_bucket=37), market.TRADE_QUOTE_FORWARD_FILL_SQL),
+SMALL_RANGES = [
+    (lambda t, q: temporal.asof_join(t, q, "id", "timestamp", ("bid", "ask"), ranges=90), market.TRADE_ASOF_QUOTE_SQL),
+    (lambda t, q: temporal.merge_asof(t, q, ranges=90), market.MERGE_TRADES_QUOTES_SQL),
+    (lambda t, q: temporal.validity_intervals(q, ranges=90), market.QUOTE_VALIDITY_INTERVALS_SQL),
+    (lambda t, q: temporal.interval_join(t, q, ranges=90), market.QUOTE_INTERVAL_JOIN_SQL),
+    (lambda t, q: temporal.merge_forward_fill(t, q, ranges=90), market.TRADE_QUOTE_FORWARD_FILL_SQL),
 ]
 
 
-@pytest.mark.parametrize("case", range(len(SMALL_BUCKETS)))
-def test_hot_keys_split_into_many_buckets_give_the_same_result(spark, case):
+@pytest.mark.parametrize("case", range(len(SMALL_RANGES)))
+def test_hot_keys_split_into_many_ranges_give_the_same_result(spark, case):
     from tests.conftest import table_dir
     from tidewater.sources.tables import read_quotes, read_trades
 
     root = table_dir("sf0.01")
-    op, sql = SMALL_BUCKETS[case]
+    op, sql = SMALL_RANGES[case]
     assert_same(op(read_trades(spark, root), read_quotes(spark, root)), root, sql)
 
 
-def test_adaptive_buckets_split_a_busy_key(spark):
-    rows = [(7, t) for t in range(1000)] + [(1, 5), (1, 900)]
-    df = spark.createDataFrame(rows, "id long, timestamp long")
-    b = temporal.with_buckets(df, "id", "timestamp", None, rows_per_bucket=100)
-    sizes = [r["count"] for r in b.groupBy("id", "_tw_bucket").count().collect()]
-    buckets_of_7 = b.where("id = 7").select("_tw_bucket").distinct().count()
-    assert max(sizes) <= 100 and buckets_of_7 >= 10
+def _range_sizes(spark, rows, key, ranges):
+    saved = temporal.in_ranges(spark.createDataFrame(rows, "id long, timestamp long"), "id", "timestamp", ranges)
+    return [r["count"] for r in saved.where(F.col("id") == key).groupBy("_tw_range").count().collect()]
 
 
-def test_equal_times_leave_the_bucket_width_alone(spark):
-    rows = [(1, T0 + i * 1000) for i in range(2000)]
-    spread = spark.createDataFrame(rows, "id long, timestamp long")
-    tied = spark.createDataFrame(rows + [(2, T0)] * 3, "id long, timestamp long")
-    burst = spark.createDataFrame(rows + [(3, T0 + i) for i in range(1500)], "id long, timestamp long")
-    width = temporal.bucket_width_for(spread, "id", "timestamp", 500)
-    assert temporal.bucket_width_for(tied, "id", "timestamp", 500) == width > 1000
-    assert temporal.bucket_width_for(burst, "id", "timestamp", 500) <= 500
+def test_ranges_split_a_busy_key(spark):
+    sizes = _range_sizes(spark, [(7, t) for t in range(1000)] + [(1, 5), (1, 900)], 7, 10)
+    assert len(sizes) >= 8 and max(sizes) <= 250 and sum(sizes) == 1000
+
+
+def test_a_burst_in_one_key_leaves_the_others_alone(spark):
+    steady = [(1, T0 + i * 300_000) for i in range(4000)]
+    burst = [(2, T0 + i % 1000) for i in range(4000)]
+    alone, beside = _range_sizes(spark, steady, 1, 8), _range_sizes(spark, steady + burst, 1, 16)
+    assert len(beside) <= len(alone) + 2 and min(len(alone), len(beside)) >= 7
+
+
+def test_rows_of_one_time_share_a_range(spark):
+    assert len(_range_sizes(spark, [(1, T0)] * 500 + [(2, T0 + i) for i in range(500)], 1, 8)) == 1
+
+
+def test_cost_report_days_are_utc_in_any_session(spark, sf001):
+    rows = market.trade_cost_report(spark, sf001).select("id", "day", "n_trades")
+    utc = sorted(map(tuple, rows.collect()), key=str)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        assert sorted(map(tuple, market.trade_cost_report(spark, sf001).select("id", "day", "n_trades").collect()), key=str) == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -1,16 +1,13 @@
 """Time-series alignment: as-of joins, event merges, validity intervals, forward fill.
 
-All operators share one plan shape.  Rows with a usable key and time are cut
-into ``(key, time bucket)`` partitions, so one busy instrument never lands
-whole in a single task.  By default the bucket width adapts to the data: the
-time range gives a few buckets per core, and counts per key and bucket narrow
-them until the fullest holds about ``rows_per_bucket`` rows.  The width is a
-literal in the plan, so bucketing adds no join.  Inside a partition a running window answers "latest
-candidate at or before this row"; the answer from all earlier buckets of the
-same key comes from a small per-bucket summary (one row per non-empty
-``(key, bucket)``), carried forward with a window over buckets and joined back
-on ``(key, bucket)``.  That join reuses the window's hash partitioning, so the
-large side is not shuffled again for it.
+All operators share one plan shape, a prefix scan over ranges.  Rows with a
+usable key and time are split into ranges of (key, time) with about equally
+many rows each and saved with their range number, so a busy instrument, or one
+burst of it, takes as many ranges as its rows fill and changes nothing for the
+others.  Inside a range a running window answers "latest candidate at or before
+this row".  Only the last key of a range can go on in the next one, so a single
+row per range carries its latest values over; that table has as many rows as
+there are ranges and is broadcast.
 
 "Latest" is ``max(struct(time, v1, v2, ...))``: the greatest time wins, ties go
 to the greatest first value, then the second, and nulls rank lowest.  Rows
@@ -20,55 +17,51 @@ whose key or time is null take no part and pass through with null matches.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKET = None  # adaptive per key
-ROWS_PER_BUCKET = 1_000_000
+from tidewater.session import materialize
 
-_B = "_tw_bucket"
+_R = "_tw_range"
 
 
-def bucket_width_for(valid: DataFrame, key: str, time: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
-    """A bucket width (in time units) from small aggregate jobs.
+def in_ranges(valid: DataFrame, key: str, time: str, ranges: int | None = None) -> DataFrame:
+    """Save the rows with the number of their (key, time) range; numbers rise with key, then time.
 
-    The time range first splits into a few buckets per core, so small inputs still
-    spread over the cluster.  While some key has more than ``rows_per_bucket`` rows
-    in a bucket, buckets get narrower in proportion to the time those rows span.
-    Rows at one and the same time cannot be split and are left alone.
+    Rows of one key and time share a range.  There are as many ranges as shuffle
+    partitions unless ``ranges`` says otherwise.
     """
-    lo, hi = valid.agg(F.min(time), F.max(time)).first()
-    if lo is None:
-        return 1
-    width = max(1, (hi - lo + 1) // (4 * valid.sparkSession.sparkContext.defaultParallelism))
-    span = F.max(time) - F.min(time)
-    while width > 1:
-        buckets = valid.groupBy(key, F.floor(F.col(time) / F.lit(width))).agg(F.count(F.lit(1)).alias("n"), span.alias("span"))
-        full = buckets.where((F.col("n") > rows_per_bucket) & (F.col("span") > 0))
-        narrower = full.agg(F.min(F.floor((F.col("span") + 1) * rows_per_bucket / F.col("n")))).first()[0]
-        if narrower is None:
-            break
-        width = max(1, int(narrower))
-    return width
-
-
-def with_buckets(valid: DataFrame, key: str, time: str, bucket_width: int | None = DEFAULT_BUCKET, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
-    """Add the bucket index of each row: ``floor(time / width)``, with a given ``bucket_width`` or,
-    when it is None, one sized from the data by :func:`bucket_width_for`.  Buckets are
-    contiguous time ranges, so their index orders them in time within a key."""
-    width = bucket_width if bucket_width is not None else bucket_width_for(valid, key, time, rows_per_bucket)
-    return valid.withColumn(_B, F.floor(F.col(time) / F.lit(width)).cast("long"))
-
-
-def latest_at_or_before(
-    rows: DataFrame,
-    key: str,
-    time: str,
-    candidates: Mapping[str, Column],
-    bucket_width: int | None = DEFAULT_BUCKET,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
-) -> DataFrame:
+    n = ranges or int(valid.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return materialize(valid.repartitionByRange(n, key, time).withColumn(_R, F.spark_partition_id()), "time-ranges")
+
+
+def _range_edges(saved: DataFrame, key: str, last: bool, *values: Column) -> DataFrame:
+    """One row per range: its last (or first) key with aggregates over the rows of that key."""
+    per_key = saved.groupBy(_R, key).agg(*values)
+    at_edge = Window.partitionBy(_R).orderBy(F.desc(key) if last else F.asc(key))
+    return per_key.withColumn("_tw_n", F.row_number().over(at_edge)).where("_tw_n = 1").drop("_tw_n")
+
+
+def _carried_over(saved: DataFrame, key: str, time: str, names: list[str]) -> DataFrame:
+    """For each range that may go on with the last key of the range before it: that key and its latest candidates."""
+    times = [F.max(F.when(F.col(n).isNotNull(), F.col(time))).alias(f"_t_{n}") for n in names]
+    edges = _range_edges(saved, key, True, *times)
+    # the few rows at those times hold the values
+    at_time = {n: F.col(time) == F.col(f"_t_{n}") for n in names}
+    rows = saved.join(F.broadcast(edges), [_R, key]).where(reduce(lambda a, b: a | b, [F.coalesce(c, F.lit(False)) for c in at_time.values()]))
+    latest = rows.select(_R, *[F.max(F.when(c, F.col(n))).over(Window.partitionBy(_R)).alias(n) for n, c in at_time.items()]).distinct()
+    so_far = Window.partitionBy(key).orderBy(_R)
+    return (
+        edges.select(_R, key)
+        .join(latest, _R, "left")
+        .select(F.lead(_R).over(Window.orderBy(_R)).alias(_R), key, *[F.max(n).over(so_far).alias(f"_carry_{n}") for n in names])
+        .where(F.col(_R).isNotNull())
+    )
+
+
+def latest_at_or_before(rows: DataFrame, key: str, time: str, candidates: Mapping[str, Column], ranges: int | None = None) -> DataFrame:
     """Add one struct column per candidate: the greatest candidate struct offered
     by any row with the same ``key`` and a ``time`` at or before this row's.
 
@@ -78,55 +71,32 @@ def latest_at_or_before(
     """
     names = list(candidates)
     usable = F.col(key).isNotNull() & F.col(time).isNotNull()
-    valid = with_buckets(rows.where(usable), key, time, bucket_width, rows_per_bucket)
-    for name, expr in candidates.items():
-        valid = valid.withColumn(name, expr)
-
-    ordered = Window.partitionBy(key, _B).orderBy(time)
-    in_bucket = ordered.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    whole_bucket = ordered.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    # one Window operator computes both frames: the running latest and the bucket's overall latest
-    windowed = valid.select(
-        *[c for c in valid.columns if c not in names],
-        *[F.max(name).over(in_bucket).alias(name) for name in names],
-        *[F.max(name).over(whole_bucket).alias(f"_bmax_{name}") for name in names],
-    )
-
-    # one row per non-empty (key, bucket), taken from the windowed rows: no second scan of the input,
-    # and a grouping (not a struct aggregate) that needs no extra shuffle
-    per_bucket = windowed.select(key, _B, *[f"_bmax_{n}" for n in names]).distinct()
-    earlier = Window.partitionBy(key).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_bucket.select(key, _B, *[F.max(f"_bmax_{n}").over(earlier).alias(f"_carry_{n}") for n in names])
-
-    joined = windowed.join(carried, [key, _B], "left")
-    out = joined.select(
-        *[c for c in rows.columns],
-        *[F.coalesce(F.col(n), F.col(f"_carry_{n}")).alias(n) for n in names],
-    )
-    nulls = rows.where(~usable).select(
-        *rows.columns, *[F.lit(None).cast(out.schema[n].dataType).alias(n) for n in names]
-    )
+    saved = in_ranges(rows.where(usable), key, time, ranges)
+    offered = saved.select("*", *[expr.alias(name) for name, expr in candidates.items()])
+    in_range = Window.partitionBy(_R, key).orderBy(time).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    windowed = offered.select(*saved.columns, *[F.max(name).over(in_range).alias(name) for name in names])
+    joined = windowed.join(F.broadcast(_carried_over(offered, key, time, names)), [_R, key], "left")
+    out = joined.select(*rows.columns, *[F.coalesce(F.col(n), F.col(f"_carry_{n}")).alias(n) for n in names])
+    nulls = rows.where(~usable).select(*rows.columns, *[F.lit(None).cast(out.schema[n].dataType).alias(n) for n in names])
     return out.unionByName(nulls)
 
 
-def next_later_time(
-    rows: DataFrame, key: str, time: str, out_col: str, bucket_width: int | None = DEFAULT_BUCKET, rows_per_bucket: int = ROWS_PER_BUCKET
-) -> DataFrame:
+def next_later_time(rows: DataFrame, key: str, time: str, out_col: str, ranges: int | None = None) -> DataFrame:
     """Add ``out_col``: the smallest ``time`` of the same ``key`` strictly after this row's.
 
     Rows sharing a key and time get the same value.  Rows with a null key or
     time get null and do not count as later rows of anything.
     """
     usable = F.col(key).isNotNull() & F.col(time).isNotNull()
-    valid = with_buckets(rows.where(usable), key, time, bucket_width, rows_per_bucket)
-    # Strictly-later rows within the bucket come first in descending order, so the frame only grows
+    saved = in_ranges(rows.where(usable), key, time, ranges)
+    # Strictly-later rows within the range come first in descending order, so the frame only grows
     # and each row is added once.  Times are integral (epoch milliseconds): one unit is "strictly".
-    after = Window.partitionBy(key, _B).orderBy(F.desc(time)).rangeBetween(Window.unboundedPreceding, -1)
-    windowed = valid.withColumn("_tw_next", F.min(time).over(after))
-    per_bucket = valid.groupBy(key, _B).agg(F.min(time).alias("_tw_first"))
-    later = Window.partitionBy(key).orderBy(F.desc(_B)).rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_bucket.select(key, _B, F.min("_tw_first").over(later).alias("_tw_carry"))
-    joined = windowed.join(carried, [key, _B], "left")
+    after = Window.partitionBy(_R, key).orderBy(F.desc(time)).rangeBetween(Window.unboundedPreceding, -1)
+    windowed = saved.withColumn("_tw_next", F.min(time).over(after))
+    # the next range starts later: rows of one time are never in two ranges
+    first = _range_edges(saved, key, False, F.min(time).alias("_tw_carry"))
+    carried = first.select(F.lag(_R).over(Window.orderBy(_R)).alias(_R), key, "_tw_carry").where(F.col(_R).isNotNull())
+    joined = windowed.join(F.broadcast(carried), [_R, key], "left")
     out = joined.select(*rows.columns, F.coalesce("_tw_next", "_tw_carry").alias(out_col))
     nulls = rows.where(~usable).withColumn(out_col, F.lit(None).cast(out.schema[out_col].dataType))
     return out.unionByName(nulls)
@@ -155,8 +125,7 @@ def merge_asof(
     time: str = "timestamp",
     left_values: tuple[str, ...] = ("price", "quantity"),
     right_values: tuple[str, ...] = ("bid", "ask"),
-    bucket_width: int | None = DEFAULT_BUCKET,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    ranges: int | None = None,
 ) -> DataFrame:
     """One row per input row of either side, each carrying the latest row of both
     sides with the same key at or before its own time (its own row included).
@@ -170,7 +139,7 @@ def merge_asof(
         "_tw_l": F.when(is_l, F.struct(F.col(time).alias("t"), *[F.col(c) for c in left_values])),
         "_tw_r": F.when(~is_l, F.struct(F.col(time).alias("t"), *[F.col(c) for c in right_values])),
     }
-    matched = latest_at_or_before(events, key, time, cands, bucket_width, rows_per_bucket)
+    matched = latest_at_or_before(events, key, time, cands, ranges)
     return matched.select(
         key,
         time,
@@ -185,8 +154,7 @@ def asof_join(
     key: str,
     time: str,
     right_values: tuple[str, ...],
-    bucket_width: int | None = DEFAULT_BUCKET,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Every left row with the values of the latest right row of the same key at or before it.
 
@@ -198,7 +166,7 @@ def asof_join(
     events = _tagged_union(left, right.select(key, time, *right_values), key, time, left_values, list(right_values))
     is_l = F.col("_tw_side") == "L"
     cands = {"_tw_r": F.when(~is_l, F.struct(F.col(time).alias("t"), *[F.col(c) for c in right_values]))}
-    matched = latest_at_or_before(events, key, time, cands, bucket_width, rows_per_bucket).where(is_l)
+    matched = latest_at_or_before(events, key, time, cands, ranges).where(is_l)
     return matched.select(key, time, *left_values, *[F.col(f"_tw_r.{c}").alias(c) for c in right_values])
 
 
@@ -207,8 +175,7 @@ def forward_fill(
     key: str,
     time: str,
     value_cols: tuple[str, ...],
-    bucket_width: int | None = DEFAULT_BUCKET,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Fill each value column separately with the last non-null value of the same key.
 
@@ -220,7 +187,7 @@ def forward_fill(
         f"_tw_f_{c}": F.when(F.col(c).isNotNull(), F.struct(F.col(time).alias("t"), F.col(c).alias("v")))
         for c in value_cols
     }
-    filled = latest_at_or_before(events, key, time, cands, bucket_width, rows_per_bucket)
+    filled = latest_at_or_before(events, key, time, cands, ranges)
     return filled.select(
         *[
             F.coalesce(F.col(c), F.col(f"_tw_f_{c}.v")).alias(c) if c in value_cols else F.col(c)
@@ -236,13 +203,12 @@ def merge_forward_fill(
     time: str = "timestamp",
     left_values: tuple[str, ...] = ("price", "quantity"),
     right_values: tuple[str, ...] = ("bid", "ask"),
-    bucket_width: int | None = DEFAULT_BUCKET,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Union both sides (padding the other side's values with null), then forward-fill every value column."""
     events = _tagged_union(left, right, key, time, list(left_values), list(right_values))
     events = events.select(key, time, *right_values, *left_values)
-    return forward_fill(events, key, time, tuple(right_values) + tuple(left_values), bucket_width, rows_per_bucket)
+    return forward_fill(events, key, time, tuple(right_values) + tuple(left_values), ranges)
 
 
 def validity_intervals(
@@ -250,11 +216,10 @@ def validity_intervals(
     key: str = "id",
     time: str = "timestamp",
     out_col: str = "next_timestamp",
-    bucket_width: int | None = DEFAULT_BUCKET,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Each row with the time of the next later row of its key: the end of its validity interval."""
-    return next_later_time(quotes, key, time, out_col, bucket_width, rows_per_bucket)
+    return next_later_time(quotes, key, time, out_col, ranges)
 
 
 def interval_join(
@@ -263,8 +228,7 @@ def interval_join(
     key: str = "id",
     time: str = "timestamp",
     interval_values: tuple[str, ...] = ("bid", "ask"),
-    bucket_width: int | None = DEFAULT_BUCKET,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Left-join each point to every interval row ``[start, next start)`` of its key that contains it.
 
@@ -274,10 +238,10 @@ def interval_join(
     are attached with an equi-join on ``(key, start)``.
     """
     point_cols = [c for c in points.columns]
-    iv = validity_intervals(intervals.select(key, time, *interval_values), key, time, "next_quote_timestamp", bucket_width, rows_per_bucket)
+    iv = validity_intervals(intervals.select(key, time, *interval_values), key, time, "next_quote_timestamp", ranges)
     iv = iv.where(F.col(key).isNotNull() & F.col(time).isNotNull())
     starts = intervals.select(key, time).where(F.col(key).isNotNull() & F.col(time).isNotNull())
-    located = asof_join(points, starts.withColumn("quote_timestamp", F.col(time)), key, time, ("quote_timestamp",), bucket_width, rows_per_bucket)
+    located = asof_join(points, starts.withColumn("quote_timestamp", F.col(time)), key, time, ("quote_timestamp",), ranges)
     right = iv.select(
         F.col(key).alias("_tw_k"),
         F.col(time).alias("_tw_start"),

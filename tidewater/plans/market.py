@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions.marks import utc_date
 from tidewater.operators import temporal
 from tidewater.sources.tables import read_quotes, read_trades
 
@@ -129,7 +130,7 @@ def trade_cost_report(spark: SparkSession, root: str) -> DataFrame:
     trades = trade_asof_quote(spark, root).select("id", "timestamp", *[known(c).alias(c) for c in values]).dropna(subset=["id", "timestamp", "price", "quantity"])
     quoted, price = F.col("bid").isNotNull() & F.col("ask").isNotNull(), F.col("price")
     outside = (price < F.least("bid", "ask")) | (price > F.greatest("bid", "ask"))
-    return trades.groupBy("id", F.to_date(F.timestamp_millis("timestamp")).alias("day")).agg(
+    return trades.groupBy("id", utc_date(F.timestamp_millis("timestamp")).alias("day")).agg(
         F.count(F.lit(1)).alias("n_trades"),
         F.sum("quantity").alias("volume"),
         F.try_divide(F.sum(price * F.col("quantity")), F.sum("quantity")).alias("vwap"),
