@@ -4,13 +4,17 @@ A plain Parquet table cannot be updated in place, so an index or ledger is a
 folder of numbered versions.  Writers always produce the next version from the
 current one and never overwrite a path that is being read; readers take the
 highest version that finished writing.  One writer per table is assumed.
+
+A table that is upserted by key is split into parts by a hash of the key.  A new
+version then holds only the parts that the batch's keys fall in; the others are
+read from the versions that wrote them last.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +24,10 @@ from pyspark.sql import types as T
 from tidewater.operators.relational import latest_by_key
 
 _VERSION = re.compile(r"^v=(\d+)(?:-[0-9a-f]+)?$")
+_PART_COLUMN = "tw_part"
+_PART = re.compile(rf"^{_PART_COLUMN}=(\d+)-(\d+)$")
+#: Average size from which a table is split further, and versions over which its parts may be spread.
+PART_BYTES, MOST_VERSIONS = 256 << 20, 200
 
 
 def _fs(spark: SparkSession, path: str):
@@ -116,6 +124,69 @@ def keyed_upsert(
     return kept.unionByName(inc)
 
 
+class KeyedTable:
+    """A table with one row per key, stored as parts that each have versions of their own.
+
+    Version ``n`` is the folder ``<path>/v=<n>`` with a folder ``tw_part=<parts>-<part>``
+    for every part it wrote.  A version with another number of parts holds the whole
+    table.  An empty table ``<path>/columns`` keeps names and types.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], parts: int | None = None, part_bytes: int = PART_BYTES):
+        self.spark, self.path, self.keys = spark, path.rstrip("/"), list(keys)
+        self.parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+        self.part_bytes = part_bytes
+
+    def _layout(self) -> tuple[int, int, dict[int, str], int]:
+        """Next version, number of parts, the current folder of each part, and how many versions they lie in."""
+        versions = _completed_folders(self.spark, self.path, _VERSION)
+        parts, folders, used = 0, {}, 0
+        for n in sorted(versions, reverse=True):
+            fs, folder = _fs(self.spark, versions[n])
+            written = [(st.getPath().toString(), m) for st in fs.listStatus(folder) if (m := _PART.match(st.getPath().getName()))]
+            own = int(written[0][1].group(1)) if written else parts
+            if parts and own != parts:
+                break
+            parts, used = own, used + 1
+            for path, m in written:
+                folders.setdefault(int(m.group(2)), path)
+        return max(versions, default=-1) + 1, parts, folders, used
+
+    def _read(self, folders: Iterable[str]) -> DataFrame:
+        schema = self.spark.read.parquet(f"{self.path}/columns").schema
+        folders = list(folders)
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+
+    def current(self) -> DataFrame:
+        """The table's rows; fails if nothing was ever loaded."""
+        return self._read(self._layout()[2].values())
+
+    def upsert(self, incoming: DataFrame, order: Sequence[str] = (), latest_wins: bool = False) -> int:
+        """Apply :func:`keyed_upsert` and return the new version; only parts that hold one of the keys are rewritten.
+
+        Once the parts have outgrown ``part_bytes`` on average, or lie in very many
+        versions, the whole table is written again, in more parts if they are too large.
+        """
+        version, parts, folders, used = self._layout()
+        fs, columns_written = _fs(self.spark, f"{self.path}/columns/_SUCCESS")
+        if not fs.exists(columns_written):
+            incoming.limit(0).write.mode("overwrite").parquet(f"{self.path}/columns")
+        columns = self._read([]).schema
+        incoming = incoming.select(*[F.col(f.name).cast(f.dataType) for f in columns])
+        size = sum(fs.getContentSummary(_fs(self.spark, f)[1]).getLength() for f in folders.values())
+        whole = not parts or used > MOST_VERSIONS or size > parts * self.part_bytes
+        if whole:
+            parts = max(parts or self.parts, 2 * size // self.part_bytes)
+        part = F.pmod(F.xxhash64(*self.keys), F.lit(parts))
+        if not whole:
+            touched = {r[0] for r in incoming.select(part).distinct().collect()}  # at most one number per part
+            folders = {p: f for p, f in folders.items() if p in touched}
+        merged = keyed_upsert(self._read(folders.values()), incoming, self.keys, order, latest_wins)
+        named = merged.withColumn(_PART_COLUMN, F.concat(F.lit(f"{parts}-"), part))
+        named.repartition(_PART_COLUMN).write.partitionBy(_PART_COLUMN).parquet(_fresh_folder(self.spark, f"{self.path}/v={version}"))
+        return version
+
+
 def document_id(keys: Sequence[str]):
     """A stable document id for a composite key: SHA-256 of the key as JSON (nulls kept)."""
     return F.sha2(F.to_json(F.struct(*[F.col(k) for k in keys]), {"ignoreNullFields": "false"}), 256)
@@ -146,13 +217,12 @@ def list_data_files(spark: SparkSession, folder: str) -> list[str]:
 
 def stage_to_target(
     staged: DataFrame,
-    target: VersionedTable,
-    keys: Sequence[str],
+    target: KeyedTable,
     batch_name: str,
     task_name: str,
     target_schema: T.StructType | None = None,
 ) -> int:
-    """Load a staging table into a versioned target under a batch and task name.
+    """Load a staging table into a keyed target under a batch and task name.
 
     Staged rows are cast to the target schema, stamped with the batch and task,
     reduced to one row per key, and upserted: a staged key replaces the target
@@ -164,5 +234,4 @@ def stage_to_target(
         F.lit(batch_name).alias("batch_name"),
         F.lit(task_name).alias("task_name"),
     )
-    current = target.current() if target.versions() else target.spark.createDataFrame([], typed.schema)
-    return target.write(keyed_upsert(current, typed, keys))
+    return target.upsert(typed)

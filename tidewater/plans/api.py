@@ -323,7 +323,7 @@ def api_ingest_load(spark: SparkSession, root: str, now: str = INGEST_NOW) -> Da
     Returns one row per loaded table: staged rows and target rows.
     """
     from tidewater.operators import ledger as ledger_ops
-    from tidewater.operators.upsert import VersionedTable, stage_to_target
+    from tidewater.operators.upsert import KeyedTable, VersionedTable, stage_to_target
     from tidewater.plans.forum import _ledger_step, load_staging
 
     work = scratch_path(spark, "api-ingest")
@@ -337,9 +337,9 @@ def api_ingest_load(spark: SparkSession, root: str, now: str = INGEST_NOW) -> Da
         def run():
             landed = write_bridge(frame, f"{work}/landing/{name}")
             staged = load_staging(landed, f"{work}/staging/{name}")
-            target = VersionedTable(spark, f"{work}/target/{name}")
-            n = stage_to_target(staged, target, keys, INGEST_BATCH, name, frame.schema)
-            return name, staged.count(), spark.read.parquet(target.version_path(n)).count()
+            target = KeyedTable(spark, f"{work}/target/{name}", keys)
+            stage_to_target(staged, target, INGEST_BATCH, name, frame.schema)
+            return name, staged.count(), target.current().count()
 
         return run
 

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from tidewater.functions.marks import mark_label, mark_millis, minus_seconds, utc_date, utc_hour
 from tidewater.operators import ledger as ledger_ops
 from tidewater.operators.relational import empty_if_null, latest_by_key, lookup_rows, rows_to_json
-from tidewater.operators.upsert import VersionedTable, keyed_upsert, list_data_files, move_files
+from tidewater.operators.upsert import KeyedTable, VersionedTable, list_data_files, move_files
 from tidewater.session import scratch_path
 from tidewater.sources import files
 from tidewater.sources.tables import read_table
@@ -275,9 +275,9 @@ def publish(
     export_dir = f"{run.in_progress}/{opened['label']}"
     files.write_json_lines(extract, export_dir)
 
-    index = VersionedTable(spark, run.index, extract.schema)
+    index = KeyedTable(spark, run.index, keys)
     exported = files.read_json_lines(spark, export_dir, extract.schema)
-    index.write(keyed_upsert(index.current(), exported, keys))
+    index.upsert(exported)
     move_files(spark, list_data_files(spark, export_dir), f"{run.completed}/{opened['label']}")
 
     _ledger_step(spark, store, batch_name, "POST", now)
