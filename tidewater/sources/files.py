@@ -3,7 +3,8 @@
 CSV is written RFC 4180 style (quotes doubled), with no trimming, so quotes,
 commas, newlines, CRLF, tabs and surrounding blanks survive.  A null is written
 as an empty unquoted field and an empty string as ``""``; on read the quoted
-empty is mapped through a private marker so the two stay apart.
+empty is mapped through a marker, one NUL, so the two stay apart.  Texts of NULs
+alone are written with one more.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import zipfile
 from collections.abc import Iterator
 from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,15 +31,22 @@ _COMMON = {
     "ignoreTrailingWhiteSpace": False,
     "timestampFormat": TIMESTAMP_FORMAT,
     "encoding": "UTF-8",
+    "lineSep": "\n",  # stated, since a reader would otherwise guess it from a line break inside a text
 }
 
 
+def _is_nuls(name: str) -> Column:
+    return F.col(name).startswith(_EMPTY_MARK) & (F.replace(F.col(name), F.lit(_EMPTY_MARK), F.lit("")) == "")
+
+
 def write_csv(df: DataFrame, path: str, header: bool = True, single_file: bool = False, mode: str = "overwrite") -> None:
     """Write UTF-8 CSV, replacing earlier output by default.  ``single_file`` merges to one file (serial; only on request)."""
+    texts = {f.name: F.when(_is_nuls(f"`{f.name}`"), F.concat(f"`{f.name}`", F.lit(_EMPTY_MARK))).otherwise(F.col(f"`{f.name}`")) for f in df.schema if f.dataType == T.StringType()}
+    df = df.withColumns(texts) if texts else df
     out = df.coalesce(1) if single_file else df
     (
         out.write.mode(mode)
-        .options(header=header, nullValue="", emptyValue='""', lineSep="\n", **_COMMON)
+        .options(header=header, nullValue="", emptyValue='""', **_COMMON)
         .csv(path)
     )
 
@@ -52,7 +60,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool
     )
     return raw.select(
         *[
-            F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            F.when(_is_nuls(f.name), F.expr(f"substring(`{f.name}`, 2)")).otherwise(F.col(f.name)).alias(f.name)
             if isinstance(f.dataType, T.StringType)
             else F.col(f.name)
             for f in schema.fields

@@ -2,8 +2,8 @@
 
 The stream's checkpoint remembers which files were read, and the file sink which
 batches were written, so a restarted job neither repeats nor loses a row.  The
-index keeps every version that arrived; reading it takes the latest per key.
-Files are moved to the completed folder once the stream has ended.
+index keeps every version that arrived, with the name of its file; reading it takes
+the latest per key.  Files are moved to the completed folder once the index has them.
 """
 
 from __future__ import annotations
@@ -19,12 +19,15 @@ from tidewater.operators.relational import latest_by_key
 from tidewater.operators.upsert import list_data_files, move_files
 
 
+ORIGIN = "source_file"
+
+
 def read_landed_json_stream(spark: SparkSession, in_progress: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream JSON-lines files from ``in_progress``."""
+    """Stream JSON-lines files from ``in_progress``; ``source_file`` names each row's file."""
     reader = spark.readStream.schema(schema).option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.json(in_progress)
+    return reader.json(in_progress).select("*", F.col("_metadata.file_name").alias(ORIGIN))
 
 
 def start_landed_upsert(stream: DataFrame, index: str, checkpoint: str, processing_time: str | None = None) -> StreamingQuery:
@@ -36,12 +39,18 @@ def start_landed_upsert(stream: DataFrame, index: str, checkpoint: str, processi
 
 def current_rows(spark: SparkSession, index: str, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The latest version of every key in the index."""
-    return latest_by_key(spark.read.parquet(index), list(keys), list(order))
-
-
-def retire_processed(spark: SparkSession, checkpoint: str, in_progress: str, completed: str) -> int:
-    """Move the files that an ended stream has read from ``in_progress`` to ``completed``; returns how many."""
-    log = spark.read.text(f"{checkpoint}/sources/0").select(F.get_json_object("value", "$.path").alias("path"))
-    read = log.where("path is not null").select(F.element_at(F.split("path", "/"), -1).alias("name")).distinct()
-    there = spark.createDataFrame([(p, p.rsplit("/", 1)[-1]) for p in list_data_files(spark, in_progress)], "file string, name string")
-    return len(move_files(spark, [r["file"] for r in there.join(read, "name", "left_semi").collect()], completed))
+    return latest_by_key(spark.read.parquet(index).drop(ORIGIN), list(keys), list(order))
+
+
+def retire_processed(spark: SparkSession, index: str, in_progress: str, completed: str) -> int:
+    """Move the files whose rows are in the index from ``in_progress`` to ``completed``, and those without rows; returns how many."""
+    there = {p.rsplit("/", 1)[-1]: p for p in list_data_files(spark, in_progress)}
+    if not there:
+        return 0
+    names = spark.createDataFrame([(n,) for n in there], f"{ORIGIN} string")
+    kept = spark.read.parquet(index).select(ORIGIN)
+    unread = [r[0] for r in names.join(kept, ORIGIN, "left_anti").collect()]
+    if unread:
+        rows = spark.read.text([there[n] for n in unread]).where(F.trim("value") != "")
+        unread = [r[0] for r in rows.select("_metadata.file_name").distinct().collect()]
+    return len(move_files(spark, [p for n, p in there.items() if n not in unread], completed))
