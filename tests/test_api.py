@@ -84,6 +84,21 @@ def test_crawl_replays_every_reachable_endpoint(spark, sf001):
     assert sorted(r.landing_path for r in one) == ["/land/a.json", "/land/b.json"]
 
 
+def test_every_body_lies_at_its_landing_path(spark, tmp_path):
+    from tidewater.sources.rest import crawl, land_bodies
+
+    class Pages:
+        def __call__(self, path, headers):
+            return (404, None) if path.endswith("/gone") else (200, '{"result": {"é": [{"link": "%s/x?p=1", "other": "/gone"}]}}' % path)
+
+    lists = spark.createDataFrame([(f"/l{i}",) for i in range(20)], "request_path string")
+    fetched = crawl(lists, Pages(), ["link", "other"], landing_root=f"file:{tmp_path}/land")
+    land_bodies(fetched)
+    rows = fetched.collect()
+    files = {str(p): p.read_text(encoding="utf-8") for p in (tmp_path / "land").rglob("*.json")}
+    assert len(rows) == 41 and files == {r["landing_path"].removeprefix("file:"): r["body"] for r in rows if r["body"] is not None}
+
+
 def test_odd_envelopes_do_not_fail(spark):
     from tidewater.operators import nested
 

@@ -11,13 +11,16 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import re
 import time
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
 
 from tidewater.session import materialize
 
@@ -108,6 +111,43 @@ def fetch(
     return paths.mapInPandas(run, FETCH_SCHEMA)
 
 
+class _BodyWriter(DataSourceArrowWriter):
+    """Writes every row's body at its landing path, from the task that holds the row."""
+
+    def write(self, iterator: Iterator[pa.RecordBatch]) -> WriterCommitMessage:
+        from pyarrow.fs import FileSystem
+
+        for batch in iterator:
+            for target, body in zip(batch.column("landing_path").to_pylist(), batch.column("body").to_pylist(), strict=True):
+                system, path = FileSystem.from_uri(re.sub(r"^file:/+", "/", target))
+                system.create_dir(path.rpartition("/")[0], recursive=True)
+                with system.open_output_stream(path) as out:
+                    out.write(body.encode())
+        return WriterCommitMessage()
+
+
+class LandedBodies(DataSource):
+    """Sink that puts one file per row; Spark's own file sinks choose the file names themselves."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "landed_bodies"
+
+    def writer(self, schema: T.StructType, overwrite: bool) -> DataSourceArrowWriter:
+        return _BodyWriter()
+
+
+def land_bodies(fetched: DataFrame) -> None:
+    """Write the body of every response at its ``landing_path``; responses without a body leave no file.
+
+    The paths are absolute, or URIs of a file system that PyArrow knows and every
+    executor reaches.  A body fetched again replaces the file.
+    """
+    fetched.sparkSession.dataSource.register(LandedBodies)
+    landed = fetched.select("landing_path", "body").where(F.col("body").isNotNull())
+    landed.write.format("landed_bodies").mode("append").save()
+
+
 def links_of(fetched: DataFrame, link_fields: Sequence[str]) -> DataFrame:
     """Distinct link paths named by ``link_fields`` in the records under the first key of each body."""
     from tidewater.operators.nested import unwrap
@@ -120,11 +160,12 @@ def links_of(fetched: DataFrame, link_fields: Sequence[str]) -> DataFrame:
 def crawl(lists: DataFrame, transport, link_fields: Sequence[str], headers: dict[str, str] | None = None, landing_root: str = "landing") -> DataFrame:
     """Fetch list pages, then every child endpoint linked from their records; all calls in one table.
 
-    Every page is fetched once and saved.  Pages that could not be fetched are
-    logged, since their children stay unknown.
+    Every page and child is fetched once and saved; :func:`land_bodies` then writes
+    the bodies as files.  Pages that could not be fetched are logged, since their
+    children stay unknown.
     """
     pages = materialize(fetch(lists, transport, headers, landing_root).withColumn("level", F.lit(0)), "list-pages")
     if missing := pages.where((F.col("http_status") == 429) | (F.col("http_status") >= 500)).count():
         log.warning("%d list pages could not be fetched; their children are missing", missing)
-    children = fetch(links_of(pages, link_fields), transport, headers, landing_root).withColumn("level", F.lit(1))
+    children = materialize(fetch(links_of(pages, link_fields), transport, headers, landing_root).withColumn("level", F.lit(1)), "child-endpoints")
     return pages.unionByName(children)
