@@ -68,11 +68,6 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool
     )
 
 
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Headered CSV with inferred types, for ad-hoc landings whose schema is unknown."""
-    return spark.read.options(header=True, inferSchema=True, multiLine=True, escape='"').csv(path)
-
-
 def write_json_lines(df: DataFrame, path: str, single_file: bool = False, compression: str | None = None) -> None:
     """Export as JSON lines, replacing earlier output; nulls are written as absent fields."""
     out = df.coalesce(1) if single_file else df
