@@ -99,6 +99,18 @@ def test_every_body_lies_at_its_landing_path(spark, tmp_path):
     assert len(rows) == 41 and files == {r["landing_path"].removeprefix("file:"): r["body"] for r in rows if r["body"] is not None}
 
 
+def test_children_are_built_from_path_templates(spark):
+    from tidewater.sources.rest import crawl
+
+    class Records:
+        def __call__(self, path, headers):
+            return 200, '{"result": {"audits": [{"auditId": 7, "site": "n"}, {"auditId": 8}, {"auditId": 7, "site": "n"}]}}'
+
+    lists = spark.createDataFrame([("/audits",)], "request_path string")
+    got = crawl(lists, Records(), [], link_templates=["/audits/{auditId}/areas", "/sites/{site}/{auditId}"]).collect()
+    assert sorted((r.level, r.request_path) for r in got) == [(0, "/audits"), (1, "/audits/7/areas"), (1, "/audits/8/areas"), (1, "/sites/n/7")]
+
+
 def test_odd_envelopes_do_not_fail(spark):
     from tidewater.operators import nested
 

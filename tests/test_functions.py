@@ -78,3 +78,13 @@ def test_only_a_complete_json_object_is_parsed(spark):
     df = spark.createDataFrame([(t.encode(),) for t in good + bad], "value binary")
     got = [r[0] for r in df.select(parse_json_payload("value")["col3"]).collect()]
     assert got == [1] * len(good) + [None] * len(bad)
+
+
+def test_payload_must_be_one_complete_object(spark):
+    # made-up payloads for the test: whole objects, then texts that only start with one
+    whole = ['{"col3": 5}', ' {"col3": 5, "x": [1, {"y": "]"}]} ', '{"col3": 5, "col2": [1]}', '{"col3": 5, "timestamp": "x"}']
+    broken = ['{"col3": 5},{"col3": 6}', '{"col3": 5}],[{"col3": 6}', '{"col3": 5}]', '{"col3": 5} x', '{"col3": 5', '[{"col3": 5}]', "null", "", "5", '{"col3": "x"}', "{}"]
+    df = spark.createDataFrame([(i, t.encode()) for i, t in enumerate(whole + broken)], "i int, v binary")
+    got = {r["i"]: r["p"] for r in df.select("i", parse_json_payload("v").alias("p")).collect()}
+    assert [got[i]["col3"] for i in range(len(got))] == [5] * len(whole) + [None] * len(broken)
+    assert None not in got.values()

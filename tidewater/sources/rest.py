@@ -17,11 +17,12 @@ from collections.abc import Iterator, Sequence
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
 
+from tidewater.functions.paths import template
 from tidewater.session import materialize
 
 log = logging.getLogger(__name__)
@@ -157,8 +158,29 @@ def links_of(fetched: DataFrame, link_fields: Sequence[str]) -> DataFrame:
     return links.where(F.col("request_path").isNotNull()).distinct()
 
 
-def crawl(lists: DataFrame, transport, link_fields: Sequence[str], headers: dict[str, str] | None = None, landing_root: str = "landing") -> DataFrame:
-    """Fetch list pages, then every child endpoint linked from their records; all calls in one table.
+def templated_links(fetched: DataFrame, templates: Sequence[str]) -> DataFrame:
+    """Distinct child paths built from templates such as ``/audits/{auditId}/areas``, whose names are fields of the
+    records under the first key of each body.  A record without one of the fields has no such child."""
+    from tidewater.operators.nested import unwrap
+
+    def filled(pattern: str) -> Column:
+        return template(pattern, **{name: F.get_json_object("rec", f"$.{name}") for name in re.findall(r"{(.*?)}", pattern)})
+
+    recs = unwrap(fetched).select(F.explode("records").alias("rec"))
+    links = recs.select(F.explode(F.array(*map(filled, templates))).alias("request_path"))
+    return links.where(F.col("request_path").isNotNull()).distinct()
+
+
+def crawl(
+    lists: DataFrame,
+    transport,
+    link_fields: Sequence[str],
+    headers: dict[str, str] | None = None,
+    landing_root: str = "landing",
+    link_templates: Sequence[str] = (),
+) -> DataFrame:
+    """Fetch list pages, then every child endpoint that their records link to or that a template
+    builds from their fields; all calls in one table.
 
     Every page and child is fetched once and saved; :func:`land_bodies` then writes
     the bodies as files.  Pages that could not be fetched are logged, since their
@@ -167,5 +189,11 @@ def crawl(lists: DataFrame, transport, link_fields: Sequence[str], headers: dict
     pages = materialize(fetch(lists, transport, headers, landing_root).withColumn("level", F.lit(0)), "list-pages")
     if missing := pages.where((F.col("http_status") == 429) | (F.col("http_status") >= 500)).count():
         log.warning("%d list pages could not be fetched; their children are missing", missing)
-    children = materialize(fetch(links_of(pages, link_fields), transport, headers, landing_root).withColumn("level", F.lit(1)), "child-endpoints")
+    links = links_of(pages, link_fields) if link_fields else None
+    if link_templates:
+        built = templated_links(pages, link_templates)
+        links = links.unionByName(built) if links else built
+    if links is None:
+        return pages
+    children = materialize(fetch(links, transport, headers, landing_root).withColumn("level", F.lit(1)), "child-endpoints")
     return pages.unionByName(children)
