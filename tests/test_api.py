@@ -155,3 +155,29 @@ def test_fetch_spreads_calls_and_tries_again(spark, tmp_path):
     got = fetch(lists, Flaky(), tasks=8, pause=0.01).collect()
     assert len(got) == 200 and {r["http_status"] for r in got} == {200}
     assert len({r["body"] for r in got}) == 8
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_refetch_list_follows_from_the_attempts(spark, scale):
+    import json
+
+    root = table_dir(scale)
+    links = set()
+    for flat, fields in ((api.audit_flatten, 2), (api.finding_flatten, 1), (api.issue_flatten, 3)):
+        names = ["organisationalAreas", "workflowActions", "metadataValues"][:fields]
+        links |= {link for r in flat(spark, root).select(*names).collect() for link in r if link is not None}
+    tries = {}
+    for r in api.responses(spark, root).collect():
+        tries.setdefault(r["request_path"], []).append(r)
+    want = {}
+    for link in links:
+        own = tries.get(link, [])
+        bodies = [r for r in own if r["body"] is not None]
+        last = max((r["fetched_at"] for r in own), default=None)
+        if not bodies:
+            want[link] = ("no_body" if own else "missing", None, len(own), last)
+            continue
+        result = json.loads(max(bodies, key=lambda r: (r["fetched_at"], r["response_id"]))["body"])["result"]
+        if next(iter(result), None) == "error_Code":
+            want[link] = ("error", result["error_Code"], len(own), last)
+    assert {r[0]: tuple(r)[1:] for r in api.api_refetch_list(spark, root).collect()} == want != {}

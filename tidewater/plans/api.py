@@ -9,6 +9,7 @@ are written as headered UTF-8 CSV and returned as read back from that file.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,29 @@ def responses(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "api_responses")
 
 
+#: Fields of each entity's records that name a child endpoint.
+CHILD_LINKS = {
+    "audits": ["organisationalAreas", "workflowActions"],
+    "findings": ["organisationalAreas"],
+    "issues": ["organisationalAreas", "workflowActions", "metadataValues"],
+}
+
+
+def api_refetch_list(spark: SparkSession, root: str) -> DataFrame:
+    """Calls to repeat: child links never fetched, fetched without a body, or currently answered by an error."""
+    r = responses(spark, root)
+    links = reduce(
+        DataFrame.union, [nested.entity_records(r, entity).select(F.explode(F.array(*fields)).alias("request_path")) for entity, fields in CHILD_LINKS.items()]
+    )
+    links = links.where("request_path is not null").distinct()
+    tried = r.groupBy("request_path").agg(F.count(F.lit(1)).alias("attempts"), F.max("fetched_at").alias("last_attempt_at"))
+    current = nested.unwrap(nested.current_responses(r)).select("request_path", "is_error", "error_code")
+    reason = F.when(F.col("attempts").isNull(), "missing").when(F.col("is_error").isNull(), "no_body").when(F.col("is_error"), "error")
+    joined = links.join(tried, "request_path", "left").join(current, "request_path", "left").withColumn("reason", reason)
+    attempts = F.coalesce("attempts", F.lit(0).cast("long")).alias("attempts")
+    return joined.where("reason is not null").select("request_path", "reason", "error_code", attempts, "last_attempt_at")
+
+
 def write_bridge(df: DataFrame, path: str) -> DataFrame:
     """Write a bridge as headered UTF-8 CSV (replacing earlier output) and return the file read back."""
     files.write_csv(df, path)

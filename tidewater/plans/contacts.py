@@ -49,6 +49,27 @@ def actor_identity_groups(spark: SparkSession, root: str) -> DataFrame:
     return actors.join(sizes.join(contacts, "group_id"), "group_id").select("threat_actor_id", "group_id", "group_size", "n_contacts")
 
 
+def party_activity_profile(spark: SparkSession, root: str) -> DataFrame:
+    """What each party has posted under all its actor names: posts, handles, channels, topics, and since when.
+
+    An actor without usable contacts is a party of its own.
+    """
+    groups = actor_identity_groups(spark, root).select("threat_actor_id", "group_id", "group_size")
+    names = [F.lower(F.trim(c)).alias(c) for c in ("handle", "channel_name")]
+    current = current_posts(posts(spark, root), "threat_actor_id", "handle", "channel_name", "topic_id", "posted_at").where("threat_actor_id is not null")
+    attributed = current.select("threat_actor_id", *names, "topic_id", "posted_at").join(groups, "threat_actor_id", "left")
+    return attributed.groupBy(F.coalesce("group_id", "threat_actor_id").alias("party_id")).agg(
+        F.coalesce(F.max("group_size"), F.lit(1).cast("long")).alias("n_actors"),
+        F.countDistinct("threat_actor_id").alias("n_posting_actors"),
+        F.count(F.lit(1)).alias("n_posts"),
+        F.countDistinct("handle").alias("n_handles"),
+        F.countDistinct("channel_name").alias("n_channels"),
+        F.countDistinct("topic_id").alias("n_topics"),
+        F.min("posted_at").alias("first_posted_at"),
+        F.max("posted_at").alias("last_posted_at"),
+    )
+
+
 CONTACT_INFO_VIEW_SQL = """
 WITH s AS (
     SELECT DISTINCT sighting_id, threat_actor_id, lower(trim(contact_type)) AS contact_type, lower(trim(contact_value)) AS contact_value, seen_at
