@@ -20,19 +20,20 @@ def test_matches_all_pairs(spark):
     # Benchmark items and documents are made up for the test.
     passages = [fresh(n) for n in (1, 3, 5, 6, 9, 17, 33, 60)]
     items = [(i, " ".join(p)) for i, p in enumerate(passages)] + [(50, " ".join(passages[5]).upper()), (51, None), (52, ""), (None, "...")]
-    docs = [(0, None), (1, ""), (2, " ".join(passages[0])), (3, " ".join(passages[1]))]
+    docs = [(0, None), (1, ""), (2, " ".join(passages[0])), (3, " ".join(passages[1]))] + [(3, " ".join(passages[1]))]
     for i in range(4, 200):
         passage = list(rng.choice(passages))
         for _ in range(rng.randrange(3)):
             passage[rng.randrange(len(passage))] = "changed"
         docs.append((i, ", ".join(fresh(rng.randrange(300)) + passage + fresh(rng.randrange(9)))))
     got = decontaminate.find_leaks(
-        spark.createDataFrame([(*d, 1) for d in docs], "doc_id long, text string, item_id int"),
+        spark.createDataFrame([(*d, 1) for d in [*docs, *docs[-2:]]], "doc_id long, text string, item_id int"),
         spark.createDataFrame([(*x, "a") for x in items], "item_id long, text string, doc_id string"),
     ).collect()
     want = {}
+    docs += docs[-2:]  # repeated rows
     for d, text in docs:
-        for i, item in items[:8]:
+        for i, item in items[:9]:
             own = _shingles(item)
             share = len(own & _shingles(text)) / len(own)
             if share >= 0.8:

@@ -1,5 +1,6 @@
 """Language identification: held-out accuracy, mixtures and texts without letters."""
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tidewater.llm import language
@@ -30,6 +31,22 @@ def test_mixtures_and_odd_texts(spark):
     assert kept.columns == docs.columns and kept.count() == 5
 
 
+def test_marks_alone_are_no_language(spark):
+    labelled = spark.createDataFrame([(i, t, x) for i in range(5) for t, x in (("one two three", "en"), ("uno dos tres", "es"))], "key long, text string, lang string")
+    docs = spark.createDataFrame([(1, "❤️"), (2, "\u0301 7"), (3, "❤️ one two")], "doc_id long, text string")
+    assert [r["lang_pred"] for r in language.identify(docs, language.fit(labelled)).orderBy("doc_id").collect()] == ["und", "und", "en"]
+
+
+def test_neighbours_do_not_change_a_result():
+    rng = np.random.default_rng(8)
+    lengths = rng.integers(3, 40, size=60)
+    logs = np.log(rng.dirichlet(np.full(5, 0.2), size=lengths.sum()) + 1e-9)
+    starts = np.cumsum(lengths) - lengths
+    together = language.infer(logs, lengths)
+    for i, (at, n) in enumerate(zip(starts, lengths, strict=True)):
+        np.testing.assert_allclose(language.infer(logs[at : at + n], lengths[i : i + 1])[0], together[i], atol=1e-9)
+
+
 def test_nothing_to_learn_from(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string")
     model = language.fit_on_documents(empty)

@@ -40,6 +40,21 @@ def test_conversion(spark, tmp_path):
     assert {r["payload_digest"] for r in got} == {hashlib.sha256(x).hexdigest() for x in (LONG, b"short", b"")}
 
 
+def test_old_line_ends_odd_headers_and_short_dates(spark, tmp_path):
+    # made-up records: bare line feeds, a header that isn't UTF-8, a date without seconds, no header
+    bare, latin = b"HTTP/1.0 200 OK\nServer: x\n\n", b"HTTP/1.0 200 OK\r\nTitle: caf\xe9\r\n\r\n"
+    blocks = [bare + b"a\r\n\r\nb", latin + b"c\n\nd", b"HTTP/1.0 304 Not Modified\r\n", b"plain", b""]
+    file = _arc(1, [(b"text/html", b) for b in blocks]).replace(b"19990102030400 ", b"199901020304 ")
+    (tmp_path / "a.arc").write_bytes(file)
+    rows = sorted(warc.read_arc(spark, str(tmp_path)).collect(), key=lambda r: r["url"])
+    assert [(r["http"], r["payload"]) for r in rows] == [(bare, b"a\r\n\r\nb"), (latin, b"c\n\nd"), (blocks[2], b""), (b"", b"plain"), (b"", b"")]
+    assert [r["date"] for r in rows] == [f"1999010203040{i}" for i in range(5)]
+    records = spark.createDataFrame([(*r, i) for i, r in enumerate(rows)], "url string, ip string, date string, content_type string, http binary, payload binary, id long")
+    warc.write_archive(warc.to_warc(records, "id"), str(tmp_path / "out"))
+    back = warc.read_warc(spark, str(tmp_path / "out")).collect()
+    assert sorted((r["http"], r["payload"]) for r in back) == sorted((r["http"], r["payload"]) for r in rows)
+
+
 def test_broken_archive_is_refused():
     good = _arc(1, [(b"text/html", HTTP + LONG)])
     assert len(list(warc.arc_records(good))) == 1

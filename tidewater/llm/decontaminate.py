@@ -5,19 +5,20 @@ five-word shingles stand there, however long the document is.  A MinHash of a
 whole document says nothing about a short passage in it, so the sketch is taken
 of the items: their smallest shingle hashes.  Items are partitioned by size, and
 each partition keeps so many hashes that a document with the required share of
-an item must hold at least one of them.  Documents look up these hashes; every
-candidate pair is then checked by counting the item's shingles exactly.
+an item must hold at least one of them.  Documents look up these hashes only; the
+few that hit are then read again, and for every candidate pair the item's shingles
+are counted exactly.
 
 Words are runs of letters, digits and non-ASCII characters, lower-cased, so
 punctuation and line breaks do not hide a copy.  A text of fewer than five words
 forms one shingle of all its words and matches only documents that consist of
 it.  Null and wordless texts match nothing.  Items with the same shingles are
-searched once, under the smallest id.
+searched once, and each gets its rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.licenses import words_of
@@ -47,7 +48,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, min_containment: float = MIN_C
     """
     item_words = items.select("item_id", words_of(F.col("text")).alias("words"))
     sets = item_words.select("item_id", F.array_sort(F.array_distinct(shingle_hashes(F.col("words")))).alias("shingles")).where(F.size("shingles") > 0)
-    sets = sets.groupBy("shingles").agg(F.min("item_id").alias("item_id"))
+    groups = materialize(sets.select("item_id", F.min("item_id").over(Window.partitionBy("shingles")).alias("first_id"), "shingles").distinct(), "benchmark-items")
+    sets = groups.where("item_id = first_id").select("item_id", "shingles")
     # Items of up to 2^k shingles form a partition.  At most a share of 1 - min_containment of them
     # may be missing, so one more than that share of the partition's upper bound cannot all be missing.
     n = F.size("shingles")
@@ -57,16 +59,19 @@ def find_leaks(docs: DataFrame, items: DataFrame, min_containment: float = MIN_C
     postings = materialize(sets.select("item_id", "n_shingles", F.explode("shingles").alias("shingle"), "sketch").select("item_id", "n_shingles", "shingle", F.array_contains("sketch", F.col("shingle")).alias("in_sketch")), "item-shingles")
     size = postings.count()
 
-    words = docs.select("doc_id", words_of(F.col("text")).alias("words"))
-    probes = words.select("doc_id", F.explode(shingle_hashes(F.col("words"))).alias("shingle"))
-    known = probes.join(_small(postings.select("shingle").distinct(), size), "shingle", "left_semi")
-    known = materialize(known.distinct(), "known-shingles")
+    def shingles_of(rows: DataFrame) -> DataFrame:
+        words = rows.select("doc_id", words_of(F.col("text")).alias("words"))
+        return words.select("doc_id", F.explode(shingle_hashes(F.col("words"))).alias("shingle"))
 
-    candidates = known.join(_small(postings.where("in_sketch").select("item_id", "shingle"), size), "shingle").select("doc_id", "item_id").distinct()
-    held = known.join(_small(postings.select("item_id", "n_shingles", "shingle"), size), "shingle")
-    counted = held.join(candidates, ["doc_id", "item_id"], "left_semi").groupBy("doc_id", "item_id", "n_shingles").agg(F.count(F.lit(1)).alias("found"))
+    hits = shingles_of(docs).join(_small(postings.where("in_sketch").select("item_id", "shingle"), size), "shingle")
+    candidates = materialize(hits.select("doc_id", "item_id").distinct(), "benchmark-candidates")
+    n_candidates = candidates.count()
+    hit_docs = docs.select("doc_id", "text").join(_small(candidates.select("doc_id").distinct(), n_candidates), "doc_id", "left_semi")
+    held = shingles_of(hit_docs).join(_small(postings.select("item_id", "n_shingles", "shingle"), size), "shingle").distinct()
+    counted = held.join(_small(candidates, n_candidates), ["doc_id", "item_id"], "left_semi").groupBy("doc_id", "item_id", "n_shingles").agg(F.count(F.lit(1)).alias("found"))
     share = F.col("found") / F.col("n_shingles")
-    return counted.where(share >= min_containment).select("doc_id", "item_id", F.col("n_shingles").cast("long"), share.alias("containment"))
+    found = counted.where(share >= min_containment).select("doc_id", F.col("item_id").alias("first_id"), F.col("n_shingles").cast("long"), share.alias("containment"))
+    return found.join(_small(groups.select("item_id", "first_id"), size), "first_id").select("doc_id", "item_id", "n_shingles", "containment")
 
 
 def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:

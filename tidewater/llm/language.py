@@ -65,8 +65,9 @@ def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
     coded = lists.flatten().dictionary_encode()
     words = coded.dictionary.to_pylist()
     code, doc = coded.indices.to_numpy(), np.repeat(np.arange(len(texts)), pc.list_value_length(lists).to_numpy())
-    if "" in words:
-        real = code != words.index("")
+    lettered = pc.match_substring_regex(coded.dictionary, r"\pL").to_numpy(zero_copy_only=False)  # combining marks alone are no word
+    if not lettered.all():
+        real = lettered[code]
         code, doc = code[real], doc[real]
     return doc, code, words
 
@@ -141,8 +142,6 @@ def infer(word_log: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         share, value = _mixture(likely, starts, lengths, share / share.sum(axis=1, keepdims=True), ROUNDS // 2)
         value = value - penalty * (size - 1)
         better = value > score[open_]
-        if not better.any():
-            break
         best[open_[better]], score[open_[better]] = share[better], value[better]
     return best
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import gzip
 import io
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -43,11 +44,11 @@ def _open(content: bytes) -> io.BufferedIOBase:
 
 
 def split_http(block: bytes) -> tuple[bytes, bytes]:
-    """HTTP header and payload; without a header all is payload."""
+    """HTTP header and payload; without a header all is payload.  Old archives also end lines with bare line feeds."""
     if not block.startswith(b"HTTP/"):
         return b"", block
-    head, mark, payload = block.partition(b"\r\n\r\n")
-    return head + mark, payload
+    end = re.search(rb"\r?\n\r?\n", block)
+    return (block[: end.end()], block[end.end() :]) if end else (block, b"")
 
 
 def arc_records(content: bytes) -> Iterator[dict]:
@@ -92,23 +93,23 @@ def warc_records(content: bytes) -> Iterator[dict]:
 
 
 def _read(spark: SparkSession, paths: list[str], kind: str) -> DataFrame:
-    """Columns (head map, http string, payload binary) of all records below ``paths``."""
+    """Columns (head map, http binary, payload binary) of all records below ``paths``."""
     parse = {"arc": arc_records, "warc": warc_records}[kind]
-    schema = "head map<string,string>, http string, payload binary"
+    schema = "head map<string,string>, http binary, payload binary"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows: list[tuple] = []
         size = 0
 
         def flushed() -> pa.RecordBatch:
-            types = (pa.map_(pa.string(), pa.string()), pa.string(), pa.binary())
+            types = (pa.map_(pa.string(), pa.string()), pa.binary(), pa.binary())
             return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(types)], ["head", "http", "payload"])
 
         for batch in batches:
             for content in batch.column(0):
                 for record in parse(content.as_py()):
                     http, payload = split_http(record.pop("block"))
-                    rows.append((list(record.items()), http.decode("utf-8", "replace"), payload))
+                    rows.append((list(record.items()), http, payload))
                     size += len(payload) + 500
                     if size > _BATCH_BYTES:
                         yield flushed()
@@ -120,8 +121,12 @@ def _read(spark: SparkSession, paths: list[str], kind: str) -> DataFrame:
 
 
 def read_arc(spark: SparkSession, *paths: str) -> DataFrame:
-    """Records of all ARC files below ``paths``: url, ip, date (14 digits), content_type, http, payload."""
+    """Records of all ARC files below ``paths``: url, ip, date (14 digits), content_type, http, payload.
+
+    Dates without seconds get ``00``.
+    """
     head = [F.col("head")[name].alias(name) for name in ("url", "ip", "date", "content_type")]
+    head[2] = F.regexp_replace(head[2], r"^(\d{12})$", "$100").alias("date")
     return _read(spark, list(paths), "arc").select(*head, "http", "payload")
 
 
@@ -155,7 +160,7 @@ def to_warc(records: DataFrame, key: str) -> DataFrame:
     def line(name: str, value: Column | str) -> Column:
         return F.concat(F.lit(f"\r\n{name}: "), F.col(value) if isinstance(value, str) else value)
 
-    is_http = F.col("http") != ""
+    is_http = F.length("http") > 0
     head = F.concat(
         F.lit("WARC/1.1"),
         line("WARC-Type", F.when(revisit, "revisit").when(is_http, "response").otherwise("resource")),
