@@ -61,6 +61,20 @@ def test_neighbours_share_a_topic():
     assert sum(a % 4 == b % 4 for a, b in zip(order, order[1:])) > 30
 
 
+def test_like_documents_meet_and_copies_spread():
+    rng, chance = np.random.default_rng(2), np.random.default_rng(3)
+    docs = [rng.integers(500 * (i % 8), 500 * (i % 8) + 500, size=300).astype(np.uint32) for i in range(400)] + [np.arange(200, dtype=np.uint32)] * 200
+    sizes = np.array([len(d) for d in docs], dtype=float)
+    vectors = packing.likeness(docs, np.ones(4000), chance)
+    part = packing.Halving(vectors[::2], sizes[::2], 16).deal(vectors, chance)
+    load = np.bincount(part, weights=sizes, minlength=16) / sizes.sum() * 16
+    assert 0.6 < load.min() and load.max() < 1.6
+    topics = [{i % 8 for i in np.flatnonzero(part[:400] == p)} for p in range(16)]
+    assert np.mean([len(t) for t in topics]) < 2.5
+    few = packing.Halving(vectors[:1], sizes[:1], 5).deal(vectors, chance)
+    assert set(few) == set(range(5))
+
+
 def test_scores_count_every_token_of_the_seed():
     rng = np.random.default_rng(4)
     docs = [rng.integers(0, 400, size=n).astype(np.uint32) for n in rng.integers(1, 300, size=60)]

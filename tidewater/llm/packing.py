@@ -1,7 +1,11 @@
 """Pack documents into training sequences next to documents that resemble them.
 
-Documents are tokenised and dealt into shards.  Every shard has an inverted
-index from token to documents with BM25 weights.  A seed document opens a
+Documents are tokenised and dealt into shards by likeness: a short vector per
+document, close to those of documents with the same telling tokens, is halved
+over and over across its longest direction.  So neighbours meet in a shard
+wherever they stand in the corpus, and large groups of copies run over several
+shards.  Every shard has an inverted index from token to documents with BM25
+weights.  A seed document opens a
 window; the shard's index returns the unused documents that match all its
 tokens best, and they fill the window one after another.  The document
 that crosses the end of a window is cut there and goes on in the next, where it
@@ -30,8 +34,16 @@ from tidewater.sources.tables import read_table
 
 WINDOW = 1024
 END_ID = 0
-#: Tokens per shard, about.
+#: Tokens per shard, and per task, about.
 SHARD_TOKENS = 1_500_000
+TASK_TOKENS = 6_000_000
+#: Documents, about, whose vectors decide which task gets which documents.
+SAMPLE_DOCS = 20_000
+#: Length of a document's vector, and how far chance moves its entries, so that copies can be told apart.
+DIRECTIONS = 32
+JITTER = 1e-3
+#: Distinct words whose tokens a task remembers, and the longest of them.
+REMEMBERED, REMEMBERED_CHARS = 400_000, 40
 #: Tokens in at least one of so many documents of a shard have a weight for every document instead of a list.
 FREQUENT = 16
 K1, B = 1.2, 0.75
@@ -58,6 +70,15 @@ class Tokenizer:
 
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         self._encoding = tiktoken.Encoding("ranks", pat_str=_SPLIT, mergeable_ranks=table, special_tokens={})
+        self._known: dict[str, list[int]] = {}
+
+    def _tokens(self, piece: str) -> list[int]:
+        ids = self._known.get(piece)
+        if ids is None:
+            ids = self._encoding.encode_ordinary(piece[1:] if piece[:1] == "\x00" else f" {piece}")
+            if len(piece) <= REMEMBERED_CHARS and len(self._known) < REMEMBERED:
+                self._known[piece] = ids
+        return ids
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """Token ids of every text, with END_ID at its end."""
@@ -66,7 +87,7 @@ class Tokenizer:
         # A NUL marks the first piece, which has no blank before it.
         pieces = pc.split_pattern(pc.binary_join_element_wise("\x00", pc.if_else(whole, "", texts), ""), " ")
         coded = pieces.flatten().dictionary_encode()
-        known = [self._encoding.encode_ordinary(p[1:] if p[:1] == "\x00" else f" {p}") for p in coded.dictionary.to_pylist()]
+        known = [self._tokens(p) for p in coded.dictionary.to_pylist()]
         sizes = np.fromiter(map(len, known), dtype=np.int64, count=len(known))
         flat = np.fromiter((i for ids in known for i in ids), dtype=np.uint32, count=int(sizes.sum()))
         code = coded.indices.to_numpy()
@@ -122,6 +143,77 @@ def document_frequency(tokens: DataFrame) -> dict[int, int]:
     return dict(zip(counts["id"].tolist(), counts["n"].tolist(), strict=True))
 
 
+def likeness(docs: list[np.ndarray], rarity: np.ndarray, chance: np.random.Generator) -> np.ndarray:
+    """A vector of DIRECTIONS entries per document: the sum of its tokens' own random directions, telling tokens first."""
+    own = np.random.default_rng(0).standard_normal((len(rarity), DIRECTIONS), dtype=np.float32) * np.square(rarity, dtype=np.float32)[:, None]
+    vectors = np.zeros((len(docs), DIRECTIONS), dtype=np.float32)
+    for vector, ids in zip(vectors, docs, strict=True):
+        terms, n = np.unique(ids, return_counts=True)
+        vector[:] = (n / (n + K1)).astype(np.float32) @ own[terms]
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True) + 1e-9
+    return vectors + JITTER * chance.standard_normal(vectors.shape, dtype=np.float32)
+
+
+class Halving:
+    """Divides vectors into ``parts`` of like size by halving them across their longest direction again and again.
+
+    It is fitted on some vectors with their sizes and then deals any others.
+    Parts that the fitted vectors are too few to tell apart are dealt by chance.
+    """
+
+    def __init__(self, vectors: np.ndarray, sizes: np.ndarray, parts: int):
+        self.parts, self.halves = parts, None
+        if parts == 1 or len(vectors) < 2:
+            return
+        _, axes = np.linalg.eigh(np.cov(vectors, rowvar=False))
+        self.axis, first = axes[:, -1].astype(np.float32), parts // 2
+        along = vectors @ self.axis
+        order = np.argsort(along, kind="stable")
+        reached = np.cumsum(sizes[order])
+        self.border = along[order[np.clip(np.searchsorted(reached, reached[-1] * first / parts, side="right"), 1, len(order) - 1)]]
+        low = along < self.border
+        self.halves = Halving(vectors[low], sizes[low], first), Halving(vectors[~low], sizes[~low], parts - first)
+
+    def deal(self, vectors: np.ndarray, chance: np.random.Generator) -> np.ndarray:
+        """The part of each vector, from 0."""
+        if self.halves is None:
+            return chance.integers(self.parts, size=len(vectors))
+        low = vectors @ self.axis < self.border
+        out = np.zeros(len(vectors), dtype=np.int64)
+        out[low] = self.halves[0].deal(vectors[low], chance)
+        out[~low] = self.halves[0].parts + self.halves[1].deal(vectors[~low], chance)
+        return out
+
+
+def deal_by_likeness(tokens: DataFrame, total: int, rarity: np.ndarray) -> DataFrame:
+    """``tokens`` with like documents in the same partition, about TASK_TOKENS in each.
+
+    The borders come from a sample of about SAMPLE_DOCS documents.
+    """
+
+    def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chance = np.random.default_rng(TaskContext.get().partitionId())
+        for batch in batches:
+            docs = [_wide(x.as_py()) for x in batch.column(0)]
+            rows = likeness(docs, rarity, chance)
+            yield pa.RecordBatch.from_arrays([pa.array([len(d) for d in docs], pa.int64()), pa.array([v.tobytes() for v in rows], pa.binary())], ["size", "vector"])
+
+    share = min(1.0, SAMPLE_DOCS / max(total, 1))
+    sample = tokens.select("ids").sample(share, seed=0).mapInArrow(vectors, "size long, vector binary").toPandas()
+    sizes = sample["size"].to_numpy(dtype=float)
+    parts = max(1, round(sizes.sum() / share / TASK_TOKENS))
+    borders = Halving(np.frombuffer(b"".join(sample["vector"]), dtype=np.float32).reshape(-1, DIRECTIONS), sizes, parts)
+
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chance = np.random.default_rng(TaskContext.get().partitionId())
+        for batch in batches:
+            part = borders.deal(likeness([_wide(x.as_py()) for x in batch.column(1)], rarity, chance), chance)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(part, pa.int32())], ["doc_id", "ids", "part"])
+
+    placed = tokens.select("doc_id", "ids").mapInArrow(dealt, "doc_id long, ids binary, part int")
+    return placed.repartitionById(parts, "part").sortWithinPartitions("doc_id", "ids").select("doc_id", "ids")
+
+
 class ShardIndex:
     """BM25 inverted index over the documents of one shard."""
 
@@ -185,8 +277,8 @@ def pack(docs: DataFrame, ranks_path: str | None = None, window: int = WINDOW) -
     """Pieces of documents in their places; see PIECES.
 
     ``ids`` holds the piece's token ids as little-endian 32-bit numbers.
-    ``window`` is a power of two.  Shards follow the files of the tokenised
-    table, so a task that runs again makes the same sequences.
+    ``window`` is a power of two.  What a task packs depends on the tokenised
+    table alone, so a task that runs again makes the same sequences.
     """
     tokens = materialize(tokenize(docs, ranks_path or default_ranks()), "token-ids")
     frequency, total = document_frequency(tokens), tokens.count()
@@ -207,20 +299,30 @@ def pack(docs: DataFrame, ranks_path: str | None = None, window: int = WINDOW) -
         columns = (first + sequence, starts - np.concatenate([[0], ends])[sequence], np.array([shard[i][0] for i in order])[doc], inside, cuts - starts, sizes[doc])
         return pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in columns), pa.array(ids, pa.binary())], [c.split()[0] for c in PIECES.split(", ")]), first + len(ends)
 
+    def shards(docs: list[tuple[int, np.ndarray]]) -> Iterator[list[tuple[int, np.ndarray]]]:
+        chance, sizes = np.random.default_rng(0), np.array([len(ids) for _, ids in docs], dtype=float)
+        vectors = likeness([ids for _, ids in docs], rarity, chance)
+        shard = Halving(vectors, sizes, max(1, round(sizes.sum() / SHARD_TOKENS))).deal(vectors, chance)
+        for own in np.unique(shard):
+            yield [docs[i] for i in np.flatnonzero(shard == own)]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first, shard, size = TaskContext.get().partitionId() << 40, [], 0
+        first, docs, size = TaskContext.get().partitionId() << 40, [], 0
         for batch in batches:
             for doc_id, ids in zip(*batch.columns, strict=True):
-                shard.append((doc_id.as_py(), _wide(ids.as_py())))
-                size += len(shard[-1][1])
-                if size >= SHARD_TOKENS:
-                    out, first = packed(shard, first)
-                    yield out
-                    shard, size = [], 0
-        if shard:
-            yield packed(shard, first)[0]
-
-    return tokens.select("doc_id", "ids").mapInArrow(run, PIECES)
+                docs.append((doc_id.as_py(), _wide(ids.as_py())))
+                size += len(docs[-1][1])
+                if size >= 2 * TASK_TOKENS:
+                    for shard in shards(docs):
+                        out, first = packed(shard, first)
+                        yield out
+                    docs, size = [], 0
+        if docs:
+            for shard in shards(docs):
+                out, first = packed(shard, first)
+                yield out
+
+    return deal_by_likeness(tokens, total, rarity).mapInArrow(run, PIECES)
 
 
 def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
