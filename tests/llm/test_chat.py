@@ -43,8 +43,8 @@ def test_examples(spark):
         assert (row["loss_chars"], row["loss_sha256"]) == (len(replies), hashlib.sha256(replies.encode()).hexdigest())
         assert row["n_examples"] == sum(r == "assistant" for _, r, _ in turns)
     assert not got
-    full = {(r["conv_id"], r["example"]): r for r in chat.full_texts(examples).collect()}
-    assert len(full) == 6
+    full = {(r["conv_id"], r["example"]): r for r in examples.collect()}
+    assert len(full) == 8 and sum(r["is_last"] for r in full.values()) == 4
     last = full[1, 1]
     assert last["text"].startswith("<s>[INST] system [/INST]") and last["text"].endswith("bye</s>")
     assert last["text"][last["loss_start"] : last["loss_end"]] == "bye"

@@ -1,11 +1,10 @@
 r"""Chat formatting: every assistant turn becomes a training example.
 
 An example has all preceding turns as context, and only its own reply is
-trainable.  Examples of one conversation share their beginnings, so each row
-stores just what is new since the previous reply: its full text is the text of
-the conversation's rows up to and including its own (``full_texts``).  A
-conversation of n turns thus takes n turns of space, not n squared.  Turns after
-the last reply form a closing row without a trainable part.
+trainable.  It is self-contained, so the examples of a conversation take space
+that grows with the square of its length.  They are made one after another from
+the sorted turns, and only turns are shuffled, never examples.  Turns after the
+last reply form a closing row with the whole conversation and no trainable part.
 
 A turn is written ``<s>[INST] role [/INST]text</s>``.  Control strings inside a
 role or text get a backslash after their first character, and backslashes are
@@ -20,16 +19,20 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Callable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 CONTROL = ("<s>", "</s>", "[INST]", "[/INST]")
 REPLY_ROLE = "assistant"
 _TURN = re.compile(r"<s>\[INST\] (.*?) \[/INST\](.*?)</s>", re.S)
-EXAMPLES = "conv_id long, example long, context_chars long, text string, loss_start long, loss_end long"
+EXAMPLES = "conv_id long, example long, text string, loss_start long, loss_end long, is_last boolean"
+REPLIES = "conv_id long, example long, chars long, reply string, n_turns long, turns_sha256 string"
 DIGESTS = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, n_examples long"
+_TYPES = {"long": pa.int64(), "string": pa.string(), "boolean": pa.bool_()}
 #: Characters after which a task hands on the rows it has made.
 _FLUSH_CHARS = 8_000_000
 
@@ -54,7 +57,7 @@ def _in_order(df: DataFrame, *order: str) -> DataFrame:
 def _stream(make: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Run a row generator over Arrow batches, handing on its rows in batches of bounded size."""
     names = [c.split()[0] for c in schema.split(", ")]
-    types = [pa.string() if c.endswith(" string") else pa.int64() for c in schema.split(", ")]
+    types = [_TYPES[c.split()[1]] for c in schema.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows: list[tuple] = []
@@ -76,71 +79,52 @@ def _stream(make: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str) ->
 
 
 def _examples(turns: Iterator[tuple]) -> Iterator[tuple]:
-    conv, example, before, parts, length = None, 0, 0, [], 0
-    for conv_id, role, text in turns:
-        if conv_id != conv:
-            if parts:
-                yield conv, example, before, "".join(parts), None, None
-            conv, example, before, parts, length = conv_id, 0, 0, [], 0
-        head, body = f"<s>[INST] {escape(role)} [/INST]", escape(text)
-        parts += [head, body, "</s>"]
-        start = length + len(head)
-        length = start + len(body) + len("</s>")
-        if role == REPLY_ROLE:
-            yield conv, example, before, "".join(parts), start, start + len(body)
-            example, before, parts, length = example + 1, before + length, [], 0
-    if parts:
-        yield conv, example, before, "".join(parts), None, None
+    for conv, own in groupby(turns, key=itemgetter(0)):
+        text, example, reply = "", 0, None
+        for _, role, said in own:
+            if reply:
+                yield conv, example, text, *reply, False
+                example, reply = example + 1, None
+            text += f"<s>[INST] {escape(role)} [/INST]"
+            start = len(text)
+            text += escape(said)
+            if role == REPLY_ROLE:
+                reply = start, len(text)
+            text += "</s>"
+        yield conv, example, text, *(reply or (None, None)), True
 
 
 def prefix_examples(conversations: DataFrame) -> DataFrame:
     """One row per assistant turn, and one for turns after the last; see EXAMPLES.
 
-    ``text`` continues the conversation's earlier rows, which are
-    ``context_chars`` long together.  ``loss_start`` and ``loss_end`` frame the
-    reply within ``text``.
+    ``loss_start`` and ``loss_end`` frame the reply within ``text``.  The row
+    that holds the whole conversation is marked ``is_last``.
     """
     turns = conversations.select(F.col("conv_id").cast("long"), "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     return _in_order(turns, "turn", "role", "text").select("conv_id", "role", "text").mapInArrow(_stream(_examples, EXAMPLES), EXAMPLES)
 
 
-def full_texts(examples: DataFrame) -> DataFrame:
-    """Self-contained examples: whole context and reply in ``text``, loss offsets moved along.
-
-    Its size grows with the square of a conversation's length.
-    """
-    so_far = Window.partitionBy("conv_id").orderBy("example").rowsBetween(Window.unboundedPreceding, 0)
-    return examples.select(
-        "conv_id",
-        "example",
-        F.array_join(F.collect_list("text").over(so_far), "").alias("text"),
-        (F.col("context_chars") + F.col("loss_start")).alias("loss_start"),
-        (F.col("context_chars") + F.col("loss_end")).alias("loss_end"),
-    ).where(F.col("loss_start").isNotNull())
+def _replies(examples: Iterator[tuple]) -> Iterator[tuple]:
+    for conv, example, text, start, end, is_last in examples:
+        turns = [f"{unescape(t[1])}\n{unescape(t[2])}\n" for t in _TURN.finditer(text)] if is_last else []
+        digest = hashlib.sha256("".join(turns).encode()).hexdigest() if is_last else None
+        yield conv, example, len(text), None if start is None else unescape(text[start:end]), len(turns), digest
 
 
 def _digests(rows: Iterator[tuple]) -> Iterator[tuple]:
-    conv, turns, all_turns, loss, counts = None, 0, hashlib.sha256(), hashlib.sha256(), [0, 0, 0]
-    started = False
-    for conv_id, text, loss_start, loss_end in rows:
-        if started and conv_id != conv:
-            yield conv, turns, all_turns.hexdigest(), counts[0], loss.hexdigest(), counts[1], counts[2]
-        if not started or conv_id != conv:
-            conv, turns, all_turns, loss, counts, started = conv_id, 0, hashlib.sha256(), hashlib.sha256(), [0, 0, 0], True
-        for turn in _TURN.finditer(text):
-            turns += 1
-            all_turns.update(f"{unescape(turn[1])}\n{unescape(turn[2])}\n".encode())
-        counts[1] += len(text)
-        if loss_start is not None:
-            reply = unescape(text[loss_start:loss_end])
-            loss.update(reply.encode())
-            counts[0] += len(reply)
-            counts[2] += 1
-    if started:
-        yield conv, turns, all_turns.hexdigest(), counts[0], loss.hexdigest(), counts[1], counts[2]
+    for conv, own in groupby(rows, key=itemgetter(0)):
+        loss, loss_chars, formatted, examples, turns, digest = hashlib.sha256(), 0, 0, 0, 0, None
+        for _, chars, reply, n_turns, turns_sha256 in own:
+            formatted += chars
+            if reply is not None:
+                loss.update(reply.encode())
+                loss_chars, examples = loss_chars + len(reply), examples + 1
+            turns, digest = turns + n_turns, digest or turns_sha256
+        yield conv, turns, digest, loss_chars, loss.hexdigest(), formatted, examples
 
 
 def read_back(examples: DataFrame) -> DataFrame:
-    """Per conversation, counts and digests of the turns and trainable texts parsed from the formatted rows."""
-    rows = _in_order(examples, "example").select("conv_id", "text", "loss_start", "loss_end")
-    return rows.mapInArrow(_stream(_digests, DIGESTS), DIGESTS)
+    """Per conversation, counts and digests of the turns and trainable texts parsed from the formatted examples."""
+    columns = [c.split()[0] for c in EXAMPLES.split(", ")]
+    replies = _in_order(examples.select(*columns).mapInArrow(_stream(_replies, REPLIES), REPLIES), "example")
+    return replies.drop("example").mapInArrow(_stream(_digests, DIGESTS), DIGESTS)
