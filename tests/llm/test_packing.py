@@ -66,7 +66,8 @@ def test_like_documents_meet_and_copies_spread():
     docs = [rng.integers(500 * (i % 8), 500 * (i % 8) + 500, size=300).astype(np.uint32) for i in range(400)] + [np.arange(200, dtype=np.uint32)] * 200
     sizes = np.array([len(d) for d in docs], dtype=float)
     vectors = packing.likeness(docs, np.ones(4000), chance)
-    part = packing.Halving(vectors[::2], sizes[::2], 16).deal(vectors, chance)
+    known = chance.random(len(docs)) < 0.5
+    part = packing.Halving(vectors[known], sizes[known], 16).deal(vectors, chance)
     load = np.bincount(part, weights=sizes, minlength=16) / sizes.sum() * 16
     assert 0.6 < load.min() and load.max() < 1.6
     topics = [{i % 8 for i in np.flatnonzero(part[:400] == p)} for p in range(16)]

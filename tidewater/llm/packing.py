@@ -170,7 +170,8 @@ class Halving:
         along = vectors @ self.axis
         order = np.argsort(along, kind="stable")
         reached = np.cumsum(sizes[order])
-        self.border = along[order[np.clip(np.searchsorted(reached, reached[-1] * first / parts, side="right"), 1, len(order) - 1)]]
+        cut = np.clip(np.searchsorted(reached, reached[-1] * first / parts, side="right"), 1, len(order) - 1)
+        self.border = along[order[cut - 1 : cut + 1]].mean()
         low = along < self.border
         self.halves = Halving(vectors[low], sizes[low], first), Halving(vectors[~low], sizes[~low], parts - first)
 
