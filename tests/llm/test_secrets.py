@@ -90,6 +90,15 @@ def test_settled_tokens_do_not_change_the_best_path():
         assert list(field.spans("")) == want
 
 
+def test_masking_keeps_repeated_rows(spark):
+    # The password is made up for the test.
+    rows = [(1, "password=abc123def", "x", 3)] * 2 + [(1, "no secret", "y", None), (None, None, None, 0), (None, "token: abcdef99", "z", 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _spans string, n_chars int")
+    got = sorted(secrets.mask_secrets(docs, secrets.fit(docs)).collect(), key=str)
+    want = [(1, "password=[secret]", "x", 17)] * 2 + [(1, "no secret", "y", None), (None, None, None, 0), (None, "token: [secret]", "z", 15)]
+    assert list(map(tuple, got)) == sorted(want, key=lambda r: str(spark.createDataFrame([r], docs.schema).first()))
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert secrets.scan_secrets(docs, secrets.fit(docs)).collect() == []

@@ -146,6 +146,28 @@ def infer(word_log: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return best
 
 
+def language_shares(texts: pa.Array, model: LanguageModel) -> np.ndarray:
+    """The share of each of the model's languages in every text; all 0 for a text without a letter."""
+    doc, code, words = split_words(texts)
+    n = len(texts)
+    share = np.zeros((n, len(model.languages)))
+    if len(doc) and model.languages:
+        feature, owner = word_features(words)
+        by_word = np.zeros((len(words), len(model.languages)))
+        for k in range(len(model.languages)):
+            by_word[:, k] = np.bincount(owner, weights=model.log_prob[feature, k], minlength=len(words))[: len(words)] / 3
+        lengths = np.bincount(doc, minlength=n)
+        ends = np.cumsum(lengths)
+        at = 0
+        while at < n:  # whole documents, about WORDS_AT_ONCE words together
+            to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + WORDS_AT_ONCE, side="right")))
+            own = np.flatnonzero(lengths[at:to]) + at
+            if len(own):
+                share[own] = infer(by_word[code[ends[at] - lengths[at] : ends[to - 1]]], lengths[own])
+            at = to
+    return share
+
+
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """(doc_id, lang_pred, score, languages) per document.
 
@@ -155,23 +177,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            doc, code, words = split_words(batch.column(1))
-            n = len(batch)
-            share = np.zeros((n, len(model.languages)))
-            if len(doc) and model.languages:
-                feature, owner = word_features(words)
-                by_word = np.zeros((len(words), len(model.languages)))
-                for k in range(len(model.languages)):
-                    by_word[:, k] = np.bincount(owner, weights=model.log_prob[feature, k], minlength=len(words))[: len(words)] / 3
-                lengths = np.bincount(doc, minlength=n)
-                ends = np.cumsum(lengths)
-                at = 0
-                while at < n:  # whole documents, about WORDS_AT_ONCE words together
-                    to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + WORDS_AT_ONCE, side="right")))
-                    own = np.flatnonzero(lengths[at:to]) + at
-                    if len(own):
-                        share[own] = infer(by_word[code[ends[at] - lengths[at] : ends[to - 1]]], lengths[own])
-                    at = to
+            share = language_shares(batch.column(1), model)
             score = share.max(axis=1, initial=0)
             order = np.argsort(-share, axis=1, kind="stable")
             named = [[model.languages[k] for k in o if s[k] > 0] for o, s in zip(order, share, strict=True)]
@@ -201,6 +207,11 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` without those in which no language is found, columns unchanged."""
-    found = identify(docs, model).where(F.col("lang_pred") != UNKNOWN).select("doc_id")
-    return docs.join(found, "doc_id", "left_semi").select(*docs.columns)
+    """``docs`` without those in which no language is found; rows without an id are judged like all others."""
+    text = docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(language_shares(batch.column(text), model).any(axis=1)))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -48,8 +48,8 @@ SAMPLE_DOCS = 20_000
 SAMPLE_CHAINS = 4_000
 #: Tokens of a chain that the field learns from.
 CHAIN = 4
-#: Distinct tokens whose scores are remembered.
-REMEMBERED = 200_000
+#: Distinct tokens whose scores are remembered, and their characters together.
+REMEMBERED, REMEMBERED_CHARS = 200_000, 20_000_000
 EPOCHS = 12
 OUTSIDE, BEGIN, INSIDE = range(3)
 SPANS = "array<struct<kind string, start bigint, end bigint, secret_start bigint>>"
@@ -116,18 +116,20 @@ class _Scores(dict):
     """Row of each text in ``table``, which ``score`` fills when a text is first asked for."""
 
     def __init__(self, score: Callable[[str], tuple[float, ...]]):
-        self.score, self.table = score, np.zeros((1024, len(score(""))))
+        self.score, self.table, self.chars = score, np.zeros((1024, len(score("")))), 0
 
     def __missing__(self, text: str) -> int:
         row = self[text] = len(self)
         if row == len(self.table):
             self.table = np.concatenate([self.table, np.zeros_like(self.table)])
         self.table[row] = self.score(text)
+        self.chars += len(text)
         return row
 
     def rows(self, texts: list[str]) -> np.ndarray:
-        if len(self) > REMEMBERED:
+        if len(self) > REMEMBERED or self.chars > REMEMBERED_CHARS:
             self.clear()
+            self.chars = 0
         at = np.fromiter(map(self.__getitem__, texts), dtype=np.int64, count=len(texts))
         return self.table[at]
 
@@ -289,19 +291,26 @@ def fit(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, sample_chains: int = SA
     return TokenField().fit(data)
 
 
+def spans_of(texts: pa.Array, field: TokenField) -> list[list[tuple[str, int, int, int]]]:
+    """Rule hits and the field's own spans in every text, by start, then kind."""
+    maybe = np.array([pc.fill_null(pc.match_substring_regex(texts, p), False).to_numpy(zero_copy_only=False) for p in _MAYBE])
+    found = []
+    for i, value in enumerate(texts):
+        text = value.as_py() or ""
+        spans = rule_spans(text, tuple(maybe[:, i]))
+        spans += _untouched([("model", lo, hi, lo) for lo, hi in field.spans(text)], spans)
+        found.append(sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]))))
+    return found
+
+
 def scan_secrets(docs: DataFrame, field: TokenField) -> DataFrame:
-    """``docs`` with a column ``spans`` (see SPANS): rule hits and the field's own, by start, then kind."""
+    """(doc_id, spans) per document; see SPANS and ``spans_of``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ("kind", "start", "end", "secret_start")
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("secret_start", pa.int64())]))
         for batch in batches:
-            maybe = np.array([pc.fill_null(pc.match_substring_regex(batch.column(1), p), False).to_numpy(zero_copy_only=False) for p in _MAYBE])
-            found = [[] for _ in range(len(batch))]
-            for i, value in enumerate(batch.column(1)):
-                text = value.as_py() or ""
-                spans = rule_spans(text, tuple(maybe[:, i]))
-                spans += _untouched([("model", lo, hi, lo) for lo, hi in field.spans(text)], spans)
-                found[i] = [dict(zip(("kind", "start", "end", "secret_start"), s, strict=True)) for s in sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))]
+            found = [[dict(zip(names, s, strict=True)) for s in spans] for spans in spans_of(batch.column(1), field)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, kind)], ["doc_id", "spans"])
 
     doc_id = docs.schema["doc_id"].dataType.simpleString()
@@ -334,24 +343,33 @@ def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
     return found.select("doc_id", *map(count, KINDS[:3]), F.sha2(joined(F.filter("spans", lambda s: s["kind"] != "model")), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
 
 
+def masked(text: str, spans: list[tuple[str, int, int, int]]) -> str:
+    """``text`` with the secrets of ``spans`` replaced by MASK; overlapping ones become a single mask."""
+    parts, at = [], 0
+    for start, end in sorted((s[3], s[2]) for s in spans):
+        if end > at:
+            parts += [text[at:start], MASK] if start >= at else []
+            at = end
+    return "".join([*parts, text[at:]])
+
+
 def mask_secrets(docs: DataFrame, field: TokenField) -> DataFrame:
-    """``docs`` with every secret in ``text`` replaced by a mask and ``n_chars`` corrected; columns unchanged.
+    """``docs`` with every secret in ``text`` replaced by a mask and ``n_chars`` corrected; rows and columns unchanged.
 
     Keywords stay.  Null texts stay null.
     """
-    found = scan_secrets(docs, field).where(F.size("spans") > 0).select(F.col("doc_id").alias("_doc"), F.col("spans").alias("_spans"))
-    joined = docs.join(found, docs["doc_id"] == found["_doc"], "left")
-
-    def keep(done: Column, span: Column) -> Column:
-        fresh = F.greatest(span["secret_start"], done["at"])
-        piece = F.when(span["end"] > done["at"], F.concat(F.substr(F.col("text"), (done["at"] + 1).cast("int"), (fresh - done["at"]).cast("int")), F.when(span["secret_start"] >= done["at"], MASK).otherwise(""))).otherwise("")
-        return F.struct(F.concat(done["out"], piece).alias("out"), F.greatest(done["at"], span["end"]).alias("at"))
-
-    start = F.struct(F.lit("").alias("out"), F.lit(0).cast("bigint").alias("at"))
-    in_order = F.array_sort(F.transform("_spans", lambda s: F.struct(s["secret_start"], s["end"])))
-    masked = F.aggregate(in_order, start, keep, lambda d: F.concat(d["out"], F.substr(F.col("text"), (d["at"] + 1).cast("int"))))
-    joined = joined.withColumn("text", F.when(F.col("_spans").isNotNull(), masked).otherwise(F.col("text")))
-    if "n_chars" in docs.columns:
-        kind = docs.schema["n_chars"].dataType
-        joined = joined.withColumn("n_chars", F.when(F.col("_spans").isNotNull(), F.length("text").cast(kind)).otherwise(F.col("n_chars")))
-    return joined.select(*docs.columns)
+    columns = docs.columns
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own, texts = list(batch.columns), batch.column(columns.index("text"))
+            found = spans_of(texts, field)
+            hit = pa.array([bool(spans) for spans in found], pa.bool_())
+            new = [masked(texts[i].as_py(), spans) for i, spans in enumerate(found) if spans]
+            own[columns.index("text")] = pc.replace_with_mask(texts, hit, pa.array(new, texts.type))
+            if "n_chars" in columns:
+                n_chars = batch.column(columns.index("n_chars"))
+                own[columns.index("n_chars")] = pc.replace_with_mask(n_chars, hit, pa.array([len(t) for t in new], n_chars.type))
+            yield pa.RecordBatch.from_arrays(own, columns)
+
+    return docs.mapInArrow(run, docs.schema)
