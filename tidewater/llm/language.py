@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.llm.words import slices
 from tidewater.sources.tables import read_table
 
 UNKNOWN = "und"
@@ -176,7 +178,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in chain.from_iterable(slices(b, 1) for b in batches):
             share = language_shares(batch.column(1), model)
             score = share.max(axis=1, initial=0)
             order = np.argsort(-share, axis=1, kind="stable")
@@ -211,7 +213,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
     text = docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in chain.from_iterable(slices(b, text) for b in batches):
             yield batch.filter(pa.array(language_shares(batch.column(text), model).any(axis=1)))
 
     return docs.mapInArrow(run, docs.schema)
