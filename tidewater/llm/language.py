@@ -35,6 +35,8 @@ PENALTY = 3.0
 ROUNDS = 12
 #: Words handled at once inside a task.
 WORDS_AT_ONCE = 400_000
+#: Bytes of text handled at once inside a task.
+SLICE_BYTES = 2 << 20
 
 
 @dataclass
@@ -178,7 +180,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chain.from_iterable(slices(b, 1) for b in batches):
+        for batch in chain.from_iterable(slices(b, 1, SLICE_BYTES) for b in batches):
             share = language_shares(batch.column(1), model)
             score = share.max(axis=1, initial=0)
             order = np.argsort(-share, axis=1, kind="stable")
@@ -213,7 +215,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
     text = docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chain.from_iterable(slices(b, text) for b in batches):
+        for batch in chain.from_iterable(slices(b, text, SLICE_BYTES) for b in batches):
             yield batch.filter(pa.array(language_shares(batch.column(text), model).any(axis=1)))
 
     return docs.mapInArrow(run, docs.schema)
