@@ -102,6 +102,13 @@ def test_forest_grid_search_chooses_one_point(spark, sf0001):
     assert len(chosen) == 1 and chosen[0].mean_mse == min(r.mean_mse for r in rows)
 
 
+def test_forest_fits_use_few_tasks_and_send_no_trees(spark):
+    rows = spark.range(300).selectExpr("double(id % 12) AS month", "double(id % 7) AS label").repartition(16)
+    assert breach.in_large_tasks(rows).rdd.getNumPartitions() == 1
+    assert breach.in_large_tasks(rows.where("month < 0")).count() == 0
+    assert models.fit_forest(rows, ["month"], "label", max_depth=2, num_trees=2).stages[-1].getCacheNodeIds()
+
+
 def _closed_form_ridge(X, y, alpha):
     xm, ym = X.mean(0), y.mean()
     Xc = X - xm
