@@ -42,3 +42,14 @@ def test_training_does_not_depend_on_partitioning(spark):
     df = spark.createDataFrame([(i, *map(float, rng.uniform(size=3))) for i in range(200)], "id long, a double, b double, y double")
     one, other = (mlp.train(d, "id", ["a", "b"], "y", epochs=6, rounds=2, rows_per_shard=60) for d in (df.coalesce(1), df.repartition(7, "b")))
     assert all((one[k] == other[k]).all() for k in one)
+
+
+def test_shards_trained_side_by_side_do_not_affect_each_other():
+    rng = np.random.default_rng(4)
+    shards = [(rng.uniform(size=(n, 3)), rng.uniform(size=n)) for n in (70, 33, 5, 64)]
+    start, rest = mlp.init_params(3, (5, 4), seed=1), ((5, 4), (0.3, 0.2), 3, 16, 0.01)
+    together = mlp.local_epochs(start, shards, *rest, [7, 8, 9, 10])
+    for shard, seed, got in zip(shards, (7, 8, 9, 10), together):
+        (want,) = mlp.local_epochs(start, [shard], *rest, [seed])
+        assert all((got[k] == want[k]).all() for k in start)
+        assert (got["W0"] != start["W0"]).any()
