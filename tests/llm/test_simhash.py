@@ -69,6 +69,19 @@ def test_repeated_rows_leave_one(spark):
     assert sorted(r["doc_id"] for r in simhash.keep_one_per_group(docs).collect()) == [3, 7]
 
 
+def test_few_dropped_documents_shuffle_no_text(spark):
+    words = "transform(sequence(1, 12), i -> md5(concat(i, ':', if(id < 20, id div 2, id))))"
+    docs = spark.range(5000).selectExpr("id AS doc_id", f"concat_ws(' ', {words}) AS text")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "12k")
+    try:
+        left = simhash.keep_one_per_group(docs)
+        assert "SortMergeJoin" not in left._jdf.queryExecution().executedPlan().toString()
+        assert left.count() == 4990
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_trie_walk_finds_every_close_pair():
     rng = np.random.default_rng(1)
     centres = rng.integers(0, 2**63, 30, dtype=np.uint64)

@@ -240,7 +240,8 @@ def keep_one_per_group(docs: DataFrame) -> DataFrame:
 
     Of rows that repeat a doc_id one stays.  Rows without an id are left out.
     """
-    groups = simhash_groups(docs)
-    kept = materialize(groups.where(F.col("doc_id") == F.col("component_id")).groupBy("doc_id").count(), "kept-documents")
-    left = docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
-    return left if kept.where("count > 1").isEmpty() else left.dropDuplicates(["doc_id"])
+    kept = F.least(F.count_if(F.col("doc_id") == F.col("component_id")), F.lit(2)).cast("byte")
+    # Most documents stay, so the few that go are joined: they can be broadcast where all others could not, and no text is shuffled.
+    odd = materialize(simhash_groups(docs).groupBy("doc_id").agg(kept.alias("kept")).where("kept != 1"), "dropped-documents")
+    left = docs.where(F.col("doc_id").isNotNull()).join(odd.where("kept = 0"), "doc_id", "left_anti").select(*docs.columns)
+    return left if odd.where("kept = 2").isEmpty() else left.dropDuplicates(["doc_id"])
